@@ -87,14 +87,21 @@ def distinct_messages(df: DataFrame, keys=("kafka_partition", "kafka_offset")) -
     return df.dropDuplicates(list(keys))
 
 
-def dead_letters(feed: DataFrame) -> DataFrame:
-    """Messages with a non-NULL value that is not a decodable change envelope."""
+def undecodable(feed: DataFrame) -> DataFrame:
+    """Messages with a non-NULL value that is not a decodable change envelope (copies included).
+
+    Works on a stream as well as on a landed table.
+    """
     parsed = parse_envelope(feed.filter(F.col("value").isNotNull()), GENERIC_ENVELOPE)
     return (parsed.filter(~F.col("decodable"))
             .select("topic", "kafka_partition", "kafka_offset", "msg_key", "arrived_at",
                     F.octet_length("value").cast("bigint").alias("value_bytes"),
-                    F.col("_text").alias("value_text"))
-            .dropDuplicates(list(MESSAGE_KEY)))
+                    F.col("_text").alias("value_text")))
+
+
+def dead_letters(feed: DataFrame) -> DataFrame:
+    """Dead letters, one row per message position."""
+    return undecodable(feed).dropDuplicates(list(MESSAGE_KEY))
 
 
 def classify_messages(feed: DataFrame) -> DataFrame:
