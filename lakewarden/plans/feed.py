@@ -116,6 +116,11 @@ def topic_contributions(feed: DataFrame, live_keys: DataFrame) -> DataFrame:
     ``live_keys`` has one row per topic with its ``live_keys`` count.
     """
     kinds = dec.classify_messages(feed).dropDuplicates(list(dec.MESSAGE_KEY))
+    return contributions_of_kinds(kinds, live_keys)
+
+
+def contributions_of_kinds(kinds: DataFrame, live_keys: DataFrame) -> DataFrame:
+    """Per-topic counts from classified, distinct messages (``topic``, ``kind``, ``op``)."""
     op = F.col("op")
     change = F.col("kind") == F.lit("change")
     counts = kinds.groupBy("topic").agg(

@@ -15,6 +15,7 @@ from lakewarden.session import run_folder
 from lakewarden.sources import replay
 from lakewarden.sources.feed import read_feed
 from lakewarden.streaming.cleanse import OrderStreamCleanse
+from lakewarden.streaming.landing import BronzeLanding, FeedMerge
 
 #: Arrival slices a replay is cut into; each becomes one trigger.
 REPLAY_SLICES = 8
@@ -89,3 +90,19 @@ def watermark_dropped_changes(spark: SparkSession, data_dir: str) -> DataFrame:
             .filter(F.col("window_end") <= F.col("watermark"))
             .select("batch_id", "kafka_partition", "kafka_offset", "order_id", "status", "created_at",
                     "arrived_at", "window_end", "watermark", "engine_dropped"))
+
+
+def feed_bronze_landing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Land the replayed feed into a bronze table (with a restart) and return its content."""
+    out_dir = out_dir or run_folder(spark, "feed_bronze_landing")
+    landing = BronzeLanding(spark, f"{out_dir}/bronze", f"{out_dir}/_checkpoints/bronze")
+    replay_in_two_runs(spark, data_dir, out_dir, landing.run)
+    return landing.read()
+
+
+def stream_feed_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the replayed feed into current tables (with a restart); report each topic's contribution."""
+    out_dir = out_dir or run_folder(spark, "stream_feed_merge")
+    merge = FeedMerge(spark, out_dir)
+    replay_in_two_runs(spark, data_dir, out_dir, merge.run)
+    return merge.contributions()
