@@ -37,15 +37,30 @@ def message_text(value: Column | str = "value") -> Column:
     return utf8_text(value)
 
 
+JSON_SPACE = " \t\r\n"
+
+
 def is_single_object(text: Column) -> Column:
-    """The text starts with ``{`` and ends with ``}`` (JSON white space allowed)."""
-    return text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$")
+    """The text starts with ``{`` and ends with ``}``, ignoring surrounding JSON white space."""
+    trimmed = F.btrim(text, F.lit(JSON_SPACE))
+    return trimmed.startswith("{") & trimmed.endswith("}")
 
 
 def parse_envelope(df: DataFrame, schema: T.StructType, text_col: str = "_text") -> DataFrame:
-    """Add ``env`` (the parsed envelope) and ``decodable`` to a feed slice."""
+    """Add ``env`` (the parsed envelope) and ``decodable`` to a feed slice.
+
+    The JSON is parsed once per message. The parse sits in a generator
+    (``inline`` of a one-element array), which the optimizer does not push
+    filters through; a plain projection would let each filter on an envelope
+    field be rewritten into its own ``from_json`` call, parsing every
+    message several times.
+    """
+    fields = [f.name for f in schema.fields]
     text = message_text("value")
-    parsed = df.withColumn(text_col, text).withColumn("env", F.from_json(F.col(text_col), schema))
+    parsed = (df.withColumn(text_col, text)
+              .select(*df.columns, text_col, F.inline(F.array(F.from_json(F.col(text_col), schema))))
+              .withColumn("env", F.struct(*[F.col(c) for c in fields]))
+              .drop(*fields))
     decodable = (
         F.col("value").isNotNull()
         & is_single_object(F.col(text_col))

@@ -23,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakewarden.session import cut_lineage
+
 #: Opening stock of a product that has no inventory row, or a NULL value (the column default).
 DEFAULT_OPENING_STOCK = 100
 
@@ -35,21 +37,25 @@ def segmented_running_sum(df: DataFrame, key: str, time: str, tiebreak: Sequence
     """Add ``out`` = running sum of ``value`` per ``key`` in (``time``, *``tiebreak``) order.
 
     Exact for any data; skew-safe because no task sees more than one
-    (key, time bucket) of rows.
+    (key, time bucket) of rows. The running sum and the bucket total are two
+    window functions over the same (key, bucket) partitioning, so the
+    bucket summary and the rows it is joined back to share one shuffle.
     """
     bucket = F.floor(F.unix_micros(F.col(time)) / F.lit(bucket_us)).cast("bigint")
-    rows = df.withColumn("_bucket", bucket)
-    within = Window.partitionBy(key, "_bucket").orderBy(F.col(time), *[F.col(c) for c in tiebreak]) \
+    part = Window.partitionBy(key, "_bucket")
+    within = part.orderBy(F.col(time), *[F.col(c) for c in tiebreak]) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = rows.withColumn("_within", F.sum(F.col(value)).over(within))
-    totals = rows.groupBy(key, "_bucket").agg(F.sum(F.col(value)).alias("_bucket_total"))
+    rows = (df.withColumn("_bucket", bucket)
+            .withColumn("_within", F.sum(F.col(value)).over(within))
+            .withColumn("_bucket_total", F.sum(F.col(value)).over(part)))
+    totals = rows.select(key, "_bucket", "_bucket_total").dropDuplicates([key, "_bucket"])
     earlier = Window.partitionBy(key).orderBy("_bucket") \
         .rowsBetween(Window.unboundedPreceding, -1)
     prefix = totals.select(key, "_bucket",
                            F.coalesce(F.sum("_bucket_total").over(earlier), F.lit(0)).alias("_before"))
     return (rows.join(prefix, [key, "_bucket"], "inner")
             .withColumn(out, F.col("_before") + F.col("_within"))
-            .drop("_bucket", "_within", "_before"))
+            .drop("_bucket", "_within", "_before", "_bucket_total"))
 
 
 def opening_stock(inventory: DataFrame, default: int = DEFAULT_OPENING_STOCK) -> DataFrame:
@@ -76,7 +82,7 @@ def stock_balances(deductions: DataFrame, opening: DataFrame, time: str = "creat
                    default: int = DEFAULT_OPENING_STOCK,
                    bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
     """Balance each order leaves per product: opening stock minus the running sum of units."""
-    running = segmented_running_sum(deductions, "product_id", time, ["order_id"],
+    running = segmented_running_sum(cut_lineage(deductions), "product_id", time, ["order_id"],
                                     "quantity", "_sold", bucket_us)
     with_open = running.join(opening, "product_id", "left").withColumn(
         "opening_stock", F.coalesce(F.col("opening_stock"), F.lit(default).cast("bigint")))

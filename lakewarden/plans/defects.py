@@ -43,7 +43,9 @@ def double_submits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes that set an order to a status ranked below one it already reached."""
-    rows = det.status_regressions(_non_delete_orders(spark, data_dir))
+    changes = _non_delete_orders(spark, data_dir).select(
+        "order_id", "kafka_offset", "status", "status_score", "arrived_at")
+    rows = det.status_regressions(changes)
     return (rows.select("order_id", "kafka_offset", "status", "status_score", "prior_max_score", "arrived_at")
             .dropDuplicates(["order_id", "kafka_offset"]))
 

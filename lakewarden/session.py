@@ -64,3 +64,14 @@ def shared_folder(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder below :func:`shared_folder` for one run of ``job``."""
     return f"{shared_folder(spark)}/lakewarden/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """Materialize ``df`` once in the shared checkpoint folder and read it back.
+
+    Used where one intermediate result feeds two branches of a plan that
+    the optimizer prunes differently (so the shuffle cannot be reused): the
+    expensive input is computed once, and the written copy survives the loss
+    of an executor.
+    """
+    return df.checkpoint(eager=True)

@@ -22,8 +22,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed message log, with its columns in the declared types."""
-    return conform_feed(read_table(spark, data_dir, FEED_TABLE))
+    """The landed message log, with its columns in the declared types.
+
+    Decoding is CPU-bound JSON parsing, so a feed stored in fewer splits than
+    the cluster has cores is spread over all of them first.
+    """
+    return spread_small_input(conform_feed(read_table(spark, data_dir, FEED_TABLE)))
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan has fewer splits than cores.
+
+    A large input already has many more splits than cores and is returned
+    as it is, so no shuffle is added where the scan is already parallel.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def conform_feed(df: DataFrame) -> DataFrame:
