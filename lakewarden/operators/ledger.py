@@ -45,17 +45,24 @@ def segmented_running_sum(df: DataFrame, key: str, time: str, tiebreak: Sequence
     part = Window.partitionBy(key, "_bucket")
     within = part.orderBy(F.col(time), *[F.col(c) for c in tiebreak]) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    v = F.col(value)
     rows = (df.withColumn("_bucket", bucket)
-            .withColumn("_within", F.sum(F.col(value)).over(within))
-            .withColumn("_bucket_total", F.sum(F.col(value)).over(part)))
-    totals = rows.select(key, "_bucket", "_bucket_total").dropDuplicates([key, "_bucket"])
+            .withColumn("_within", F.sum(v).over(within))
+            .withColumn("_within_n", F.count(v).over(within))
+            .withColumn("_bucket_total", F.sum(v).over(part))
+            .withColumn("_bucket_n", F.count(v).over(part)))
+    totals = rows.select(key, "_bucket", "_bucket_total", "_bucket_n").dropDuplicates([key, "_bucket"])
     earlier = Window.partitionBy(key).orderBy("_bucket") \
         .rowsBetween(Window.unboundedPreceding, -1)
     prefix = totals.select(key, "_bucket",
-                           F.coalesce(F.sum("_bucket_total").over(earlier), F.lit(0)).alias("_before"))
+                           F.coalesce(F.sum("_bucket_total").over(earlier), F.lit(0)).alias("_before"),
+                           F.coalesce(F.sum("_bucket_n").over(earlier), F.lit(0)).alias("_before_n"))
+    # As in SQL, the running sum is NULL until the first non-NULL value.
+    total = F.when(F.col("_before_n") + F.col("_within_n") > 0,
+                   F.col("_before") + F.coalesce(F.col("_within"), F.lit(0)))
     return (rows.join(prefix, [key, "_bucket"], "inner")
-            .withColumn(out, F.col("_before") + F.col("_within"))
-            .drop("_bucket", "_within", "_before", "_bucket_total"))
+            .withColumn(out, total)
+            .drop("_bucket", "_within", "_within_n", "_before", "_before_n", "_bucket_total", "_bucket_n"))
 
 
 def opening_stock(inventory: DataFrame, default: int = DEFAULT_OPENING_STOCK) -> DataFrame:
