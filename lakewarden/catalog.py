@@ -68,6 +68,10 @@ STREAM_JOBS = {
     "watermark_dropped_changes": stream_jobs.watermark_dropped_changes,
     "feed_bronze_landing": stream_jobs.feed_bronze_landing,
     "stream_feed_merge": stream_jobs.stream_feed_merge,
+    "stream_order_bursts": stream_jobs.stream_order_bursts,
+    "stream_double_submits": stream_jobs.stream_double_submits,
+    "stream_unpaid_orders": stream_jobs.stream_unpaid_orders,
+    "stream_stock_balances": stream_jobs.stream_stock_balances,
 }
 
 JOBS = {**BATCH_JOBS, **STREAM_JOBS}
