@@ -59,6 +59,8 @@ BATCH_JOBS = {
     "payment_mismatches": defects.payment_mismatches,
     "unknown_shops": defects.unknown_shops,
     "defect_summary": defects.defect_summary,
+    "payment_retries": defects.payment_retries,
+    "underpriced_lines": defects.underpriced_lines,
 }
 
 STREAM_JOBS = {

@@ -9,11 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakewarden.functions.envelope import ORDER_ITEMS, PRODUCTS
+from lakewarden.operators import decode as dec
 from lakewarden.operators import detect as det
 from lakewarden.operators import enrich as enr
 from lakewarden.operators import ledger
 from lakewarden.plans import feed as fp
+from lakewarden.operators.changes import apply_changes
 from lakewarden.plans.orders import current_state
+from lakewarden.sources.feed import read_feed
 
 DOUBLE_SUBMIT_GAP_US = 10_000_000
 BURST_WIDTH = "10 seconds"
@@ -115,3 +119,22 @@ def defect_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             .select(F.lit(name).alias("defect"), "findings")
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def payment_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed payments followed by another payment of the same order, with the delay."""
+    return det.payment_retries(fp.current_payments(spark, data_dir))
+
+
+def underpriced_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines priced below the catalogue price in force when the line was committed."""
+    feed = read_feed(spark, data_dir)
+    items = dec.decode_topic(feed, ORDER_ITEMS, include_meta=True)
+    lines = apply_changes(items, "order_item_id", ["order_item_id", "order_id", "product_id", "price",
+                                                   "source_ts_ms"])
+    products = dec.decode_topic(feed, PRODUCTS, include_meta=True)
+    versions = (products.filter(~F.col("op").eqNullSafe(F.lit("d")) & F.col("product_id").isNotNull()
+                                & F.col("price").isNotNull() & F.col("source_ts_ms").isNotNull())
+                .select("product_id", "price", F.col("source_ts_ms").alias("version_ts_ms"))
+                .distinct())
+    return det.underpriced_lines(lines.withColumnRenamed("source_ts_ms", "line_ts_ms"), versions)

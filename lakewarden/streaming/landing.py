@@ -6,7 +6,8 @@ neither loses nor repeats anything:
 
 * the bronze landing appends only messages whose position is not landed
   yet (an anti-join against the touched ``topic``/``arrival_date``
-  partitions), so copies and replays land once;
+  partitions, narrowed to the batch's offset range), so copies and replays
+  land once;
 * the merge writes each trigger's per-key winners into its own
   ``batch_id=N`` folder with overwrite; a current table is the per-key
   winner by offset over all folders, so an older change that arrives after
@@ -48,18 +49,24 @@ class BronzeLanding:
         try:
             landed = _read_or_none(self.spark, self.table)
             if landed is not None:
-                touched = [(r["topic"], r["arrival_date"])
-                           for r in rows.select("topic", "arrival_date").distinct().collect()]
+                # Only the touched (topic, day) partitions, and within them only offsets in the
+                # batch's range per topic, can hold a copy; Parquet statistics skip the rest.
+                touched = (rows.groupBy("topic", "arrival_date")
+                           .agg(F.min("kafka_offset").alias("lo"), F.max("kafka_offset").alias("hi"))
+                           .collect())
                 if touched:
                     cond = None
-                    for topic, day in touched:
-                        c = (F.col("topic") == F.lit(topic)) & (F.col("arrival_date") == F.lit(day))
+                    for r in touched:
+                        c = ((F.col("topic") == F.lit(r["topic"]))
+                             & (F.col("arrival_date") == F.lit(r["arrival_date"]))
+                             & F.col("kafka_offset").between(F.lit(r["lo"]), F.lit(r["hi"])))
                         cond = c if cond is None else cond | c
                     keys = landed.filter(cond).select("topic", "arrival_date", "kafka_partition",
                                                       "kafka_offset")
                     rows = rows.join(keys, ["topic", "arrival_date", "kafka_partition", "kafka_offset"],
                                      "left_anti").select(*BRONZE_COLUMNS)
-            rows.write.mode("append").partitionBy("topic", "arrival_date").parquet(self.table)
+            (rows.sortWithinPartitions("topic", "arrival_date", "kafka_partition", "kafka_offset")
+             .write.mode("append").partitionBy("topic", "arrival_date").parquet(self.table))
         finally:
             rows.unpersist()
 

@@ -84,3 +84,22 @@ def test_status_regressions_equals_running_max(spark):
             want.append((order, off, prior))
         best[order] = max(prior, score)
     assert got == sorted(want)
+
+
+def test_segmented_next_equals_lead(spark):
+    from lakewarden.operators.detect import segmented_next
+
+    rng = random.Random(5)
+    rows = []
+    for pid in range(2500):
+        order = 1 if rng.random() < 0.35 else rng.randint(2, 40)   # order 1 is hot
+        t = rng.choice([rng.randint(0, 86400 * 2), 7200])            # equal times included
+        rows.append((pid, order, ts(t), rng.choice(["FAILED", "SUCCESS", None])))
+    df = spark.createDataFrame(rows, "payment_id bigint, order_id bigint, created_at timestamp, status string")
+    got = segmented_next(df, "order_id", "created_at", "payment_id", ["status"], bucket_us=3_600_000_000)
+    w = Window.partitionBy("order_id").orderBy("created_at", "payment_id")
+    want = df.withColumn("next_payment_id", F.lead("payment_id").over(w)) \
+        .withColumn("next_status", F.lead("status").over(w))
+    cols = ["payment_id", "next_payment_id", "next_status"]
+    assert sorted(map(tuple, got.select(*cols).collect()), key=repr) == \
+        sorted(map(tuple, want.select(*cols).collect()), key=repr)
