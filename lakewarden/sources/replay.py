@@ -19,10 +19,10 @@ from lakewarden.sources.feed import FEED_SCHEMA, conform_feed
 def arrival_slices(feed: DataFrame, slices: int) -> DataFrame:
     """Add ``_slice`` (0 .. slices-1): equal-width arrival-time ranges, earliest first."""
     bounds = feed.agg(F.min(F.unix_micros("arrived_at")).alias("lo"),
-                      F.max(F.unix_micros("arrived_at")).alias("hi"))
-    lo, hi = bounds.select("lo").scalar(), bounds.select("hi").scalar()
-    width = F.greatest((hi - lo + F.lit(1)) / F.lit(slices), F.lit(1.0))
-    pos = F.floor((F.unix_micros("arrived_at") - lo) / width).cast("int")
+                      F.max(F.unix_micros("arrived_at")).alias("hi")).first()
+    lo, hi = bounds["lo"] or 0, bounds["hi"] or 0
+    width = max((hi - lo + 1) / slices, 1.0)
+    pos = F.floor((F.unix_micros("arrived_at") - F.lit(lo)) / F.lit(width)).cast("int")
     return feed.withColumn("_slice", F.least(pos, F.lit(slices - 1)))
 
 

@@ -5,9 +5,10 @@ Three streaming queries share one source:
 * **consolidate** — decoded order changes, watermarked 10 minutes behind the
   newest creation time, are consolidated per (order, shop, 10-minute window)
   in update mode. Each trigger's revised groups are tagged with the basic
-  rules and written by ``foreachBatch`` into ``batch_id=N/pass=0`` folders of
-  the silver and quarantine tables (overwrite, so a replayed trigger lands
-  once), with per-trigger counts and a commit marker.
+  rules and written by ``foreachBatch``, in one job, into the
+  ``batch_id=N/pass=0`` folders of the silver and quarantine tables (dynamic
+  partition overwrite, so a replayed trigger lands once); the trigger's
+  counts are written last and mark it complete.
 * **late** — changes the watermark cannot admit safely go to a side output:
   those more than 10 minutes behind (``LATE``) or ahead (``FUTURE``) of their
   arrival, which never reach the aggregate, and admitted changes whose window
@@ -29,8 +30,7 @@ from __future__ import annotations
 import logging
 import re
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakewarden.functions.columns import is_sentinel, micros_between
@@ -40,7 +40,6 @@ from lakewarden.operators.consolidate import (
     ORDER_MEASURES, WATERMARK, WINDOW, consolidate, consolidation_input, lateness_kind, score_changes,
 )
 from lakewarden.operators.rules import REASON, basic_rules, first_failure
-from lakewarden.sources.sinks import commit_marker
 
 log = logging.getLogger(__name__)
 
@@ -114,39 +113,50 @@ class OrderStreamCleanse:
         self.watermark, self.width, self.delay_us = watermark, width, delay_us
         self.state_partitions = state_partitions
 
-    # paths
+    # paths: one routed table, partitioned by outcome, trigger and pass
+    @property
+    def routed(self) -> str:
+        return f"{self.out}/routed"
+
     @property
     def silver(self) -> str:
-        return f"{self.out}/silver"
+        return f"{self.routed}/outcome=silver"
 
     @property
     def quarantine(self) -> str:
-        return f"{self.out}/quarantine"
+        return f"{self.routed}/outcome=quarantine"
 
     def _checkpoint(self, name: str) -> str:
         return f"{self.out}/_checkpoints/{name}"
 
+    def write_routed(self, tagged: DataFrame, batch_id: int, pass_no: int) -> tuple[int, int]:
+        """Write tagged rows into the silver and quarantine tables in one job; return their counts.
+
+        Only the ``batch_id=N/pass=P`` folders are replaced (dynamic partition
+        overwrite), so writing a trigger again replaces its earlier files.
+        The counts are observed while the rows are written, not recomputed.
+        """
+        obs = Observation(f"routed_{batch_id}_{pass_no}")
+        rows = (tagged.withColumn("outcome", F.when(F.col(REASON).isNull(), F.lit("silver"))
+                                  .otherwise(F.lit("quarantine")))
+                .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+                .withColumn("pass", F.lit(pass_no))
+                .observe(obs, F.count_if(F.col(REASON).isNull()).alias("silver_rows"),
+                         F.count_if(F.col(REASON).isNotNull()).alias("quarantine_rows")))
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("outcome", "batch_id", "pass").parquet(self.routed))
+        counts = obs.get
+        return int(counts.get("silver_rows", 0) or 0), int(counts.get("quarantine_rows", 0) or 0)
+
     def route_batch(self, groups: DataFrame, batch_id: int) -> None:
-        """foreachBatch sink: tag once, write both outputs and the counts for trigger ``batch_id``."""
-        tagged = tag_basic(groups).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            counts = tagged.agg(F.count_if(F.col(REASON).isNull()).alias("silver_rows"),
-                                F.count_if(F.col(REASON).isNotNull()).alias("quarantine_rows")).first()
-            silver_rows, quarantine_rows = counts["silver_rows"], counts["quarantine_rows"]
-            folder = f"batch_id={batch_id}/pass=0"
-            tagged.filter(F.col(REASON).isNull()).drop(REASON).write.mode("overwrite") \
-                .parquet(f"{self.silver}/{folder}")
-            tagged.filter(F.col(REASON).isNotNull()).write.mode("overwrite") \
-                .parquet(f"{self.quarantine}/{folder}")
-            (self.spark.createDataFrame(
-                [(int(batch_id), int(silver_rows), int(quarantine_rows), quarantine_rows > 0)],
-                "batch_id bigint, silver_rows bigint, quarantine_rows bigint, alert boolean")
-             .coalesce(1).write.mode("overwrite").parquet(f"{self.out}/batch_counts/batch={batch_id}"))
-            if quarantine_rows:
-                log.warning("batch %s: %s rows quarantined, %s clean", batch_id, quarantine_rows, silver_rows)
-            commit_marker(self.spark, self.out, batch_id)
-        finally:
-            tagged.unpersist()
+        """foreachBatch sink: tag, write both outputs, then the trigger's counts (its commit mark)."""
+        silver_rows, quarantine_rows = self.write_routed(tag_basic(groups), batch_id, 0)
+        (self.spark.createDataFrame(
+            [(int(batch_id), silver_rows, quarantine_rows, quarantine_rows > 0)],
+            "batch_id bigint, silver_rows bigint, quarantine_rows bigint, alert boolean")
+         .coalesce(1).write.mode("overwrite").parquet(f"{self.out}/batch_counts/batch={batch_id}"))
+        if quarantine_rows:
+            log.warning("batch %s: %s rows quarantined, %s clean", batch_id, quarantine_rows, silver_rows)
 
     def write_late(self, side: DataFrame, batch_id: int) -> None:
         """foreachBatch sink of the late side output, one folder per trigger (replay-safe).
@@ -200,11 +210,9 @@ class OrderStreamCleanse:
     # --- reading the outputs -------------------------------------------------------------
 
     def versions(self) -> DataFrame:
-        """Every appended version, silver with a NULL reason, with (batch_id, pass)."""
-        silver = self.spark.read.parquet(self.silver).withColumn(REASON, F.lit(None).cast("string"))
-        quarantine = self.spark.read.parquet(self.quarantine)
+        """Every appended version with its (batch_id, pass); silver rows have a NULL reason."""
         cols = [*OUTPUT_COLUMNS, REASON, "batch_id", "pass"]
-        return silver.select(*cols).unionByName(quarantine.select(*cols))
+        return self.spark.read.parquet(self.routed).select(*cols)
 
     def current_view(self) -> DataFrame:
         """The latest version of each group across both outputs."""
@@ -227,15 +235,7 @@ class OrderStreamCleanse:
                   .agg(F.max("final_status_score").alias("final_status_score"),
                        F.max("cust_id").alias("cust_id"), F.max("created_at").alias("created_at"),
                        F.min("first_arrived_at").alias("first_arrived_at")))
-        tagged = tag_basic(merged.select(*OUTPUT_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            folder = f"batch_id={last}/pass=1"
-            tagged.filter(F.col(REASON).isNull()).drop(REASON).write.mode("overwrite") \
-                .parquet(f"{self.silver}/{folder}")
-            tagged.filter(F.col(REASON).isNotNull()).write.mode("overwrite") \
-                .parquet(f"{self.quarantine}/{folder}")
-        finally:
-            tagged.unpersist()
+        self.write_routed(tag_basic(merged.select(*OUTPUT_COLUMNS)), last, 1)
 
 
 def current_versions(versions: DataFrame) -> DataFrame:
