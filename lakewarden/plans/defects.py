@@ -17,7 +17,8 @@ from lakewarden.operators import ledger
 from lakewarden.plans import feed as fp
 from lakewarden.operators.changes import apply_changes
 from lakewarden.plans.orders import current_state
-from lakewarden.sources.feed import read_feed
+from lakewarden.session import cut_lineage
+from lakewarden.sources.feed import read_feed, read_inventory
 
 DOUBLE_SUBMIT_GAP_US = 10_000_000
 BURST_WIDTH = "10 seconds"
@@ -111,12 +112,42 @@ DETECTORS = {
 }
 
 
+def detector_findings(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """All eight detectors over shared inputs.
+
+    The narrow decoded order changes are written once to the shared folder
+    and read by every detector that needs them, so the orders topic is parsed
+    once for the whole report instead of once per detector.
+    """
+    changes = cut_lineage(_non_delete_orders(spark, data_dir).select(
+        "order_id", "kafka_offset", "customer_id", "created_at", "arrived_at", "status", "status_score"))
+    orders = fp.current_orders(spark, data_dir)
+    payments = fp.current_payments(spark, data_dir)
+    items = fp.current_order_items(spark, data_dir)
+    firsts = det.first_change(changes, "order_id", ["customer_id", "created_at"])
+    timed_firsts = det.first_change(changes.filter(F.col("created_at").isNotNull()), "order_id", ["created_at"])
+    balances = ledger.stock_balances(ledger.order_deductions(items, orders),
+                                     ledger.opening_stock(read_inventory(spark, data_dir)))
+    return {
+        "late_arrivals": det.late_arrivals(changes, LATE_THRESHOLD_US),
+        "double_submits": det.double_submits(firsts, gap_us=DOUBLE_SUBMIT_GAP_US),
+        "status_regressions": det.status_regressions(
+            changes.select("order_id", "kafka_offset", "status", "status_score", "arrived_at"))
+        .dropDuplicates(["order_id", "kafka_offset"]),
+        "order_bursts": det.windowed_counts(timed_firsts, "created_at", BURST_WIDTH, BURST_MIN_ORDERS),
+        "unpaid_orders": det.unpaid_orders(orders, payments, UNPAID_GRACE_US),
+        "oversold_products": ledger.oversold_products(balances),
+        "payment_mismatches": det.payment_mismatches(orders, enr.order_totals(items),
+                                                     enr.order_payments(payments)),
+        "unknown_shops": det.unknown_shops(orders),
+    }
+
+
 def defect_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Findings per detector, eight rows."""
     out = None
-    for name, fn in DETECTORS.items():
-        part = fn(spark, data_dir).agg(F.count(F.lit(1)).alias("findings")) \
-            .select(F.lit(name).alias("defect"), "findings")
+    for name, rows in detector_findings(spark, data_dir).items():
+        part = rows.agg(F.count(F.lit(1)).alias("findings")).select(F.lit(name).alias("defect"), "findings")
         out = part if out is None else out.unionByName(part)
     return out
 

@@ -10,7 +10,6 @@ run and a rerun gives the same answer as the first.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +26,7 @@ from lakewarden.operators.rules import (
 from lakewarden.plans import feed as fp
 from lakewarden.session import run_folder
 from lakewarden.sources.feed import read_feed, read_inventory
-from lakewarden.sources.sinks import SILVER_COLUMNS, materialize
+from lakewarden.sources.sinks import materialize
 
 CONSOLIDATED_COLUMNS = ("order_id", "shop_id", "is_swapped", "window_start", "window_end",
                         "final_status_score", "cust_id", "created_at", "first_arrived_at")
@@ -60,30 +59,24 @@ def quarantine_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataF
                    order, n)
 
 
-def route_orders(spark: SparkSession, tagged: DataFrame, out_dir: str,
-                 extra_columns: tuple[str, ...] = ()) -> DataFrame:
-    """Write clean rows to ``silver`` and rejected rows to ``quarantine``; return counts per reason.
+def route_orders(spark: SparkSession, tagged: DataFrame, out_dir: str) -> DataFrame:
+    """Write clean rows to the silver table and rejected rows to the quarantine table.
 
-    The tagged rows are persisted once so the two writes and the counts do
-    not recompute the plan; the counts are taken from the persisted rows.
+    Both tables are written by one job, as the ``outcome=silver`` and
+    ``outcome=quarantine`` folders of ``<out_dir>/routed``, so the plan runs
+    once; the counts per reason are then taken from the written rows and
+    stored as ``<out_dir>/outcome_counts``.
     """
-    tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        clean, rejected = split(tagged)
-        materialize(clean.select(*SILVER_COLUMNS, *extra_columns), f"{out_dir}/silver")
-        materialize(rejected, f"{out_dir}/quarantine")
-        counts = count_reasons(tagged)
-        materialize(counts, f"{out_dir}/outcome_counts")
-    finally:
-        tagged.unpersist()
+    outcome = F.when(F.col(REASON).isNull(), F.lit("silver")).otherwise(F.lit("quarantine"))
+    materialize(tagged.withColumn("outcome", outcome), f"{out_dir}/routed", partition_by=("outcome",))
+    counts = count_reasons(spark.read.parquet(f"{out_dir}/routed").drop("outcome"))
+    materialize(counts.coalesce(1), f"{out_dir}/outcome_counts")
     return spark.read.parquet(f"{out_dir}/outcome_counts")
 
 
 def read_routed(spark: SparkSession, out_dir: str, columns: tuple[str, ...]) -> DataFrame:
-    """Silver and quarantine outputs recombined, silver rows with a NULL reason."""
-    silver = spark.read.parquet(f"{out_dir}/silver").withColumn(REASON, F.lit(None).cast("string"))
-    quarantine = spark.read.parquet(f"{out_dir}/quarantine")
-    return silver.select(*columns, REASON).unionByName(quarantine.select(*columns, REASON))
+    """Silver and quarantine outputs recombined; silver rows have a NULL reason."""
+    return spark.read.parquet(f"{out_dir}/routed").select(*columns, REASON)
 
 
 def order_batch_cleanse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -139,7 +132,7 @@ def full_tagged_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_full_rules_cleanse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Full-rules cleanse: writes silver, quarantine and counts; returns the written rows."""
     out_dir = out_dir or run_folder(spark, "order_full_rules_cleanse")
-    route_orders(spark, full_tagged_orders(spark, data_dir), out_dir, extra_columns=MEASURE_COLUMNS)
+    route_orders(spark, full_tagged_orders(spark, data_dir), out_dir)
     return read_routed(spark, out_dir, CONSOLIDATED_COLUMNS + MEASURE_COLUMNS)
 
 
