@@ -122,3 +122,44 @@ INVENTORY_SCHEMA = T.StructType([
     T.StructField("product_id", LONG), T.StructField("stock_quantity", INT),
     T.StructField("updated_at", T.TimestampType()),
 ])
+
+
+#: The older source schema: no inventory or shop, a deliveries table, a line's
+#: price named ``unit_price``, and wider text limits. The same decoding and
+#: change-applying operators take these specs.
+V1_CUSTOMERS = TableSpec(
+    "customers", "cdc.public.customers", "customer_id",
+    (Field("customer_id", LONG), Field("name", STR, max_length=100), Field("email", STR, max_length=255),
+     Field("created_at", LONG, "micros")),
+)
+V1_PRODUCTS = TableSpec(
+    "products", "cdc.public.products", "product_id",
+    (Field("product_id", LONG), Field("name", STR, max_length=255), Field("category_id", LONG),
+     Field("price", STR, "decimal"), Field("created_at", LONG, "micros")),
+    references=(("category_id", "categories"),),
+)
+V1_ORDERS = TableSpec(
+    "orders", "cdc.public.orders", "order_id",
+    (Field("order_id", LONG), Field("customer_id", LONG), Field("status", STR, max_length=20),
+     Field("created_at", LONG, "micros")),
+    references=(("customer_id", "customers"),),
+)
+V1_ORDER_ITEMS = TableSpec(
+    "order_items", "cdc.public.order_items", "order_item_id",
+    (Field("order_item_id", LONG), Field("order_id", LONG), Field("product_id", LONG),
+     Field("quantity", INT), Field("unit_price", STR, "decimal")),
+    references=(("order_id", "orders"), ("product_id", "products")),
+)
+V1_PAYMENTS = TableSpec(
+    "payments", "cdc.public.payments", "payment_id",
+    (Field("payment_id", LONG), Field("order_id", LONG), Field("payment_method", STR, max_length=50),
+     Field("amount", STR, "decimal"), Field("status", STR, max_length=20), Field("created_at", LONG, "micros")),
+    references=(("order_id", "orders"),),
+)
+V1_DELIVERIES = TableSpec(
+    "deliveries", "cdc.public.deliveries", "delivery_id",
+    (Field("delivery_id", LONG), Field("order_id", LONG), Field("address", STR, max_length=255),
+     Field("status", STR, max_length=20), Field("updated_at", LONG, "micros")),
+    references=(("order_id", "orders"),),
+)
+V1_TABLES = (V1_CUSTOMERS, V1_PRODUCTS, V1_ORDERS, V1_ORDER_ITEMS, V1_PAYMENTS, V1_DELIVERIES)

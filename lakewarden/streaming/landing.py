@@ -23,6 +23,7 @@ from pyspark.sql.utils import AnalysisException
 from lakewarden.functions.envelope import CAPTURED_TABLES, TableSpec
 from lakewarden.operators import decode as dec
 from lakewarden.operators.changes import apply_changes
+from lakewarden.sources.feed import FEED_SCHEMA
 from lakewarden.plans.feed import contributions_of_kinds, live_key_counts
 
 BRONZE_COLUMNS = ("topic", "kafka_partition", "kafka_offset", "msg_key", "value", "arrived_at",
@@ -125,12 +126,57 @@ class FeedMerge:
     def run(self, source: DataFrame) -> None:
         self.start(source, available_now=True).awaitTermination()
 
+    def _base_version(self, spec: TableSpec) -> int | None:
+        base = _read_or_none(self.spark, f"{self.out}/base/{spec.name}")
+        if base is None:
+            return None
+        return base.agg(F.max("upto")).first()[0]
+
+    def _winners_since(self, spec: TableSpec, through: int | None = None) -> DataFrame | None:
+        """Per-key winners of the last compacted snapshot plus every later trigger (up to ``through``)."""
+        changes = _read_or_none(self.spark, f"{self.out}/changes/{spec.name}")
+        upto = self._base_version(spec)
+        parts = []
+        if upto is not None:
+            base = self.spark.read.parquet(f"{self.out}/base/{spec.name}")
+            parts.append(base.filter(F.col("upto") == F.lit(upto)).drop("upto"))
+        if changes is not None:
+            if upto is not None:
+                changes = changes.filter(F.col("batch_id") > F.lit(upto))
+            if through is not None:
+                changes = changes.filter(F.col("batch_id") <= F.lit(through))
+            parts.append(changes.drop("batch_id"))
+        if not parts:
+            return None
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def compact(self) -> None:
+        """Fold every trigger's winners into a new snapshot, keeping delete winners as markers.
+
+        Readers then start from the newest snapshot and read only later
+        triggers (partition pruning on ``batch_id``); nothing is deleted.
+        """
+        for spec in self.tables:
+            changes = _read_or_none(self.spark, f"{self.out}/changes/{spec.name}")
+            if changes is None:
+                continue
+            upto = changes.agg(F.max("batch_id")).first()[0]
+            if upto is None or upto == self._base_version(spec):
+                continue
+            rows = self._winners_since(spec, through=upto)
+            self._winners(rows, spec).write.mode("overwrite").parquet(
+                f"{self.out}/base/{spec.name}/upto={upto}")
+
     def current_table(self, spec: TableSpec) -> DataFrame:
         """The table as merged so far: newest change per key by offset, deletes removed."""
-        changes = _read_or_none(self.spark, f"{self.out}/changes/{spec.name}")
+        changes = self._winners_since(spec)
         if changes is None:
-            return self.spark.createDataFrame([], spec.row_schema)
-        return apply_changes(changes.drop("batch_id"), spec.key, [f.name for f in spec.fields])
+            empty = self.spark.createDataFrame([], FEED_SCHEMA)
+            return dec.decode_topic(empty, spec).select(*[f.name for f in spec.fields])
+        return apply_changes(changes, spec.key, [f.name for f in spec.fields])
 
     def contributions(self) -> DataFrame:
         """Per topic: distinct messages by kind and op, and the keys left live."""

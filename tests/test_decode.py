@@ -135,3 +135,16 @@ def test_consolidation_ignores_order_and_repetition(spark):
 def test_consolidated_output_has_flat_window_columns(spark):
     cols = consolidated(feed(spark, [message(1, order_row())])).columns
     assert "window_start" in cols and "window_end" in cols and "window" not in cols
+
+
+def test_older_schema_deliveries_decode_and_apply(spark):
+    from lakewarden.functions.envelope import V1_DELIVERIES
+
+    row = {"delivery_id": 3, "order_id": 1, "address": "1 Main St", "status": "SHIPPED",
+           "updated_at": NOON_US}
+    moved = dict(row, address="2 Side St", status="DELIVERED")
+    df = feed(spark, [message(1, row, topic=V1_DELIVERIES.topic),
+                      message(2, moved, "u", before=row, topic=V1_DELIVERIES.topic)])
+    current = apply_changes(dec.decode_topic(df, V1_DELIVERIES), "delivery_id",
+                            [f.name for f in V1_DELIVERIES.fields]).collect()
+    assert [(r["delivery_id"], r["address"], r["status"]) for r in current] == [(3, "2 Side St", "DELIVERED")]

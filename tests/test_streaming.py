@@ -69,3 +69,17 @@ def test_merge_keeps_the_newest_change_when_an_older_one_arrives_late(spark, scr
     assert merge.current_table(ORDERS).count() == 0
     report = {r["topic"]: r for r in merge.contributions().collect()}[ORDERS.topic]
     assert (report["messages"], report["inserts"], report["updates"], report["deletes"]) == (3, 1, 1, 1)
+
+
+def test_compaction_keeps_the_merged_tables(spark, scratch):
+    merge = FeedMerge(spark, scratch)
+    merge.merge_batch(spark.createDataFrame([envelope(1, "PENDING"), envelope(2, "SHIPPED", "u")],
+                                            FEED_SCHEMA), 0)
+    merge.merge_batch(spark.createDataFrame([envelope(4, None, "d")], FEED_SCHEMA), 1)
+    before = merge.current_table(ORDERS).collect()
+    merge.compact()
+    # An older change arriving after compaction must not bring the deleted order back.
+    merge.merge_batch(spark.createDataFrame([envelope(3, "DELIVERED", "u")], FEED_SCHEMA), 2)
+    assert before == [] and merge.current_table(ORDERS).collect() == []
+    merge.merge_batch(spark.createDataFrame([envelope(9, "PENDING", "c")], FEED_SCHEMA), 3)
+    assert [r["status"] for r in merge.current_table(ORDERS).collect()] == ["PENDING"]
