@@ -72,6 +72,11 @@ def exact_decimal(text: Column | str, precision: int = 10, scale: int = 2) -> Co
     return col_of(text).try_cast(f"decimal({precision},{scale})")
 
 
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col_of(ts)) / F.lit(86_400)).cast("int"))
+
+
 def utf8_text(binary: Column | str) -> Column:
     """Bytes decoded as UTF-8 text, with invalid bytes replaced by U+FFFD."""
     return F.make_valid_utf8(col_of(binary).cast("string"))

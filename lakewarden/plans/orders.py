@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewarden.functions.columns import status_score
+from lakewarden.functions.columns import status_score, utc_date
 from lakewarden.functions.envelope import ORDERS
 from lakewarden.operators import decode as dec
 from lakewarden.operators import enrich as enr
@@ -153,5 +153,5 @@ def order_rule_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 def shop_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shop and creation day: rows, clean rows and rows per full reason."""
     tagged = full_tagged_orders(spark, data_dir)
-    keys = [F.col("shop_id"), F.to_date("created_at").alias("day")]
+    keys = [F.col("shop_id"), utc_date("created_at").alias("day")]
     return reason_counts_wide(tagged, FULL_REASONS, keys)

@@ -168,8 +168,15 @@ class OrderStreamCleanse:
 
     def start(self, source: DataFrame, available_now: bool = True):
         """Start the three queries; returns them (await them, or let them run)."""
+        previous = self.spark.conf.get("spark.sql.shuffle.partitions")
         if self.state_partitions:
             self.spark.conf.set("spark.sql.shuffle.partitions", str(self.state_partitions))
+        try:
+            return self._start(source, available_now)
+        finally:
+            self.spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+    def _start(self, source: DataFrame, available_now: bool):
         changes = decoded_order_stream(source)
         admitted, side = split_late(consolidation_input(changes), self.delay_us)
         groups = consolidate(admitted, width=self.width, watermark=self.watermark,

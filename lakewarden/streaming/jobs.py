@@ -8,7 +8,8 @@ deployment runs against the broker (:func:`lakewarden.sources.feed.read_changes`
 
 from __future__ import annotations
 
-import pandas as pd
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,13 +25,33 @@ from lakewarden.streaming.landing import BronzeLanding, FeedMerge
 #: Arrival slices a replay is cut into; each becomes one trigger.
 REPLAY_SLICES = 8
 
-#: State store partitions of a new replay checkpoint.
-STATE_PARTITIONS = 8
+
+
+@contextmanager
+def replay_partitions(spark: SparkSession, partitions: int | None = None):
+    """Run a replay with ``partitions`` shuffle (and new state store) partitions, then restore.
+
+    Defaults to the cluster's core count: a stateful query fixes its state
+    partitions when its checkpoint is created, and one per core keeps every
+    core busy without a swarm of near-empty state stores on small replays.
+    """
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    count = partitions or spark.sparkContext.defaultParallelism
+    spark.conf.set("spark.sql.shuffle.partitions", str(count))
+    try:
+        yield count
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def replay_in_two_runs(spark: SparkSession, data_dir: str, out_dir: str, run, topics=None,
                        slices: int = REPLAY_SLICES) -> None:
     """Stage the feed, then call ``run(source)`` over the first half and again over the rest."""
+    with replay_partitions(spark):
+        _replay_in_two_runs(spark, data_dir, out_dir, run, topics, slices)
+
+
+def _replay_in_two_runs(spark: SparkSession, data_dir: str, out_dir: str, run, topics, slices: int) -> None:
     feed = read_feed(spark, data_dir)
     if topics:
         feed = feed.filter(F.col("topic").isin(list(topics)))
@@ -46,7 +67,7 @@ def replay_in_two_runs(spark: SparkSession, data_dir: str, out_dir: str, run, to
 def run_order_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> OrderStreamCleanse:
     """Run the live cleansing job over the replayed orders topic, with a restart, then fold late data."""
     out_dir = out_dir or run_folder(spark, "order_stream_cleanse")
-    job = OrderStreamCleanse(spark, out_dir, state_partitions=STATE_PARTITIONS)
+    job = OrderStreamCleanse(spark, out_dir)
     replay_in_two_runs(spark, data_dir, out_dir, job.run, topics=["cdc.public.orders"])
     job.fold_late()
     return job
@@ -112,44 +133,33 @@ def stream_feed_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
     return merge.contributions()
 
 
-def _append(df: DataFrame, path: str, checkpoint: str) -> int | None:
-    """Run ``df`` over everything available, appending to a Parquet table (exactly once).
-
-    Returns the query's event-time watermark after the run, in epoch milliseconds.
-    """
-    query = (df.writeStream.format("parquet").outputMode("append").option("path", path)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
-    marks = [p.eventTime.get("watermark") for p in query.recentProgress if p.eventTime.get("watermark")]
-    if not marks:
-        return None
-    return int(pd.Timestamp(marks[-1]).value // 1_000_000)
+def _append(df: DataFrame, path: str, checkpoint: str) -> None:
+    """Run ``df`` over everything available, appending to a Parquet table (exactly once)."""
+    (df.writeStream.format("parquet").outputMode("append").option("path", path)
+     .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
 
 
-def _drain(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    """Write what a bounded replay left open beside the stream's findings; return both.
+def _drain(spark: SparkSession, twin: DataFrame, path: str, keys: list[str]) -> DataFrame:
+    """Add what a bounded replay left open: the batch twin's rows the stream has not emitted.
 
-    The stream's folder is listed by its sink log, so the drained rows get a
-    folder of their own (overwritten, so a rerun of the drain is harmless).
+    The stream emits only settled rows, so its rows are final; the twin over
+    the whole staged input supplies the rest (an anti-join on the finding's
+    key). The drained rows get a folder of their own beside the stream's,
+    whose folder is listed by its sink log; overwriting it makes a rerun of
+    the drain harmless.
     """
-    rows.write.mode("overwrite").parquet(f"{path}_drained")
     found = spark.read.parquet(path)
+    twin.join(found.select(*keys), keys, "left_anti").write.mode("overwrite").parquet(f"{path}_drained")
     return found.unionByName(spark.read.parquet(f"{path}_drained").select(*found.columns))
 
 
-def _still_open(time_col: str, watermark_ms: int | None, span_ms: int = 0):
-    """Rows the stream has not emitted: ``time + span`` at or after the final watermark."""
-    if watermark_ms is None:
-        return F.lit(True)
-    return F.unix_millis(time_col) + F.lit(span_ms) >= F.lit(watermark_ms)
-
-
 def _replay_source(spark: SparkSession, out_dir: str) -> DataFrame:
     """The replayed messages, read as a table."""
     return spark.read.schema(replay.STAGED_SCHEMA).parquet(f"{out_dir}/_replay/staged").drop("_slice")
 
 
-def _run_on_first_changes(spark: SparkSession, data_dir: str, name: str, detector, twin) -> DataFrame:
+def _run_on_first_changes(spark: SparkSession, data_dir: str, name: str, detector, twin,
+                          keys: list[str]) -> DataFrame:
     """Two chained streams: first changes per order into a table, then the detector over that table.
 
     The table between them keeps each stream's watermark on its own event
@@ -158,73 +168,62 @@ def _run_on_first_changes(spark: SparkSession, data_dir: str, name: str, detecto
     """
     out_dir = run_folder(spark, name)
     first, findings = f"{out_dir}/first_changes", f"{out_dir}/findings"
-    marks = []
 
     def run(src):
         _append(sd.first_changes(sd.order_changes(src)), first, f"{out_dir}/_checkpoints/first")
         stage = spark.readStream.schema(sd.FIRST_SCHEMA).parquet(first)
-        marks.append(_append(detector(stage), findings, f"{out_dir}/_checkpoints/{name}"))
+        _append(detector(stage), findings, f"{out_dir}/_checkpoints/{name}")
 
     replay_in_two_runs(spark, data_dir, out_dir, run, topics=["cdc.public.orders"])
-    return _drain(spark, twin(spark.read.parquet(first), marks[-1]), findings)
+    return _drain(spark, twin(spark.read.parquet(first)), findings, keys)
 
 
-def _bursts_twin(first: DataFrame, watermark_ms: int | None) -> DataFrame:
-    rows = det.windowed_counts(first.filter(F.col("created_at").isNotNull()), "created_at",
-                               "10 seconds", 10)
-    if watermark_ms is None:
-        return rows
-    # The stream emitted every window that ended at or before its watermark.
-    return rows.filter(F.unix_millis("window_end") > F.lit(watermark_ms))
+def _bursts_twin(first: DataFrame) -> DataFrame:
+    return det.windowed_counts(first.filter(F.col("created_at").isNotNull()), "created_at", "10 seconds", 10)
 
 
-def _pairs_twin(first: DataFrame, watermark_ms: int | None) -> DataFrame:
-    rows = det.double_submits(first, gap_us=sd.GAP_US, bucket_us=sd.BUCKET_US)
-    bucket_end_ms = (F.floor(F.unix_micros("created_at") / F.lit(sd.BUCKET_US)) + 1) * F.lit(sd.BUCKET_US // 1000)
-    if watermark_ms is None:
-        return rows
-    return rows.filter(bucket_end_ms > F.lit(watermark_ms))
+def _pairs_twin(first: DataFrame) -> DataFrame:
+    return det.double_submits(first, gap_us=sd.GAP_US, bucket_us=sd.BUCKET_US)
 
 
 def stream_order_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed 10-second creation windows with at least ten orders, found by the streaming detector."""
-    return _run_on_first_changes(spark, data_dir, "stream_order_bursts", sd.order_bursts, _bursts_twin)
+    return _run_on_first_changes(spark, data_dir, "stream_order_bursts", sd.order_bursts, _bursts_twin,
+                                 ["window_start"])
 
 
 def stream_double_submits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Double submits found by the streaming detector, each emitted once."""
-    return _run_on_first_changes(spark, data_dir, "stream_double_submits", sd.double_submits, _pairs_twin)
+    return _run_on_first_changes(spark, data_dir, "stream_double_submits", sd.double_submits, _pairs_twin,
+                                 ["order_id"])
 
 
-def _run_keyed(spark: SparkSession, data_dir: str, name: str, build, twin, topics) -> DataFrame:
+def _run_keyed(spark: SparkSession, data_dir: str, name: str, build, twin, topics,
+               keys: list[str]) -> DataFrame:
     """Replay the feed (with a restart) through a keyed detector; drain the open tail with its twin."""
     out_dir = run_folder(spark, name)
     path = f"{out_dir}/findings"
-    marks = []
     replay_in_two_runs(spark, data_dir, out_dir,
-                       lambda src: marks.append(_append(build(src), path, f"{out_dir}/_checkpoints/{name}")),
+                       lambda src: _append(build(src), path, f"{out_dir}/_checkpoints/{name}"),
                        topics=topics)
-    return _drain(spark, twin(_replay_source(spark, out_dir), marks[-1]), path)
+    return _drain(spark, twin(_replay_source(spark, out_dir)), path, keys)
 
 
 def stream_unpaid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders with no payment arriving within 30 minutes of the order's arrival."""
-    def twin(source, watermark_ms):
-        rows = sd.batch_unpaid_orders(sd.order_and_payment_events(source))
-        # The stream alerted once its watermark passed arrival + grace.
-        return rows.filter(_still_open("arrived_at", watermark_ms, sd.GRACE_MS))
+    def twin(source):
+        return sd.batch_unpaid_orders(sd.order_and_payment_events(source))
     return _run_keyed(spark, data_dir, "stream_unpaid_orders",
                       lambda src: sd.unpaid_orders(sd.order_and_payment_events(src)), twin,
-                      ["cdc.public.orders", "cdc.public.payments"])
+                      ["cdc.public.orders", "cdc.public.payments"], ["order_id"])
 
 
 def stream_stock_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock balance each order leaves, deducted per product in arrival order by the stream."""
     opening = opening_stock(read_inventory(spark, data_dir))
 
-    def twin(source, watermark_ms):
-        rows = sd.batch_stock_balances(sd.order_lines(source, opening))
-        return rows.filter(_still_open("first_arrived_at", watermark_ms))
+    def twin(source):
+        return sd.batch_stock_balances(sd.order_lines(source, opening))
     return _run_keyed(spark, data_dir, "stream_stock_balances",
                       lambda src: sd.stock_balances(sd.order_lines(src, opening)), twin,
-                      ["cdc.public.order_items"])
+                      ["cdc.public.order_items"], ["product_id", "order_id"])

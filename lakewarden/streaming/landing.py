@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from lakewarden.functions.columns import utc_date
 from lakewarden.functions.envelope import CAPTURED_TABLES, TableSpec
 from lakewarden.operators import decode as dec
 from lakewarden.operators.changes import apply_changes
@@ -45,7 +46,7 @@ class BronzeLanding:
 
     def land_batch(self, batch: DataFrame, batch_id: int) -> None:
         rows = (batch.dropDuplicates(list(dec.MESSAGE_KEY))
-                .withColumn("arrival_date", F.to_date("arrived_at"))
+                .withColumn("arrival_date", utc_date("arrived_at"))
                 .select(*BRONZE_COLUMNS)).persist()
         try:
             landed = _read_or_none(self.spark, self.table)
