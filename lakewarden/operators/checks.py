@@ -121,7 +121,8 @@ def normalized_email(col: str = "email") -> Column:
 class Check:
     """A named assertion: a function from the input to its violating rows.
 
-    ``failures`` counts violating rows unless ``count`` says otherwise.
+    A check's failures are the number of rows it returns (for a uniqueness
+    check, one row per repeated value).
     """
 
     name: str

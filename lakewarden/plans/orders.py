@@ -24,7 +24,7 @@ from lakewarden.operators.rules import (
     preview, reason_counts_wide, split,
 )
 from lakewarden.plans import feed as fp
-from lakewarden.session import run_folder
+from lakewarden.session import cut_lineage, run_folder
 from lakewarden.sources.feed import read_feed, read_inventory
 from lakewarden.sources.sinks import materialize
 
@@ -103,9 +103,15 @@ def status_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("order_id", "max_status_score", "current_status", "current_status_score"))
 
 
-def current_state(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Current orders, lines, payments and products, and the stock balances they imply."""
-    orders = fp.current_orders(spark, data_dir)
+def current_state(spark: SparkSession, data_dir: str,
+                  order_changes: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Current orders, lines, payments and products, and the stock balances they imply.
+
+    ``order_changes`` are already decoded order changes to build the current
+    orders from, instead of decoding the orders topic again.
+    """
+    orders = (fp.current_table(order_changes, ORDERS, with_offset=True) if order_changes is not None
+              else fp.current_orders(spark, data_dir))
     items = fp.current_order_items(spark, data_dir)
     payments = fp.current_payments(spark, data_dir)
     products = fp.current_products(spark, data_dir)
@@ -116,9 +122,16 @@ def current_state(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def enriched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consolidated rows with the order's line total, amount paid and lowest stock balance."""
-    state = current_state(spark, data_dir)
-    rows = enr.enrich_orders(consolidated_orders(spark, data_dir),
+    """Consolidated rows with the order's line total, amount paid and lowest stock balance.
+
+    The decoded order changes feed both the consolidation and the current
+    orders, so they are written once to the shared folder and read twice
+    instead of parsing the orders topic twice.
+    """
+    changes = cut_lineage(fp.decoded_orders(spark, data_dir))
+    state = current_state(spark, data_dir, changes)
+    consolidated = consolidate(consolidation_input(changes)).select(*CONSOLIDATED_COLUMNS)
+    rows = enr.enrich_orders(consolidated,
                              enr.order_totals(state["items"]), enr.order_payments(state["payments"]),
                              ledger.order_min_balance(state["balances"]))
     return rows.select(*CONSOLIDATED_COLUMNS, *MEASURE_COLUMNS)
