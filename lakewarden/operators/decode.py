@@ -119,16 +119,35 @@ def dead_letters(feed: DataFrame) -> DataFrame:
     return undecodable(feed).dropDuplicates(list(MESSAGE_KEY))
 
 
-def classify_messages(feed: DataFrame) -> DataFrame:
-    """Every message with its kind: ``tombstone``, ``dead_letter`` or ``change``, and its op."""
+def classify_messages(feed: DataFrame, with_letters: bool = False) -> DataFrame:
+    """Every message with its kind: ``tombstone``, ``dead_letter`` or ``change``, and its op.
+
+    With ``with_letters``, dead letters also carry ``msg_key``, ``value_bytes``
+    and ``value_text`` (NULL for other messages), so one parse serves both the
+    counts and the dead-letter table.
+    """
     parsed = parse_envelope(feed, GENERIC_ENVELOPE)
     kind = (F.when(F.col("value").isNull(), F.lit("tombstone"))
             .when(~F.col("decodable"), F.lit("dead_letter"))
             .otherwise(F.lit("change")))
-    return parsed.select(*MESSAGE_KEY, "arrived_at", kind.alias("kind"),
-                         F.when(F.col("decodable"), F.col("env.op")).alias("op"),
-                         F.when(F.col("value").isNotNull() & is_single_object(F.col("_text")),
-                                F.col("env.source.ts_ms")).alias("source_ts_ms"))
+    cols = [*MESSAGE_KEY, "arrived_at", kind.alias("kind"),
+            F.when(F.col("decodable"), F.col("env.op")).alias("op"),
+            F.when(F.col("value").isNotNull() & is_single_object(F.col("_text")),
+                   F.col("env.source.ts_ms")).alias("source_ts_ms")]
+    if with_letters:
+        letter = F.col("value").isNotNull() & ~F.col("decodable")
+        cols += [F.col("msg_key"),
+                 F.when(letter, F.octet_length("value").cast("bigint")).alias("value_bytes"),
+                 F.when(letter, F.col("_text")).alias("value_text")]
+    return parsed.select(*cols)
+
+
+def letters_of(kinds: DataFrame) -> DataFrame:
+    """The dead-letter table from :func:`classify_messages` output made ``with_letters``."""
+    return (kinds.filter(F.col("kind") == F.lit("dead_letter"))
+            .select("topic", "kafka_partition", "kafka_offset", "msg_key", "arrived_at", "value_bytes",
+                    "value_text")
+            .dropDuplicates(list(MESSAGE_KEY)))
 
 
 def redelivered_messages(feed: DataFrame) -> DataFrame:

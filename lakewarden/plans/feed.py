@@ -17,7 +17,7 @@ from lakewarden.operators import decode as dec
 from lakewarden.operators.changes import apply_changes
 from lakewarden.operators.consolidate import lateness_kind, score_changes
 from lakewarden.functions.columns import micros_between
-from lakewarden.session import run_folder
+from lakewarden.session import cut_lineage, run_folder
 from lakewarden.sources.feed import read_feed
 from lakewarden.sources.sinks import materialize
 
@@ -186,14 +186,18 @@ def feed_to_current_tables(spark: SparkSession, data_dir: str, out_dir: str | No
     """Apply every topic's changes to its current table; write the tables and the dead letters.
 
     Each current table is rebuilt in full, so rerunning on the same feed
-    leaves the tables unchanged. Returns what each topic contributed, with
-    the live keys counted from the written tables.
+    leaves the tables unchanged. One classification pass over the feed gives
+    both the dead-letter table and the per-topic counts; the live keys are
+    counted from the written tables.
     """
     out_dir = out_dir or run_folder(spark, "feed_to_current_tables")
     feed = read_feed(spark, data_dir)
-    materialize(dec.dead_letters(feed), f"{out_dir}/dead_letters")
+    kinds = cut_lineage(dec.classify_messages(feed, with_letters=True))
+    materialize(dec.letters_of(kinds), f"{out_dir}/dead_letters")
     written = {}
     for name, fn in CURRENT_TABLES.items():
         materialize(fn(spark, data_dir), f"{out_dir}/{name}")
         written[name] = spark.read.parquet(f"{out_dir}/{name}")
-    return topic_contributions(feed, live_key_counts(written))
+    distinct = kinds.select("topic", "kafka_partition", "kafka_offset", "kind", "op") \
+        .dropDuplicates(list(dec.MESSAGE_KEY))
+    return contributions_of_kinds(distinct, live_key_counts(written))
