@@ -74,6 +74,7 @@ STREAM_JOBS = {
     "stream_double_submits": stream_jobs.stream_double_submits,
     "stream_unpaid_orders": stream_jobs.stream_unpaid_orders,
     "stream_stock_balances": stream_jobs.stream_stock_balances,
+    "stream_late_changes": stream_jobs.stream_late_changes,
 }
 
 JOBS = {**BATCH_JOBS, **STREAM_JOBS}

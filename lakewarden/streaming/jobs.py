@@ -227,3 +227,12 @@ def stream_stock_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_keyed(spark, data_dir, "stream_stock_balances",
                       lambda src: sd.stock_balances(sd.order_lines(src, opening)), twin,
                       ["cdc.public.order_items"], ["product_id", "order_id"])
+
+
+def stream_late_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live job's late side output: changes too late or early for the watermark, and
+    admitted changes whose window had already ended when they arrived (copies included)."""
+    job = run_order_stream(spark, data_dir)
+    return spark.read.parquet(f"{job.out}/late").select(
+        "kafka_partition", "kafka_offset", "order_id", "op", "status", "created_at", "arrived_at",
+        "lag_us", "kind")
