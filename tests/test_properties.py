@@ -29,3 +29,28 @@ def test_last_change_per_key_wins_whatever_the_row_order(spark, rows, rnd):
     df = spark.createDataFrame(shuffled, SCHEMA)
     got = apply_changes(df, "order_id", ["order_id", "status"], keep_sequence_as="last_offset")
     assert sorted((r["order_id"], r["status"], r["last_offset"]) for r in got.collect()) == brute_current(rows)
+
+
+def test_enrichment_keeps_every_consolidated_row(spark):
+    from lakewarden.plans import orders
+    from support import lake
+
+    data_dir = lake("odd")
+    consolidated = orders.consolidated_orders(spark, data_dir)
+    enriched = orders.enriched_orders(spark, data_dir)
+    assert enriched.count() == consolidated.count()
+    keys = ["order_id", "shop_id", "window_start"]
+    assert enriched.select(*keys).exceptAll(consolidated.select(*keys)).count() == 0
+
+
+def test_outcome_counts_cover_every_row(spark):
+    from pyspark.sql import functions as F
+
+    from lakewarden.plans import orders
+    from support import lake
+
+    data_dir = lake("odd")
+    total = orders.full_outcome_counts(spark, data_dir).agg(F.sum("rows")).first()[0]
+    assert total == orders.enriched_orders(spark, data_dir).count()
+    basic = orders.outcome_counts(spark, data_dir).agg(F.sum("rows")).first()[0]
+    assert basic == orders.consolidated_orders(spark, data_dir).count()
