@@ -61,3 +61,31 @@ def test_stock_ledger_defaults_and_order(spark):
                for r in ledger.closing_stock(balances, opening, products).collect()}
     assert closing == {1: (100, 115, -15, True), 2: (100, 0, 100, False), 4: (100, 9, 91, False),
                        5: (3, 0, 3, False)}
+
+
+def test_payment_mismatch_gap_and_unknown_shops(spark):
+    from decimal import Decimal
+
+    from lakewarden.operators import enrich
+    from lakewarden.operators.detect import payment_mismatches, unknown_shops
+
+    orders = spark.createDataFrame([(1, 7), (2, 999), (3, None), (4, 51), (5, 50)],
+                                   "order_id bigint, shop_id bigint")
+    items = spark.createDataFrame(
+        [(1, 2, Decimal("10.00")), (1, 1, Decimal("0.50")), (2, None, Decimal("5.00")), (3, 1, Decimal("4.00")),
+         (4, 1, Decimal("1.00"))],
+        "order_id bigint, quantity int, price decimal(10,2)")
+    payments = spark.createDataFrame(
+        [(1, Decimal("1.00")), (1, Decimal("19.50")), (2, Decimal("5.00")), (3, None), (4, Decimal("1.00"))],
+        "order_id bigint, amount decimal(10,2)")
+    got = {r["order_id"]: (r["total_price"], r["paid_amount"], r["gap"]) for r in
+           payment_mismatches(orders, enrich.order_totals(items), enrich.order_payments(payments)).collect()}
+    # Order 1 pays 20.50 on 20.50 split over two payments; order 2 has no known line total;
+    # order 3 has no known amount; order 4 matches.
+    assert got == {}
+    underpaid = spark.createDataFrame([(5, Decimal("1.00"))], "order_id bigint, amount decimal(10,2)")
+    lines = spark.createDataFrame([(5, 2, Decimal("10.00"))], "order_id bigint, quantity int, price decimal(10,2)")
+    got = [(r["order_id"], r["gap"]) for r in
+           payment_mismatches(orders, enrich.order_totals(lines), enrich.order_payments(underpaid)).collect()]
+    assert got == [(5, Decimal("-19.00"))]
+    assert sorted(tuple(r) for r in unknown_shops(orders).collect()) == [(2, 999), (4, 51)]
