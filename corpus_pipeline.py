@@ -42,10 +42,11 @@ def mix(spark: SparkSession, docs: DataFrame, lake_dir: str) -> DataFrame:
 
     Documents without words cost nothing and stay as they are.
     """
-    taken = mixing.mix_sources(docs, "doc_id", "source", "text").select(
-        "doc_id", F.when(F.col("size") == 0, 1).otherwise(F.col("taken") / F.col("size")).cast("int").alias("copies"))
-    chosen = docs.join(stored(taken.where("copies > 0"), "mix-copies"), "doc_id")
-    return chosen.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    taken = mixing.mix_sources(docs, "doc_id", "source", "text")
+    copies = F.when(F.col("size") == 0, 1).otherwise(F.col("taken") / F.col("size")).cast("int")
+    plan = stored(taken.groupBy(F.col("doc_id").alias("__id")).agg(F.max(copies).alias("__copies")), "mix-copies")
+    chosen = docs.join(plan.where("__copies > 0"), F.col("doc_id").eqNullSafe(F.col("__id")))
+    return chosen.withColumn("__copy", F.explode(F.sequence(F.lit(1), "__copies"))).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, lake_dir: str) -> DataFrame:

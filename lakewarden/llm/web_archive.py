@@ -49,17 +49,18 @@ def write_archives(pages: DataFrame, id_col: str, url_col: str, payload_col: str
     Null payloads are empty. White space and control characters leave the URL,
     as they would end the line. Repeated rows are written as often as they occur.
     """
-    rows = with_revisits(pages, id_col, payload_col)
-    payload = F.coalesce(F.col(payload_col), F.lit(""))
+    rows = with_revisits(pages.select(
+        F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(payload_col).alias("payload")), "id", "payload")
+    payload = F.coalesce("payload", F.lit(""))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
                     F.octet_length(payload).cast("string"), F.lit("\r\n\r\n"))
     revisit = F.col("refers_to").isNotNull()
     block = F.when(revisit, http).otherwise(F.concat(http, payload))
     header = F.concat(
         F.lit("WARC/1.0\r\nWARC-Type: "), F.when(revisit, "revisit").otherwise("response"),
-        F.lit("\r\nWARC-Record-ID: <urn:page:"), F.coalesce(F.col(id_col).cast("string"), F.lit("")),
+        F.lit("\r\nWARC-Record-ID: <urn:page:"), F.coalesce(F.col("id").cast("string"), F.lit("")),
         F.lit(f">\r\nWARC-Date: {date}\r\nWARC-Target-URI: "),
-        F.regexp_replace(F.coalesce(F.col(url_col), F.lit("")), r"[\x00-\x20\x7F]", ""),
+        F.regexp_replace(F.coalesce("url", F.lit("")), r"[\x00-\x20\x7F]", ""),
         F.lit("\r\nWARC-Payload-Digest: sha1:"), F.sha1(payload),
         F.when(revisit, F.concat(F.lit("\r\nWARC-Refers-To: <urn:page:"), F.col("refers_to").cast("string"),
                                  F.lit(f">\r\nWARC-Profile: {REVISIT_PROFILE}"))).otherwise(""),
