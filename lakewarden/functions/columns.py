@@ -52,9 +52,19 @@ def outside_range(value: Column | str, low: int, high: int) -> Column:
     return value.isNotNull() & ~value.between(F.lit(low), F.lit(high))
 
 
+#: Epoch microseconds of the years 1 and 10000, between which a timestamp is a real time.
+FIRST_MICROS, END_MICROS = -62_135_596_800_000_000, 253_402_300_800_000_000
+
+
 def event_time(micros: Column | str) -> Column:
-    """Timestamp from epoch microseconds."""
-    return F.timestamp_micros(col_of(micros))
+    """Timestamp from epoch microseconds; NULL outside the years 1 to 9999, as for an infinite time."""
+    micros = col_of(micros)
+    return F.when((micros >= F.lit(FIRST_MICROS)) & (micros < F.lit(END_MICROS)), F.timestamp_micros(micros))
+
+
+def json_string(value: Column) -> Column:
+    """The text of a JSON string; NULL for any other JSON value."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
 def micros_between(later: Column | str, earlier: Column | str) -> Column:

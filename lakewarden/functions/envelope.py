@@ -42,7 +42,9 @@ class TableSpec:
 
     @property
     def row_schema(self) -> T.StructType:
-        return T.StructType([T.StructField(f.name, f.wire) for f in self.fields])
+        """The row image as parsed: strings as variants, which keep the JSON type that was sent."""
+        return T.StructType([T.StructField(f.name, T.VariantType() if isinstance(f.wire, T.StringType) else f.wire)
+                             for f in self.fields])
 
     @property
     def envelope_schema(self) -> T.StructType:

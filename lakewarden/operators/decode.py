@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakewarden.functions.columns import event_time, exact_decimal, utf8_text
+from lakewarden.functions.columns import event_time, exact_decimal, json_string, utf8_text
 from lakewarden.functions.envelope import TableSpec
 
 MESSAGE_KEY = ("topic", "kafka_partition", "kafka_offset")
@@ -37,17 +37,24 @@ def message_text(value: Column | str = "value") -> Column:
     return utf8_text(value)
 
 
-JSON_SPACE = " \t\r\n"
+#: Follows each message when it is parsed as a list, so that nothing else can follow it unnoticed.
+END_MARK = "end of message 5d1c0a"
 
 
-def is_single_object(text: Column) -> Column:
-    """The text starts with ``{`` and ends with ``}``, ignoring surrounding JSON white space."""
-    trimmed = F.btrim(text, F.lit(JSON_SPACE))
-    return trimmed.startswith("{") & trimmed.endswith("}")
+def complete_envelope(text: Column, schema: T.StructType) -> Column:
+    """The parsed envelope if the text is exactly one JSON object, else NULL.
+
+    A parser stops after the first complete value and ignores the rest. Inside
+    a list that ends with a mark, a second object, trailing text or a closing
+    bracket shows: the list then is broken, longer, or ends without the mark.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"op":"{END_MARK}"}}]')), T.ArrayType(schema))
+    # The list is a lambda's variable, so each use of it does not parse again.
+    return F.transform(F.array(parsed), lambda p: F.when((F.size(p) == 2) & (p[1]["op"] == END_MARK), p[0]))[0]
 
 
 def parse_envelope(df: DataFrame, schema: T.StructType, text_col: str = "_text") -> DataFrame:
-    """Add ``env`` (the parsed envelope) and ``decodable`` to a feed slice.
+    """Add ``env`` (the parsed envelope, NULL unless complete) and ``decodable`` to a feed slice.
 
     The JSON is parsed once per message. The parse sits in a generator
     (``inline`` of a one-element array), which the optimizer does not push
@@ -55,17 +62,9 @@ def parse_envelope(df: DataFrame, schema: T.StructType, text_col: str = "_text")
     field be rewritten into its own ``from_json`` call, parsing every
     message several times.
     """
-    fields = [f.name for f in schema.fields]
-    text = message_text("value")
-    parsed = (df.withColumn(text_col, text)
-              .select(*df.columns, text_col, F.inline(F.array(F.from_json(F.col(text_col), schema))))
-              .withColumn("env", F.struct(*[F.col(c) for c in fields]))
-              .drop(*fields))
-    decodable = (
-        F.col("value").isNotNull()
-        & is_single_object(F.col(text_col))
-        & (F.col("env.before").isNotNull() | F.col("env.after").isNotNull())
-    )
+    parsed = df.withColumn(text_col, message_text("value")).select(
+        *df.columns, text_col, F.inline(F.array(F.struct(complete_envelope(F.col(text_col), schema).alias("env")))))
+    decodable = F.col("env.before").isNotNull() | F.col("env.after").isNotNull()
     return parsed.withColumn("decodable", F.coalesce(decodable, F.lit(False)))
 
 
@@ -86,6 +85,8 @@ def decode_topic(feed: DataFrame, spec: TableSpec, include_meta: bool = False) -
     cols = [F.col("kafka_partition"), F.col("kafka_offset"), F.col("env.op").alias("op")]
     for f in spec.fields:
         value = image.getField(f.name)
+        if isinstance(f.wire, T.StringType):
+            value = json_string(value)
         if f.kind == "decimal":
             value = exact_decimal(value)
         elif f.kind == "micros":
@@ -132,8 +133,7 @@ def classify_messages(feed: DataFrame, with_letters: bool = False) -> DataFrame:
             .otherwise(F.lit("change")))
     cols = [*MESSAGE_KEY, "arrived_at", kind.alias("kind"),
             F.when(F.col("decodable"), F.col("env.op")).alias("op"),
-            F.when(F.col("value").isNotNull() & is_single_object(F.col("_text")),
-                   F.col("env.source.ts_ms")).alias("source_ts_ms")]
+            F.col("env.source.ts_ms").alias("source_ts_ms")]
     if with_letters:
         letter = F.col("value").isNotNull() & ~F.col("decodable")
         cols += [F.col("msg_key"),

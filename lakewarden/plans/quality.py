@@ -1,7 +1,8 @@
 """Data-quality jobs: assertions on the order outputs, models, and table contracts.
 
-The assertions read the enriched consolidated orders; each returns its
-violating rows, and zero rows is a pass. The models rebuild the fresh-orders
+Each assertion returns its violating rows, and zero rows is a pass. Those on
+ids, shops, scores and times read the consolidated orders; only those on stock
+and payments need the enriched ones. The models rebuild the fresh-orders
 and quarantine tables as of the latest arrival on the orders topic, so they
 are repeatable over a landed feed.
 """
@@ -17,10 +18,10 @@ from lakewarden.functions.columns import SWAPPED_SHOP_ID, minus
 from lakewarden.functions.envelope import ORDERS, CAPTURED_TABLES
 from lakewarden.operators import checks as chk
 from lakewarden.operators.decode import topic_slice
-from lakewarden.operators.rules import REASON, first_failure, basic_rules
+from lakewarden.operators.rules import REASON
 from lakewarden.plans import feed as fp
 from lakewarden.plans.orders import (
-    CONSOLIDATED_COLUMNS, enriched_orders, order_batch_cleanse, read_routed,
+    CONSOLIDATED_COLUMNS, MEASURE_COLUMNS, consolidated_orders, enriched_orders, order_batch_cleanse, read_routed,
 )
 from lakewarden.session import run_folder
 from lakewarden.sources.feed import read_categories, read_customers, read_feed, read_inventory
@@ -36,29 +37,29 @@ QUARANTINE_MODEL_COLUMNS = ("order_id", "cust_id", "shop_id", "is_swapped", "fin
 
 def unique_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order ids that appear on more than one consolidated row, with their row count."""
-    return chk.unique(enriched_orders(spark, data_dir), ["order_id"])
+    return chk.unique(consolidated_orders(spark, data_dir), ["order_id"])
 
 
 def null_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consolidated rows without an order id."""
-    return chk.not_null(enriched_orders(spark, data_dir), "order_id") \
+    return chk.not_null(consolidated_orders(spark, data_dir), "order_id") \
         .select("shop_id", "window_start", "created_at")
 
 
 def accepted_shop_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shop ids outside 1 to 50, with their row count."""
-    return chk.accepted_range(enriched_orders(spark, data_dir), "shop_id", 1, 50)
+    return chk.accepted_range(consolidated_orders(spark, data_dir), "shop_id", 1, 50)
 
 
 def accepted_status_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status scores outside 0 to 3, with their row count."""
-    return chk.accepted_range(enriched_orders(spark, data_dir), "final_status_score", 0, 3)
+    return chk.accepted_range(consolidated_orders(spark, data_dir), "final_status_score", 0, 3)
 
 
 def freshness_violations(spark: SparkSession, data_dir: str,
                          max_age: timedelta = timedelta(minutes=5)) -> DataFrame:
     """Rows created more than ``max_age`` before their first arrival."""
-    rows = chk.fresh(enriched_orders(spark, data_dir), "created_at", "first_arrived_at", max_age)
+    rows = chk.fresh(consolidated_orders(spark, data_dir), "created_at", "first_arrived_at", max_age)
     age = F.unix_micros("first_arrived_at") - F.unix_micros("created_at")
     return rows.select("order_id", "shop_id", "window_start", "created_at", "first_arrived_at",
                        age.alias("age_us"))
@@ -99,16 +100,29 @@ def quarantined_orders(rows: DataFrame, as_of: Column, horizon: timedelta = time
     return rows.filter(swapped | late).withColumn(REASON, reason)
 
 
-def fresh_orders_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fresh-orders model's rows: silver orders with their measures, fresh as of the feed."""
-    silver = enriched_orders(spark, data_dir).filter(first_failure(basic_rules()).isNull())
-    return fresh_orders(silver, orders_as_of(spark, data_dir)).select(*FRESH_COLUMNS)
+def fresh_orders_rows(silver: DataFrame, measures: DataFrame, as_of: Column) -> DataFrame:
+    """The fresh rows of a silver table with their totals, payments and stock.
+
+    ``measures`` is matched on order, shop and window; a missing shop matches a missing shop.
+    """
+    keys = ("order_id", "shop_id", "window_start")
+    named = measures.select(*[F.col(k).alias(f"_{k}") for k in keys], *MEASURE_COLUMNS)
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    return fresh_orders(silver, as_of).join(named, same, "left").select(*FRESH_COLUMNS)
+
+
+def silver_orders(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Run the batch cleanse and read the silver table that it wrote."""
+    order_batch_cleanse(spark, data_dir, f"{out_dir}/cleanse")
+    return read_routed(spark, f"{out_dir}/cleanse", CONSOLIDATED_COLUMNS).filter(F.col(REASON).isNull())
 
 
 def fresh_orders_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuild the fresh-orders model table in full and return it."""
+    """Rebuild the fresh-orders model table in full from the silver table and return it."""
     out_dir = out_dir or run_folder(spark, "fresh_orders_model")
-    materialize(fresh_orders_rows(spark, data_dir), f"{out_dir}/fresh_orders")
+    rows = fresh_orders_rows(silver_orders(spark, data_dir, out_dir), enriched_orders(spark, data_dir),
+                             orders_as_of(spark, data_dir))
+    materialize(rows, f"{out_dir}/fresh_orders")
     return spark.read.parquet(f"{out_dir}/fresh_orders")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,25 +23,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed message log, with its columns in the declared types.
+#: Session setting: deal the feed out to so many partitions before it is parsed.
+FEED_PARTITIONS = "lakewarden.feed.partitions"
 
-    Decoding is CPU-bound JSON parsing, so a feed stored in fewer splits than
-    the cluster has cores is spread over all of them first.
-    """
-    return spread_small_input(conform_feed(read_table(spark, data_dir, FEED_TABLE)))
 
+def read_feed(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
+    """The landed message log, with its columns in the declared types.
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when its scan has fewer splits than cores.
-
-    A large input already has many more splits than cores and is returned
-    as it is, so no shuffle is added where the scan is already parallel.
+    Decoding is CPU-bound JSON parsing. A feed that landed in one large row
+    group is parsed by one task unless ``partitions``, or the session setting
+    ``lakewarden.feed.partitions``, deals it out first.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    feed = conform_feed(read_table(spark, data_dir, FEED_TABLE))
+    partitions = partitions or int(spark.conf.get(FEED_PARTITIONS, "0"))
+    return feed.repartition(partitions) if partitions else feed
 
 
 def conform_feed(df: DataFrame) -> DataFrame:
@@ -65,7 +62,7 @@ def _conform(df: DataFrame, schema) -> DataFrame:
 
 def kafka_options(bootstrap_servers: str, topics: str | list[str],
                   starting_offsets: str = "earliest",
-                  max_offsets_per_trigger: int | None = 1000,
+                  max_offsets_per_trigger: int | None = None,
                   extra: dict[str, str] | None = None) -> dict[str, str]:
     """Options for ``readStream.format("kafka")`` subscribed to the change topics."""
     subscribe = topics if isinstance(topics, str) else ",".join(topics)
@@ -111,12 +108,15 @@ def s3a_options(endpoint: str, access_key: str, secret_key: str,
     """Session settings that point the S3A file system at an object store.
 
     Pass them to ``SparkSession.builder.config`` (each key already carries
-    the ``spark.hadoop.`` prefix); the endpoint loses any URL scheme.
+    the ``spark.hadoop.`` prefix). An ``endpoint`` given as a URL decides by its
+    scheme whether the connection is encrypted; ``ssl`` holds for a bare host.
     """
-    host = endpoint.replace("http://", "").replace("https://", "").strip("/")
+    address = urlsplit(endpoint if "//" in endpoint else f"//{endpoint}")
+    if address.scheme:
+        ssl = address.scheme == "https"
     prefix = "spark.hadoop.fs.s3a."
     return {
-        prefix + "endpoint": host,
+        prefix + "endpoint": address.netloc,
         prefix + "access.key": access_key,
         prefix + "secret.key": secret_key,
         prefix + "path.style.access": str(path_style).lower(),

@@ -1,14 +1,16 @@
 """Replay a landed feed as a file stream, in arrival order.
 
 A backfill or a rebuild runs the streaming jobs over messages that already
-landed. The landed messages are cut into arrival-time slices, and each slice
-is written as its own Parquet file, one slice after another, so the file
-source (``maxFilesPerTrigger=1``) hands the stream one slice per trigger in
-arrival order, as the broker would.
+landed. The landed messages are cut into arrival-time slices. One slice after
+another is added to the stream's folder, by as many tasks as it needs, and the
+stream takes all that is new in one trigger. So slices arrive in order, as from
+the broker, and the number of slices follows the time that the feed covers.
 """
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,41 +18,24 @@ from pyspark.sql import types as T
 from lakewarden.sources.feed import FEED_SCHEMA, conform_feed
 
 
-def arrival_slices(feed: DataFrame, slices: int) -> DataFrame:
-    """Add ``_slice`` (0 .. slices-1): equal-width arrival-time ranges, earliest first."""
-    bounds = feed.agg(F.min(F.unix_micros("arrived_at")).alias("lo"),
-                      F.max(F.unix_micros("arrived_at")).alias("hi")).first()
-    lo, hi = bounds["lo"] or 0, bounds["hi"] or 0
-    width = max((hi - lo + 1) / slices, 1.0)
-    pos = F.floor((F.unix_micros("arrived_at") - F.lit(lo)) / F.lit(width)).cast("int")
-    return feed.withColumn("_slice", F.least(pos, F.lit(slices - 1)))
-
-
-def stage_slices(spark: SparkSession, feed: DataFrame, staging: str, slices: int) -> str:
-    """Write the feed once, partitioned by arrival slice; return the staging folder."""
-    (arrival_slices(conform_feed(feed), slices)
-     .write.mode("overwrite").partitionBy("_slice").parquet(staging))
-    return staging
+def arrival_slices(feed: DataFrame, width: timedelta) -> DataFrame:
+    """Add ``_slice``: the arrival-time range of ``width`` that a message falls into, from 0."""
+    first = feed.agg(F.min(F.unix_micros("arrived_at"))).first()[0] or 0
+    passed = F.unix_micros("arrived_at") - F.lit(first)
+    return feed.withColumn("_slice", F.floor(passed / F.lit(width // timedelta(microseconds=1))).cast("int"))
 
 
 STAGED_SCHEMA = T.StructType(FEED_SCHEMA.fields + [T.StructField("_slice", T.IntegerType())])
 
 
-def release_slices(spark: SparkSession, staging: str, stream_dir: str, first: int, last: int,
-                   files_per_slice: int = 1) -> None:
-    """Append slices ``first..last`` to the stream's input folder, in order.
-
-    Slices are written one after another, so every file of a slice is older
-    than every file of the next; a trigger of ``files_per_slice`` files takes
-    exactly one slice.
-    """
-    for i in range(first, last + 1):
-        rows = (spark.read.schema(STAGED_SCHEMA).parquet(staging)
-                .filter(F.col("_slice") == F.lit(i)).drop("_slice"))
-        rows.repartition(files_per_slice).write.mode("append").parquet(stream_dir)
+def stage_slices(spark: SparkSession, feed: DataFrame, staging: str, width: timedelta) -> list[int]:
+    """Write the feed once, partitioned by arrival slice; return the slices that hold messages, in order."""
+    arrival_slices(conform_feed(feed), width).write.mode("overwrite").partitionBy("_slice").parquet(staging)
+    staged = spark.read.schema(STAGED_SCHEMA).parquet(staging)
+    return sorted(r[0] for r in staged.select("_slice").distinct().collect())
 
 
-def stream_source(spark: SparkSession, stream_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """The replayed feed as a streaming DataFrame with the landed feed's columns."""
-    return (spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(stream_dir))
+def release_slice(spark: SparkSession, staging: str, stream_dir: str, number: int) -> None:
+    """Append one slice to the stream's input folder; the scan's tasks write a file each."""
+    (spark.read.schema(STAGED_SCHEMA).parquet(staging).filter(F.col("_slice") == F.lit(number)).drop("_slice")
+     .write.mode("append").parquet(stream_dir))

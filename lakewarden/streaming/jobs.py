@@ -1,14 +1,15 @@
 """Streaming jobs run over a landed feed: replay it in arrival order, stop and resume.
 
-Each job stages the landed messages as arrival-ordered slices, streams the
-first half, stops, streams the rest from the same checkpoint (a restart),
-and returns what the job wrote. The streaming code is the same code a live
+Each job stages the landed messages as arrival-ordered slices, streams them one
+by one, each time resuming from the same checkpoint, and returns what the job
+wrote. The streaming code is the same code a live
 deployment runs against the broker (:func:`lakewarden.sources.feed.read_changes`).
 """
 
 from __future__ import annotations
 
 from contextlib import contextmanager
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,14 +18,13 @@ from lakewarden.operators import detect as det
 from lakewarden.operators.ledger import opening_stock
 from lakewarden.session import run_folder
 from lakewarden.sources import replay
-from lakewarden.sources.feed import read_feed, read_inventory
+from lakewarden.sources.feed import read_changes, read_feed, read_inventory
 from lakewarden.streaming import detectors as sd
 from lakewarden.streaming.cleanse import OrderStreamCleanse
 from lakewarden.streaming.landing import BronzeLanding, FeedMerge
 
-#: Arrival slices a replay is cut into; each becomes one trigger.
-REPLAY_SLICES = 8
-
+#: Arrival time that one trigger of a replay covers.
+SLICE_WIDTH = timedelta(days=1)
 
 
 @contextmanager
@@ -44,31 +44,28 @@ def replay_partitions(spark: SparkSession, partitions: int | None = None):
         spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
-def replay_in_two_runs(spark: SparkSession, data_dir: str, out_dir: str, run, topics=None,
-                       slices: int = REPLAY_SLICES) -> None:
-    """Stage the feed, then call ``run(source)`` over the first half and again over the rest."""
-    with replay_partitions(spark):
-        _replay_in_two_runs(spark, data_dir, out_dir, run, topics, slices)
-
+def replay_feed(spark: SparkSession, data_dir: str, out_dir: str, run, topics=None,
+                slice_width: timedelta = SLICE_WIDTH) -> None:
+    """Stage the feed, then release one slice after another and call ``run(source)`` on each.
 
-def _replay_in_two_runs(spark: SparkSession, data_dir: str, out_dir: str, run, topics, slices: int) -> None:
+    Every call resumes the stream from its checkpoint, as after a stop, and
+    takes the new slice in one trigger.
+    """
     feed = read_feed(spark, data_dir)
     if topics:
         feed = feed.filter(F.col("topic").isin(list(topics)))
-    staging = replay.stage_slices(spark, feed, f"{out_dir}/_replay/staged", slices)
-    stream_dir = f"{out_dir}/_replay/stream"
-    half = slices // 2
-    replay.release_slices(spark, staging, stream_dir, 0, half - 1)
-    run(replay.stream_source(spark, stream_dir))
-    replay.release_slices(spark, staging, stream_dir, half, slices - 1)
-    run(replay.stream_source(spark, stream_dir))
+    staging, stream_dir = f"{out_dir}/_replay/staged", f"{out_dir}/_replay/stream"
+    with replay_partitions(spark):
+        for number in replay.stage_slices(spark, feed, staging, slice_width):
+            replay.release_slice(spark, staging, stream_dir, number)
+            run(read_changes(spark, "parquet", {}, stream_dir))
 
 
 def run_order_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> OrderStreamCleanse:
     """Run the live cleansing job over the replayed orders topic, with a restart, then fold late data."""
     out_dir = out_dir or run_folder(spark, "order_stream_cleanse")
     job = OrderStreamCleanse(spark, out_dir)
-    replay_in_two_runs(spark, data_dir, out_dir, job.run, topics=["cdc.public.orders"])
+    replay_feed(spark, data_dir, out_dir, job.run, topics=["cdc.public.orders"])
     job.fold_late()
     return job
 
@@ -121,7 +118,7 @@ def feed_bronze_landing(spark: SparkSession, data_dir: str, out_dir: str | None
     """Land the replayed feed into a bronze table (with a restart) and return its content."""
     out_dir = out_dir or run_folder(spark, "feed_bronze_landing")
     landing = BronzeLanding(spark, f"{out_dir}/bronze", f"{out_dir}/_checkpoints/bronze")
-    replay_in_two_runs(spark, data_dir, out_dir, landing.run)
+    replay_feed(spark, data_dir, out_dir, landing.run)
     return landing.read()
 
 
@@ -129,7 +126,7 @@ def stream_feed_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Merge the replayed feed into current tables (with a restart); report each topic's contribution."""
     out_dir = out_dir or run_folder(spark, "stream_feed_merge")
     merge = FeedMerge(spark, out_dir)
-    replay_in_two_runs(spark, data_dir, out_dir, merge.run)
+    replay_feed(spark, data_dir, out_dir, merge.run)
     return merge.contributions()
 
 
@@ -174,7 +171,7 @@ def _run_on_first_changes(spark: SparkSession, data_dir: str, name: str, detecto
         stage = spark.readStream.schema(sd.FIRST_SCHEMA).parquet(first)
         _append(detector(stage), findings, f"{out_dir}/_checkpoints/{name}")
 
-    replay_in_two_runs(spark, data_dir, out_dir, run, topics=["cdc.public.orders"])
+    replay_feed(spark, data_dir, out_dir, run, topics=["cdc.public.orders"])
     return _drain(spark, twin(spark.read.parquet(first)), findings, keys)
 
 
@@ -203,7 +200,7 @@ def _run_keyed(spark: SparkSession, data_dir: str, name: str, build, twin, topic
     """Replay the feed (with a restart) through a keyed detector; drain the open tail with its twin."""
     out_dir = run_folder(spark, name)
     path = f"{out_dir}/findings"
-    replay_in_two_runs(spark, data_dir, out_dir,
+    replay_feed(spark, data_dir, out_dir,
                        lambda src: _append(build(src), path, f"{out_dir}/_checkpoints/{name}"),
                        topics=topics)
     return _drain(spark, twin(_replay_source(spark, out_dir)), path, keys)

@@ -148,3 +148,24 @@ def test_older_schema_deliveries_decode_and_apply(spark):
     current = apply_changes(dec.decode_topic(df, V1_DELIVERIES), "delivery_id",
                             [f.name for f in V1_DELIVERIES.fields]).collect()
     assert [(r["delivery_id"], r["address"], r["status"]) for r in current] == [(3, "2 Side St", "DELIVERED")]
+
+
+@pytest.mark.parametrize("text", [
+    "{0}{0}", "{0} junk}}", "{0},{0}", "{0}],[{0}", "[{0}]", "{0} null", "{0}]", "{0}, null] [{0}"])
+def test_more_than_one_object_is_a_dead_letter(spark, text):
+    """Deliberately corrupted messages; each surrounds a valid one."""
+    change = '{"before":null,"after":{"order_id":1,"status":"PENDING"},"source":{"ts_ms":5},"op":"c"}'
+    feed = spark.createDataFrame(
+        [(ORDERS.topic, 0, 1, "k", bytearray(text.format(change).encode()), dt.datetime(2024, 5, 6)),
+         (ORDERS.topic, 0, 2, "k", bytearray(f" {change}\n".encode()), dt.datetime(2024, 5, 6))], FEED_SCHEMA)
+    assert [r.kafka_offset for r in dec.decode_topic(feed, ORDERS).collect()] == [2]
+    assert {r.kafka_offset: r.kind for r in dec.classify_messages(feed).collect()} == {1: "dead_letter", 2: "change"}
+
+
+def test_wrong_json_types_and_infinite_times_are_null(spark):
+    """A made-up row whose status is a number and whose creation time is infinite."""
+    change = '{"after":{"order_id":1,"status":5,"created_at":9223372036825200000},"op":"c"}'
+    feed = spark.createDataFrame(
+        [(ORDERS.topic, 0, 1, "k", bytearray(change.encode()), dt.datetime(2024, 5, 6))], FEED_SCHEMA)
+    row = dec.decode_topic(feed, ORDERS).first()
+    assert (row.order_id, row.status, row.created_at) == (1, None, None)
