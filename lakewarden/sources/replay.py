@@ -2,9 +2,10 @@
 
 A backfill or a rebuild runs the streaming jobs over messages that already
 landed. The landed messages are cut into arrival-time slices. One slice after
-another is added to the stream's folder, by as many tasks as it needs, and the
-stream takes all that is new in one trigger. So slices arrive in order, as from
-the broker, and the number of slices follows the time that the feed covers.
+another is added to the stream's folder, by as many tasks as the largest needs,
+and a trigger takes that many files. The oldest files go first, so messages
+arrive in order, as from the broker. The number of slices follows the time that
+the feed covers, and the number of files follows its size.
 """
 
 from __future__ import annotations
@@ -28,14 +29,14 @@ def arrival_slices(feed: DataFrame, width: timedelta) -> DataFrame:
 STAGED_SCHEMA = T.StructType(FEED_SCHEMA.fields + [T.StructField("_slice", T.IntegerType())])
 
 
-def stage_slices(spark: SparkSession, feed: DataFrame, staging: str, width: timedelta) -> list[int]:
-    """Write the feed once, partitioned by arrival slice; return the slices that hold messages, in order."""
+def stage_slices(spark: SparkSession, feed: DataFrame, staging: str, width: timedelta) -> dict[int, int]:
+    """Write the feed once, partitioned by arrival slice; return the messages in each slice, in order."""
     arrival_slices(conform_feed(feed), width).write.mode("overwrite").partitionBy("_slice").parquet(staging)
     staged = spark.read.schema(STAGED_SCHEMA).parquet(staging)
-    return sorted(r[0] for r in staged.select("_slice").distinct().collect())
+    return dict(sorted(staged.groupBy("_slice").count().collect()))
 
 
-def release_slice(spark: SparkSession, staging: str, stream_dir: str, number: int) -> None:
-    """Append one slice to the stream's input folder; the scan's tasks write a file each."""
+def release_slice(spark: SparkSession, staging: str, stream_dir: str, number: int, files: int) -> None:
+    """Append one slice to the stream's input folder, as up to ``files`` files of ``files`` tasks."""
     (spark.read.schema(STAGED_SCHEMA).parquet(staging).filter(F.col("_slice") == F.lit(number)).drop("_slice")
-     .write.mode("append").parquet(stream_dir))
+     .repartition(files).write.mode("append").parquet(stream_dir))

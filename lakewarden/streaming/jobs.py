@@ -1,8 +1,8 @@
 """Streaming jobs run over a landed feed: replay it in arrival order, stop and resume.
 
-Each job stages the landed messages as arrival-ordered slices, streams them one
-by one, each time resuming from the same checkpoint, and returns what the job
-wrote. The streaming code is the same code a live
+Each job stages the landed messages as arrival-ordered slices, streams the
+first half, stops, streams the rest from the same checkpoint (a restart),
+and returns what the job wrote. The streaming code is the same code a live
 deployment runs against the broker (:func:`lakewarden.sources.feed.read_changes`).
 """
 
@@ -25,6 +25,8 @@ from lakewarden.streaming.landing import BronzeLanding, FeedMerge
 
 #: Arrival time that one trigger of a replay covers.
 SLICE_WIDTH = timedelta(days=1)
+#: Messages in one file of a replay.
+FILE_MESSAGES = 500_000
 
 
 @contextmanager
@@ -45,20 +47,21 @@ def replay_partitions(spark: SparkSession, partitions: int | None = None):
 
 
 def replay_feed(spark: SparkSession, data_dir: str, out_dir: str, run, topics=None,
-                slice_width: timedelta = SLICE_WIDTH) -> None:
-    """Stage the feed, then release one slice after another and call ``run(source)`` on each.
-
-    Every call resumes the stream from its checkpoint, as after a stop, and
-    takes the new slice in one trigger.
-    """
+                slice_width: timedelta = SLICE_WIDTH, file_messages: int = FILE_MESSAGES) -> None:
+    """Stage the feed, then call ``run(source)`` over the first half of its slices and again over the rest."""
     feed = read_feed(spark, data_dir)
     if topics:
         feed = feed.filter(F.col("topic").isin(list(topics)))
     staging, stream_dir = f"{out_dir}/_replay/staged", f"{out_dir}/_replay/stream"
     with replay_partitions(spark):
-        for number in replay.stage_slices(spark, feed, staging, slice_width):
-            replay.release_slice(spark, staging, stream_dir, number)
-            run(read_changes(spark, "parquet", {}, stream_dir))
+        slices = replay.stage_slices(spark, feed, staging, slice_width)
+        files = -(-max(slices.values(), default=1) // file_messages)
+        numbers = list(slices)
+        for part in (numbers[: len(numbers) // 2], numbers[len(numbers) // 2:]):
+            for number in part:
+                replay.release_slice(spark, staging, stream_dir, number, files)
+            if part:
+                run(read_changes(spark, "parquet", {"maxFilesPerTrigger": str(files)}, stream_dir))
 
 
 def run_order_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> OrderStreamCleanse:
