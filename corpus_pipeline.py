@@ -52,8 +52,8 @@ def mix(spark: SparkSession, docs: DataFrame, lake_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, lake_dir: str) -> DataFrame:
     """Token ids of every document in the mix, end id last."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return docs.select("doc_id", "source", sentencepiece_codec.encoded(F.col("text"), model).alias("t")).select(
-        "doc_id", "source", F.size("t.ids").alias("n_tokens"), F.col("t.ids").alias("ids"))
+    return docs.select("doc_id", "source", sentencepiece_codec.token_ids(F.col("text"), model).alias("ids")).withColumn(
+        "n_tokens", F.size("ids"))
 
 
 STAGES = [

@@ -25,7 +25,7 @@ SPACE = "▁"
 _WORDS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 _NO_RANK = np.int64(2**62)
 #: Words kept with their ids by each Python worker, and the longest of them.
-REMEMBERED_WORDS, REMEMBERED_LENGTH = 400_000, 64
+REMEMBERED_WORDS, REMEMBERED_LENGTH = 200_000, 64
 
 
 class MergeEncoder:
@@ -195,6 +195,20 @@ def encoded(text: Column, model_file: str) -> Column:
     return run(text)
 
 
+def token_ids(text: Column, model_file: str) -> Column:
+    """The ids of each whole text, end id included; null is the empty text."""
+    with open(model_file, "rb") as f:
+        model = f.read()
+
+    @F.arrow_udf("array<int>")
+    def run(texts: pa.Array) -> pa.Array:
+        kind = pa.list_(pa.int32())
+        return pa.concat_arrays([pa.array([], kind), *(
+            pa.array(encoder(model).encode(batch), kind) for batch in slices(texts, 1_000_000))])
+
+    return run(text)
+
+
 def token_digests(docs: DataFrame, id_col: str, text_col: str, model_file: str) -> DataFrame:
     """One row per document with the number of ids and digests of the ids and of the decoded text.
 
