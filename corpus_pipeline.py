@@ -52,7 +52,7 @@ def mix(spark: SparkSession, docs: DataFrame, lake_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, lake_dir: str) -> DataFrame:
     """Token ids of every document in the mix, end id last."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return docs.select("doc_id", "source", sentencepiece_codec.token_ids(F.col("text"), model).alias("ids")).withColumn(
+    return sentencepiece_codec.token_ids(docs.select("doc_id", "source", "text"), "text", model).withColumn(
         "n_tokens", F.size("ids"))
 
 

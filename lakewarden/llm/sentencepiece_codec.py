@@ -11,12 +11,14 @@ from __future__ import annotations
 import functools
 import hashlib
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakewarden.llm.common import slices
 
@@ -195,18 +197,28 @@ def encoded(text: Column, model_file: str) -> Column:
     return run(text)
 
 
-def token_ids(text: Column, model_file: str) -> Column:
-    """The ids of each whole text, end id included; null is the empty text."""
+def token_ids(docs: DataFrame, text_col: str, model_file: str) -> DataFrame:
+    """``docs`` with ``ids``, the ids of the whole text and the end id, in place of the text.
+
+    A null text is empty, and an ``ids`` column of ``docs`` is replaced. The ids of about a megabyte of text go back to Spark
+    at a time, so a task's memory doesn't grow with the texts of its batch.
+    """
     with open(model_file, "rb") as f:
         model = f.read()
+    kept = [c for c in docs.columns if c not in (text_col, "ids")]
 
-    @F.arrow_udf("array<int>")
-    def run(texts: pa.Array) -> pa.Array:
-        kind = pa.list_(pa.int32())
-        return pa.concat_arrays([pa.array([], kind), *(
-            pa.array(encoder(model).encode(batch), kind) for batch in slices(texts, 1_000_000))])
-
-    return run(text)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = encoder(model)
+        for batch in batches:
+            row = 0
+            for texts in slices(batch.column(text_col), 1_000_000):
+                part = batch.select(kept).slice(row, len(texts))
+                ids = pa.array(own.encode(texts), pa.list_(pa.int32()))
+                yield pa.RecordBatch.from_arrays([*part.columns, ids], [*kept, "ids"])
+                row += len(texts)
+
+    schema = T.StructType([*docs.select(*kept).schema, T.StructField("ids", T.ArrayType(T.IntegerType()))])
+    return docs.mapInArrow(run, schema)
 
 
 def token_digests(docs: DataFrame, id_col: str, text_col: str, model_file: str) -> DataFrame:

@@ -38,8 +38,10 @@ def test_columns(spark):
     ids = library.encode("Hello  there", add_eos=True)
     assert sorted((r.doc_id, r.ids, r.decoded) for r in rows) == [
         (1, ids, library.decode(ids)), (2, [2], ""), (2, [2], ""), (3, [2], "")]
-    alone = docs.select("doc_id", codec.token_ids(docs.text, MODEL).alias("ids")).collect()
-    assert sorted((r.doc_id, r.ids) for r in alone) == [(1, ids), (2, [2]), (2, [2]), (3, [2])]
+    alone = codec.token_ids(docs, "text", MODEL)
+    assert alone.columns == ["doc_id", "ids"]
+    assert codec.token_ids(docs.limit(0), "text", MODEL).collect() == []
+    assert sorted((r.doc_id, r.ids) for r in alone.collect()) == [(1, ids), (2, [2]), (2, [2]), (3, [2])]
     digests = codec.token_digests(docs, "doc_id", "text", MODEL)
     assert {(r.doc_id, r.n_tokens) for r in digests.collect()} == {(1, len(ids)), (2, 1), (3, 1)}
     assert codec.token_digests(docs.limit(0), "doc_id", "text", MODEL).collect() == []
