@@ -95,7 +95,10 @@ def long_values(df: DataFrame, rule: str, key: str, column: str, max_length: int
 
 def orphans(child: DataFrame, relation: str, child_key: str, ref: str,
             parent: DataFrame, parent_key: str) -> DataFrame:
-    """(relation, child_id, parent_id) for non-NULL references that name no parent row."""
+    """(relation, child_id, parent_id) for non-NULL references that name no parent row.
+
+    Pass stored tables rather than aggregates, so that Spark can split a hot parent's children.
+    """
     parents = parent.select(F.col(parent_key).alias(ref)).filter(F.col(ref).isNotNull())
     return (child.filter(F.col(ref).isNotNull()).join(parents, ref, "left_anti")
             .select(F.lit(relation).alias("relation"), F.col(child_key).alias("child_id"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewarden.functions.envelope import ORDER_ITEMS, PRODUCTS
+from lakewarden.functions.envelope import ORDER_ITEMS, ORDERS, PRODUCTS
 from lakewarden.operators import decode as dec
 from lakewarden.operators import detect as det
 from lakewarden.operators import enrich as enr
@@ -115,15 +115,15 @@ DETECTORS = {
 def detector_findings(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """All eight detectors over shared inputs.
 
-    The narrow decoded order changes are written once to the shared folder
-    and read by every detector that needs them, so the orders topic is parsed
-    once for the whole report instead of once per detector.
+    The decoded order changes and the current tables are written once to the
+    shared folder and read by every detector that needs them, so each topic is
+    parsed once for the whole report.
     """
-    changes = cut_lineage(_non_delete_orders(spark, data_dir).select(
-        "order_id", "kafka_offset", "customer_id", "created_at", "arrived_at", "status", "status_score"))
-    orders = fp.current_orders(spark, data_dir)
-    payments = fp.current_payments(spark, data_dir)
-    items = fp.current_order_items(spark, data_dir)
+    every = cut_lineage(fp.decoded_orders(spark, data_dir))
+    changes = every.filter(~F.col("op").eqNullSafe(F.lit("d")))
+    orders = cut_lineage(fp.current_table(every, ORDERS, with_offset=True))
+    payments = cut_lineage(fp.current_payments(spark, data_dir))
+    items = cut_lineage(fp.current_order_items(spark, data_dir))
     firsts = det.first_change(changes, "order_id", ["customer_id", "created_at"])
     timed_firsts = det.first_change(changes.filter(F.col("created_at").isNotNull()), "order_id", ["created_at"])
     balances = ledger.stock_balances(ledger.order_deductions(items, orders),

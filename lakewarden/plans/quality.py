@@ -23,7 +23,7 @@ from lakewarden.plans import feed as fp
 from lakewarden.plans.orders import (
     CONSOLIDATED_COLUMNS, MEASURE_COLUMNS, consolidated_orders, enriched_orders, order_batch_cleanse, read_routed,
 )
-from lakewarden.session import run_folder
+from lakewarden.session import cut_lineage, run_folder
 from lakewarden.sources.feed import read_categories, read_customers, read_feed, read_inventory
 from lakewarden.sources.sinks import materialize
 
@@ -196,10 +196,8 @@ def feed_table_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Child rows whose non-NULL reference names no parent, over the six foreign keys."""
-    orders = fp.current_orders(spark, data_dir)
-    items = fp.current_order_items(spark, data_dir)
-    payments = fp.current_payments(spark, data_dir)
-    products = fp.current_products(spark, data_dir)
+    orders, items, payments, products = (cut_lineage(table(spark, data_dir)) for table in (
+        fp.current_orders, fp.current_order_items, fp.current_payments, fp.current_products))
     customers = read_customers(spark, data_dir)
     categories = read_categories(spark, data_dir)
     inventory = read_inventory(spark, data_dir)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings applied by :func:`build_session`; callers may override any of them.
 DEFAULT_CONF = {
@@ -66,12 +66,16 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/lakewarden/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df):
-    """Materialize ``df`` once in the shared checkpoint folder and read it back.
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared folder as Parquet and read it back.
 
-    Used where one intermediate result feeds two branches of a plan that
+    Used where one intermediate result feeds several branches of a plan that
     the optimizer prunes differently (so the shuffle cannot be reused): the
-    expensive input is computed once, and the written copy survives the loss
-    of an executor.
+    expensive input is computed once, each branch reads only its columns, and
+    the written copy survives the loss of an executor. A join of two written
+    tables also lets adaptive execution split a hot key, which it can't do
+    beside an aggregate.
     """
-    return df.checkpoint(eager=True)
+    path = run_folder(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -159,23 +159,31 @@ def _replay_source(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def _run_on_first_changes(spark: SparkSession, data_dir: str, name: str, detector, twin,
-                          keys: list[str]) -> DataFrame:
+                          keys: list[str], changes=sd.order_changes) -> DataFrame:
     """Two chained streams: first changes per order into a table, then the detector over that table.
 
-    The table between them keeps each stream's watermark on its own event
-    time (arrival for the first, creation for the second). At the end of the
-    replay, ``twin(first_changes, watermark_ms)`` gives what is still open.
+    The first stream writes one folder for each trigger, so a repeated trigger
+    replaces its own rows. At the end of the replay, ``twin(first_changes)``
+    gives what is still open.
     """
     out_dir = run_folder(spark, name)
     first, findings = f"{out_dir}/first_changes", f"{out_dir}/findings"
 
+    def write_trigger(rows: DataFrame, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{first}/{batch_id}")
+
+    def written(reader) -> DataFrame:
+        return sd.settled_first_changes(
+            reader.schema(sd.FIRST_SCHEMA).option("recursiveFileLookup", "true").parquet(first))
+
     def run(src):
-        _append(sd.first_changes(sd.order_changes(src)), first, f"{out_dir}/_checkpoints/first")
-        stage = spark.readStream.schema(sd.FIRST_SCHEMA).parquet(first)
-        _append(detector(stage), findings, f"{out_dir}/_checkpoints/{name}")
+        (sd.first_changes(changes(src)).writeStream.outputMode("update").foreachBatch(write_trigger)
+         .option("checkpointLocation", f"{out_dir}/_checkpoints/first").trigger(availableNow=True)
+         .start().awaitTermination())
+        _append(detector(written(spark.readStream)), findings, f"{out_dir}/_checkpoints/{name}")
 
     replay_feed(spark, data_dir, out_dir, run, topics=["cdc.public.orders"])
-    return _drain(spark, twin(spark.read.parquet(first)), findings, keys)
+    return _drain(spark, twin(written(spark.read)), findings, keys)
 
 
 def _bursts_twin(first: DataFrame) -> DataFrame:
@@ -189,7 +197,7 @@ def _pairs_twin(first: DataFrame) -> DataFrame:
 def stream_order_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed 10-second creation windows with at least ten orders, found by the streaming detector."""
     return _run_on_first_changes(spark, data_dir, "stream_order_bursts", sd.order_bursts, _bursts_twin,
-                                 ["window_start"])
+                                 ["window_start"], sd.timed_order_changes)
 
 
 def stream_double_submits(spark: SparkSession, data_dir: str) -> DataFrame:
