@@ -8,6 +8,7 @@ import os
 from lakewarden.functions.envelope import ORDERS
 from lakewarden.operators.consolidate import consolidate
 from lakewarden.sources.feed import FEED_SCHEMA
+from lakewarden.streaming.detectors import first_changes, order_changes, settled_first_changes
 from lakewarden.streaming.landing import BronzeLanding, FeedMerge
 
 
@@ -83,3 +84,18 @@ def test_compaction_keeps_the_merged_tables(spark, scratch):
     assert before == [] and merge.current_table(ORDERS).collect() == []
     merge.merge_batch(spark.createDataFrame([envelope(9, "PENDING", "c")], FEED_SCHEMA), 3)
     assert [r["status"] for r in merge.current_table(ORDERS).collect()] == ["PENDING"]
+
+
+def test_an_order_has_one_first_change_however_late_the_next_one_comes(spark, scratch):
+    src, out = os.path.join(scratch, "in"), os.path.join(scratch, "first")
+    first = [envelope(1, "PENDING"), envelope(2, "SHIPPED", "u")]
+    years_later = (*envelope(3, "DELIVERED", "u")[:5], dt.datetime(2027, 1, 1))
+    for rows in (first, [years_later]):
+        spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+        changes = order_changes(spark.readStream.schema(FEED_SCHEMA).parquet(src))
+        (first_changes(changes).writeStream.outputMode("update").trigger(availableNow=True)
+         .foreachBatch(lambda df, n: df.write.mode("overwrite").parquet(f"{out}/{n}"))
+         .option("checkpointLocation", os.path.join(scratch, "ckpt")).start().awaitTermination())
+    written = spark.read.option("recursiveFileLookup", "true").parquet(out)
+    assert written.count() == 2
+    assert [(r.order_id, r.kafka_offset) for r in settled_first_changes(written).collect()] == [(1, 1)]
