@@ -7,7 +7,7 @@ is a lake folder with ``change_feed.parquet`` and the plain tables
 
 from __future__ import annotations
 
-from lakewarden.plans import defects, feed, orders, quality
+from lakewarden.plans import defects, feed, history, legacy, orders, quality
 from lakewarden.streaming import jobs as stream_jobs
 
 BATCH_JOBS = {
@@ -61,6 +61,12 @@ BATCH_JOBS = {
     "defect_summary": defects.defect_summary,
     "payment_retries": defects.payment_retries,
     "underpriced_lines": defects.underpriced_lines,
+    "quarantine_reprocess": orders.quarantine_reprocess,
+    "category_sales_daily": orders.category_sales_daily,
+    "order_history": history.order_history,
+    "recover_lost_changes": history.recover_lost_changes,
+    "order_deliveries": legacy.order_deliveries,
+    "legacy_migration": legacy.legacy_migration,
 }
 
 STREAM_JOBS = {

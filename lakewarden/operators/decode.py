@@ -73,16 +73,9 @@ def topic_slice(feed: DataFrame, topic: str) -> DataFrame:
     return feed.filter(F.col("topic") == F.lit(topic))
 
 
-def decode_topic(feed: DataFrame, spec: TableSpec, include_meta: bool = False) -> DataFrame:
-    """Typed rows of one captured table, one per decodable message (copies included).
-
-    Row fields come from ``after``, or from ``before`` when ``after`` is NULL,
-    as for deletes. ``has_after`` records whether the new row image was
-    present. With ``include_meta`` the commit time ``source_ts_ms`` is kept.
-    """
-    parsed = parse_envelope(topic_slice(feed, spec.topic), spec.envelope_schema)
-    image = F.coalesce(F.col("env.after"), F.col("env.before"))
-    cols = [F.col("kafka_partition"), F.col("kafka_offset"), F.col("env.op").alias("op")]
+def row_fields(image: Column, spec: TableSpec) -> list[Column]:
+    """The typed columns of a parsed row image."""
+    cols = []
     for f in spec.fields:
         value = image.getField(f.name)
         if isinstance(f.wire, T.StringType):
@@ -92,6 +85,32 @@ def decode_topic(feed: DataFrame, spec: TableSpec, include_meta: bool = False) -
         elif f.kind == "micros":
             value = event_time(value)
         cols.append(value.alias(f.name))
+    return cols
+
+
+def decode_images(feed: DataFrame, spec: TableSpec) -> DataFrame:
+    """Every message of a topic with its old and new row as structs (copies included).
+
+    ``before`` and ``after`` are NULL where the message has no such row.
+    Tombstones and dead letters come along, with ``decodable`` false.
+    """
+    parsed = parse_envelope(topic_slice(feed, spec.topic), spec.envelope_schema)
+    rows = [F.when(F.col("decodable") & F.col(f"env.{side}").isNotNull(),
+                   F.struct(*row_fields(F.col(f"env.{side}"), spec))).alias(side) for side in ("before", "after")]
+    return parsed.select("kafka_partition", "kafka_offset", "msg_key", "arrived_at", "decodable",
+                         F.col("env.op").alias("op"), *rows)
+
+
+def decode_topic(feed: DataFrame, spec: TableSpec, include_meta: bool = False) -> DataFrame:
+    """Typed rows of one captured table, one per decodable message (copies included).
+
+    Row fields come from ``after``, or from ``before`` when ``after`` is NULL,
+    as for deletes. ``has_after`` records whether the new row image was
+    present. With ``include_meta`` the commit time ``source_ts_ms`` is kept.
+    """
+    parsed = parse_envelope(topic_slice(feed, spec.topic), spec.envelope_schema)
+    image = F.coalesce(F.col("env.after"), F.col("env.before"))
+    cols = [F.col("kafka_partition"), F.col("kafka_offset"), F.col("env.op").alias("op"), *row_fields(image, spec)]
     cols += [F.col("arrived_at"), F.col("env.after").isNotNull().alias("has_after")]
     if include_meta:
         cols += [F.col("env.source.ts_ms").alias("source_ts_ms"), F.col("msg_key")]

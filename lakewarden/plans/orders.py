@@ -10,27 +10,31 @@ run and a rerun gives the same answer as the first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakewarden.functions.columns import status_score, utc_date
+from lakewarden.functions.columns import SWAPPED_SHOP_ID, minus, status_score, utc_date
 from lakewarden.functions.envelope import ORDERS
 from lakewarden.operators import decode as dec
 from lakewarden.operators import enrich as enr
 from lakewarden.operators import ledger
 from lakewarden.operators.consolidate import consolidate, consolidation_input
 from lakewarden.operators.rules import (
-    REASON, basic_rules, failed_rules, first_failure, full_rules, outcome_counts as count_reasons,
+    REASON, Rule, basic_rules, failed_rules, first_failure, full_rules, outcome_counts as count_reasons,
     preview, reason_counts_wide, split,
 )
 from lakewarden.plans import feed as fp
 from lakewarden.session import cut_lineage, run_folder
-from lakewarden.sources.feed import read_feed, read_inventory
+from lakewarden.sources.feed import read_categories, read_feed, read_inventory
 from lakewarden.sources.sinks import materialize
 
 CONSOLIDATED_COLUMNS = ("order_id", "shop_id", "is_swapped", "window_start", "window_end",
                         "final_status_score", "cust_id", "created_at", "first_arrived_at")
 MEASURE_COLUMNS = ("total_price", "paid_amount", "stock_quantity")
+#: An order created this long before it first arrived is late.
+LATE_AFTER = timedelta(hours=1)
 FULL_REASONS = ("LATE_ARRIVAL", "ZOMBIE_ORDER", "OVERSELLING", "PRICE_HIJACK", "SWAPPED_SHOP")
 
 
@@ -91,6 +95,55 @@ def order_batch_cleanse(spark: SparkSession, data_dir: str, out_dir: str | None
     return read_routed(spark, out_dir, CONSOLIDATED_COLUMNS)
 
 
+def judge_again(routed: DataFrame, orders: DataFrame) -> DataFrame:
+    """Consolidated rows with the reason they would have, had the order always named its current shop.
+
+    Adds ``current_shop_id``, ``new_reason``, ``outcome`` (RELEASED, HELD, or
+    GONE when ``orders`` lacks the order) and ``already_silver``. The times are
+    those of all rows of the order's window, whichever shop they name.
+    """
+    now = orders.select(F.col("order_id").alias("_order"), F.col("shop_id").alias("current_shop_id"))
+    named = routed.join(now, F.col("order_id") == F.col("_order"), "left")
+    group = Window.partitionBy("order_id", "window_start")
+    silver = F.col(REASON).isNull() & F.col("shop_id").eqNullSafe(F.col("current_shop_id"))
+    judged = (named.withColumn("_times", F.struct(F.max("created_at").over(group).alias("created_at"),
+                                                  F.min("first_arrived_at").over(group).alias("first_arrived_at")))
+              .withColumn("already_silver", F.col("_order").isNotNull() & F.max(silver).over(group)))
+    rules = [Rule("INVALID_SHOP_ID", F.col("current_shop_id") == F.lit(SWAPPED_SHOP_ID)),
+             Rule("LATE_ARRIVAL", F.col("_times.created_at") < minus(F.col("_times.first_arrived_at"), LATE_AFTER))]
+    return (judged.withColumn("new_reason", F.when(F.col("_order").isNotNull(), first_failure(rules)))
+            .withColumn("outcome", F.when(F.col("_order").isNull(), "GONE").when(F.col("new_reason").isNull(), "RELEASED")
+                        .otherwise("HELD"))
+            .drop("_order", "_times"))
+
+
+def quarantine_reprocess(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Judge the quarantine again by each order's current shop; release what is clean now.
+
+    Writes both tables anew below ``reprocessed``: released rows join the silver
+    group of their current shop, held ones keep their new reason, and those
+    whose order is gone their old one. The cleanse's own tables stay as they
+    are, so another run gives the same.
+    """
+    out_dir = out_dir or run_folder(spark, "quarantine_reprocess")
+    order_batch_cleanse(spark, data_dir, f"{out_dir}/cleanse")
+    routed = read_routed(spark, f"{out_dir}/cleanse", CONSOLIDATED_COLUMNS)
+    judged = cut_lineage(judge_again(routed, fp.current_orders(spark, data_dir)))
+    quarantined = judged.filter(F.col(REASON).isNotNull())
+
+    released = quarantined.filter(F.col("outcome") == "RELEASED").withColumn("shop_id", F.col("current_shop_id"))
+    silver = judged.filter(F.col(REASON).isNull()).unionByName(released)
+    merged = (silver.groupBy("order_id", "shop_id", "window_start", "window_end")
+              .agg(*[F.max(c).alias(c) for c in ("final_status_score", "cust_id", "created_at")],
+                   F.min("first_arrived_at").alias("first_arrived_at"))
+              .withColumn("is_swapped", F.lit(False)))
+    materialize(merged.select(*CONSOLIDATED_COLUMNS), f"{out_dir}/reprocessed/silver")
+    held = quarantined.filter(F.col("outcome") != "RELEASED").withColumn(REASON, F.coalesce("new_reason", REASON))
+    materialize(held.select(*CONSOLIDATED_COLUMNS, REASON), f"{out_dir}/reprocessed/quarantine")
+    return quarantined.select("order_id", "shop_id", "window_start", F.col(REASON).alias("old_reason"),
+                              "current_shop_id", "new_reason", "outcome", "already_silver")
+
+
 def status_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose highest consolidated status differs from the status they hold now."""
     best = (consolidated_orders(spark, data_dir).groupBy("order_id")
@@ -112,7 +165,7 @@ def current_state(spark: SparkSession, data_dir: str,
     """
     orders = (fp.current_table(order_changes, ORDERS, with_offset=True) if order_changes is not None
               else fp.current_orders(spark, data_dir))
-    items = fp.current_order_items(spark, data_dir)
+    items = cut_lineage(fp.current_order_items(spark, data_dir))  # for the totals and for the ledger
     payments = fp.current_payments(spark, data_dir)
     products = fp.current_products(spark, data_dir)
     opening = ledger.opening_stock(read_inventory(spark, data_dir))
@@ -121,6 +174,15 @@ def current_state(spark: SparkSession, data_dir: str,
             "opening": opening, "balances": balances}
 
 
+def enrich_current(changes: DataFrame, state: dict[str, DataFrame]) -> DataFrame:
+    """Consolidated rows of decoded order changes, enriched from :func:`current_state`."""
+    consolidated = consolidate(consolidation_input(changes)).select(*CONSOLIDATED_COLUMNS)
+    rows = enr.enrich_orders(consolidated,
+                             enr.order_totals(state["items"]), enr.order_payments(state["payments"]),
+                             ledger.order_min_balance(state["balances"]))
+    return rows.select(*CONSOLIDATED_COLUMNS, *MEASURE_COLUMNS)
+
+
 def enriched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consolidated rows with the order's line total, amount paid and lowest stock balance.
 
@@ -129,12 +191,7 @@ def enriched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     instead of parsing the orders topic twice.
     """
     changes = cut_lineage(fp.decoded_orders(spark, data_dir))
-    state = current_state(spark, data_dir, changes)
-    consolidated = consolidate(consolidation_input(changes)).select(*CONSOLIDATED_COLUMNS)
-    rows = enr.enrich_orders(consolidated,
-                             enr.order_totals(state["items"]), enr.order_payments(state["payments"]),
-                             ledger.order_min_balance(state["balances"]))
-    return rows.select(*CONSOLIDATED_COLUMNS, *MEASURE_COLUMNS)
+    return enrich_current(changes, current_state(spark, data_dir, changes))
 
 
 def full_tagged_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,3 +225,32 @@ def shop_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     tagged = full_tagged_orders(spark, data_dir)
     keys = [F.col("shop_id"), utc_date("created_at").alias("day")]
     return reason_counts_wide(tagged, FULL_REASONS, keys)
+
+
+def category_sales_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, units and revenue per creation day and product category, clean orders' revenue apart."""
+    changes = cut_lineage(fp.decoded_orders(spark, data_dir))
+    state = current_state(spark, data_dir, changes)
+    tagged = enrich_current(changes, state).withColumn(REASON, first_failure(full_rules()))
+    clean = tagged.filter(F.col(REASON).isNull()).select(
+        F.col("order_id").alias("_order"), F.col("shop_id").alias("_shop")).distinct()
+    orders = state["orders"].join(
+        clean, (F.col("order_id") == F.col("_order")) & F.col("shop_id").eqNullSafe(F.col("_shop")), "left").select(
+        "order_id", utc_date("created_at").alias("day"), F.col("_order").isNotNull().alias("clean"))
+
+    # Stored, so that Spark can split a hot product's lines.
+    categories = cut_lineage(state["products"].select("product_id", "category_id"))
+    revenue = F.coalesce(F.col("quantity").cast("decimal(10,0)") * F.col("price"), F.lit(0)).cast("decimal(38,2)")
+    lines = state["items"].join(categories, "product_id", "left").select(
+        "order_id", "category_id", F.coalesce(F.col("quantity").cast("bigint"), F.lit(0)).alias("units"), revenue.alias("revenue"))
+    per_order = lines.groupBy("order_id", "category_id").agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
+
+    def money(chosen):
+        return F.coalesce(F.sum(F.when(chosen, F.col("revenue"))), F.lit(0)).cast("decimal(38,2)")
+
+    daily = (per_order.join(orders, "order_id").groupBy("day", "category_id")
+             .agg(F.count("*").alias("orders"), F.sum("units").cast("bigint").alias("units"),
+                  money(F.col("clean")).alias("clean_revenue"), money(~F.col("clean")).alias("quarantined_revenue")))
+    names = read_categories(spark, data_dir).select("category_id", F.col("name").alias("category_name"))
+    return daily.join(names, "category_id", "left").select(
+        "day", "category_id", "category_name", "orders", "units", "clean_revenue", "quarantined_revenue")

@@ -13,6 +13,8 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).parent / "sql"
 PRELUDE = "decoded_feed"
+#: The same for the older schema's feed, and the jobs that read it.
+LEGACY_PRELUDE, LEGACY_JOBS = "decoded_legacy_feed", ("order_deliveries", "legacy_migration")
 
 #: Detectors counted by the defect summary, in report order.
 SUMMARY_DETECTORS = ("late_arrivals", "double_submits", "status_regressions", "order_bursts",
@@ -37,10 +39,10 @@ def defect_summary_sql() -> str:
 def reference_sql(name: str) -> str:
     """The full DuckDB query for job ``name``."""
     body = defect_summary_sql() if name == "defect_summary" else _body(name)
-    return _body(PRELUDE) + "\n" + body
+    return _body(LEGACY_PRELUDE if name in LEGACY_JOBS else PRELUDE) + "\n" + body
 
 
 def reference_names() -> list[str]:
     """Jobs that have reference SQL."""
-    names = sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != PRELUDE)
+    names = sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in (PRELUDE, LEGACY_PRELUDE))
     return names + ["defect_summary"]

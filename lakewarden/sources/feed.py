@@ -12,6 +12,8 @@ from lakewarden.functions.envelope import (
 )
 
 FEED_TABLE = "change_feed"
+#: The message log of the shop's older schema.
+LEGACY_FEED_TABLE = "legacy_feed"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -27,14 +29,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 FEED_PARTITIONS = "lakewarden.feed.partitions"
 
 
-def read_feed(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
-    """The landed message log, with its columns in the declared types.
+def read_feed(spark: SparkSession, data_dir: str, partitions: int | None = None,
+              table: str = FEED_TABLE) -> DataFrame:
+    """A landed message log, with its columns in the declared types.
 
     Decoding is CPU-bound JSON parsing. A feed that landed in one large row
     group is parsed by one task unless ``partitions``, or the session setting
     ``lakewarden.feed.partitions``, deals it out first.
     """
-    feed = conform_feed(read_table(spark, data_dir, FEED_TABLE))
+    feed = conform_feed(read_table(spark, data_dir, table))
     partitions = partitions or int(spark.conf.get(FEED_PARTITIONS, "0"))
     return feed.repartition(partitions) if partitions else feed
 

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-LAKE_TABLES = ("change_feed", "customers", "categories", "inventory")
+LAKE_TABLES = ("change_feed", "customers", "categories", "inventory", "legacy_feed")
 
 
 def data_root() -> str:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lakewarden.operators.detect import double_submits, status_regressions
 from lakewarden.operators.ledger import segmented_running_sum
+from lakewarden.operators.sequence import with_earlier
 
 BASE = dt.datetime(2024, 5, 6)
 
@@ -103,3 +104,20 @@ def test_segmented_next_equals_lead(spark):
     cols = ["payment_id", "next_payment_id", "next_status"]
     assert sorted(map(tuple, got.select(*cols).collect()), key=repr) == \
         sorted(map(tuple, want.select(*cols).collect()), key=repr)
+
+
+def test_earlier_values_equal_one_walk_through_each_key(spark):
+    rng = random.Random(11)
+    rows = [(1 if rng.random() < 0.5 else rng.randint(2, 40), n * 100, rng.choice([None, 1, 2, 3]))
+            for n in range(2000)]  # key 1 is hot
+    df = spark.createDataFrame(rows, "key bigint, seq bigint, value int")
+    want, last, place = [], {}, {}
+    for key, seq, value in rows:
+        place[key] = place.get(key, 0) + 1
+        want.append((key, seq, last.get(key), place[key]))
+        last[key] = value if value is not None else last.get(key)
+    got = with_earlier(df, "key", "seq", "value", ranges=13)
+    assert sorted(tuple(r) for r in got.select("key", "seq", "earlier", "position").collect()) == sorted(
+        want, key=lambda r: r[:2])
+    assert {r.key: r.total for r in got.collect()} == place
+    assert with_earlier(df.where("false"), "key", "seq", "value").count() == 0
