@@ -81,6 +81,7 @@ STREAM_JOBS = {
     "stream_unpaid_orders": stream_jobs.stream_unpaid_orders,
     "stream_stock_balances": stream_jobs.stream_stock_balances,
     "stream_late_changes": stream_jobs.stream_late_changes,
+    "stream_late_fold": stream_jobs.stream_late_fold,
 }
 
 JOBS = {**BATCH_JOBS, **STREAM_JOBS}

@@ -101,12 +101,13 @@ def decode_images(feed: DataFrame, spec: TableSpec) -> DataFrame:
                          F.col("env.op").alias("op"), *rows)
 
 
-def decode_topic(feed: DataFrame, spec: TableSpec, include_meta: bool = False) -> DataFrame:
-    """Typed rows of one captured table, one per decodable message (copies included).
+def decode_messages(feed: DataFrame, spec: TableSpec, include_meta: bool = False) -> DataFrame:
+    """Every message of one topic as typed columns, with ``decodable`` (copies included).
 
     Row fields come from ``after``, or from ``before`` when ``after`` is NULL,
     as for deletes. ``has_after`` records whether the new row image was
     present. With ``include_meta`` the commit time ``source_ts_ms`` is kept.
+    ``letter`` is the text of a dead letter, and NULL for all other messages.
     """
     parsed = parse_envelope(topic_slice(feed, spec.topic), spec.envelope_schema)
     image = F.coalesce(F.col("env.after"), F.col("env.before"))
@@ -114,7 +115,12 @@ def decode_topic(feed: DataFrame, spec: TableSpec, include_meta: bool = False) -
     cols += [F.col("arrived_at"), F.col("env.after").isNotNull().alias("has_after")]
     if include_meta:
         cols += [F.col("env.source.ts_ms").alias("source_ts_ms"), F.col("msg_key")]
-    return parsed.filter(F.col("decodable")).select(*cols)
+    return parsed.select(*cols, "decodable", F.when(~F.col("decodable"), F.col("_text")).alias("letter"))
+
+
+def decode_topic(feed: DataFrame, spec: TableSpec, include_meta: bool = False) -> DataFrame:
+    """The decodable messages of :func:`decode_messages`, one typed row for each (copies included)."""
+    return decode_messages(feed, spec, include_meta).filter("decodable").drop("decodable", "letter")
 
 
 def distinct_messages(df: DataFrame, keys=("kafka_partition", "kafka_offset")) -> DataFrame:

@@ -1,39 +1,32 @@
-"""The live order-cleansing stream: consolidate, tag, route, and account for late data.
-
-Three streaming queries share one source:
-
-* **consolidate** — decoded order changes, watermarked 10 minutes behind the
-  newest creation time, are consolidated per (order, shop, 10-minute window)
-  in update mode. Each trigger's revised groups are tagged with the basic
-  rules and written by ``foreachBatch``, in one job, into the
-  ``batch_id=N/pass=0`` folders of the silver and quarantine tables (dynamic
-  partition overwrite, so a replayed trigger lands once); the trigger's
-  counts are written last and mark it complete.
-* **late** — changes the watermark cannot admit safely go to a side output:
-  those more than 10 minutes behind (``LATE``) or ahead (``FUTURE``) of their
-  arrival, which never reach the aggregate, and admitted changes whose window
-  had already ended when they arrived (``BEHIND_WINDOW``), which the engine
-  may drop. A FUTURE change would otherwise push the watermark past every
-  other key's open windows.
-* **dead letters** — undecodable messages, appended for replay.
-
-Spark cannot hand over the rows its watermark drops, so :func:`fold_late`
-merges the side output back: max and min are idempotent and associative, so
-consolidating the late changes and merging them into each group's latest
-streamed version gives exactly the batch result. Merged versions are written
-as ``batch_id=N/pass=1``, after the last streamed trigger ``N``; the current
-view keeps each group's latest (batch_id, pass) across both tables.
+"""The live order-cleansing stream: consolidate, tag, route, and lose no late data.
+
+Three streaming queries follow one another, each behind its own checkpoint:
+
+* **sort** — each trigger's messages are decoded once and written below
+  ``sorted``: changes that the stream can take (``on_time``), changes that come
+  too late or too early for it (``late``), and ``dead_letter`` messages.
+* **consolidate** — the changes that the stream can take, watermarked 10 minutes
+  behind the newest creation time, are consolidated per (order, shop, 10-minute
+  window) in update mode. Each trigger's revised groups are tagged with the
+  basic rules and appended to the silver and quarantine tables.
+* **fold** — late changes are merged with what the tables hold for their groups,
+  and the merged groups are appended too.
+
+A change can arrive on time and still be behind the watermark, when another
+partition ran ahead of its own. The sorter knows the newest creation time that
+the consolidation can have seen, and marks such changes ``doubtful``: they go
+both ways. That is harmless, because every measure is a maximum or a minimum.
+For the same reason the current view merges all versions of a group, so that a
+later trigger, which knows nothing of a fold, can't undo it.
 """
 
 from __future__ import annotations
 
 import logging
-import re
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from lakewarden.functions.columns import is_sentinel, micros_between
 from lakewarden.functions.envelope import ORDERS
 from lakewarden.operators import decode as dec
 from lakewarden.operators.consolidate import (
@@ -48,57 +41,37 @@ OUTPUT_COLUMNS = ("order_id", "shop_id", "is_swapped", "window_start", "window_e
                   "final_status_score", "cust_id", "created_at", "first_arrived_at")
 WINDOW_US = 600_000_000
 DELAY_US = 600_000_000
+SORTED_SCHEMA = ("kafka_partition int, kafka_offset long, op string, order_id long, customer_id long, shop_id long, "
+                 "status string, created_at timestamp, arrived_at timestamp, status_score int, is_swapped boolean, "
+                 "kind string, letter string, route string, trigger long")
+ROUTED_SCHEMA = ("order_id long, shop_id long, is_swapped boolean, window_start timestamp, window_end timestamp, "
+                 "final_status_score int, cust_id long, created_at timestamp, first_arrived_at timestamp, "
+                 f"{REASON} string, outcome string, batch_id long, pass int")
+#: Passes over the routed tables: the stream's own versions, then folded doubtful and late changes.
+STREAMED, DOUBTFUL, LATE = 0, 1, 2
 
 
-def decoded_order_stream(source: DataFrame) -> DataFrame:
-    """Decoded, scored order changes of a feed stream (copies included)."""
-    return score_changes(dec.decode_topic(dec.topic_slice(source, ORDERS.topic), ORDERS))
+def window_end(created_at: str = "created_at") -> Column:
+    """The end of a creation time's window."""
+    return F.timestamp_micros((F.floor(F.unix_micros(created_at) / F.lit(WINDOW_US)) + 1) * F.lit(WINDOW_US))
 
 
-def split_late(changes: DataFrame, delay_us: int = DELAY_US,
-               window_us: int = WINDOW_US) -> tuple[DataFrame, DataFrame]:
-    """(admitted, side): changes the watermark admits, and the late side output with its kind."""
-    kind = lateness_kind("arrived_at", "created_at", delay_us)
-    window_end_us = (F.floor(F.unix_micros("created_at") / F.lit(window_us)) + 1) * F.lit(window_us)
-    behind = window_end_us <= F.unix_micros("arrived_at")
-    tagged = changes.withColumn("kind", F.coalesce(kind, F.when(behind, F.lit("BEHIND_WINDOW"))))
-    admitted = tagged.filter(~F.col("kind").eqNullSafe(F.lit("LATE"))
-                             & ~F.col("kind").eqNullSafe(F.lit("FUTURE"))).drop("kind")
-    side = tagged.filter(F.col("kind").isNotNull()).select(
-        "kafka_partition", "kafka_offset", "op", "order_id", "customer_id", "shop_id", "status",
-        "status_score", "created_at", "arrived_at", "has_after",
-        micros_between("arrived_at", "created_at").alias("lag_us"), "kind")
-    return admitted, side
+def late_kind(delay_us: int = DELAY_US) -> Column:
+    """Why a change is late output: LATE, FUTURE, or BEHIND_WINDOW when its window had ended at arrival; else NULL."""
+    return F.coalesce(lateness_kind("arrived_at", "created_at", delay_us),
+                      F.when(window_end() <= F.col("arrived_at"), F.lit("BEHIND_WINDOW")))
 
 
 def tag_basic(groups: DataFrame) -> DataFrame:
     return groups.withColumn(REASON, first_failure(basic_rules()))
 
 
-def _log_offset(offset) -> int | None:
-    """The file source's log offset (the index of the trigger's input file batch)."""
-    if offset is None:
-        return None
-    if isinstance(offset, dict):
-        value = offset.get("logOffset")
-        return None if value is None else int(value)
-    match = re.search(r"logOffset\W+(\d+)", str(offset))
-    return int(match.group(1)) if match else None
-
-
-def progress_rows(query) -> list[tuple]:
-    """Per recent trigger: batch id, source log offset, watermark, input rows, rows dropped by the watermark.
-
-    The log offset identifies the input file batch, so triggers of different
-    queries over the same files can be matched even when one of them ran
-    extra no-data triggers.
-    """
-    rows = []
-    for p in query.recentProgress:
-        dropped = sum(int(op.numRowsDroppedByWatermark or 0) for op in p.stateOperators)
-        offset = _log_offset(p.sources[0].endOffset) if p.sources and p.numInputRows else None
-        rows.append((int(p.batchId), offset, p.eventTime.get("watermark"), int(p.numInputRows), dropped))
-    return rows
+def merged_versions(versions: DataFrame) -> DataFrame:
+    """One row for each group: the maxima and minima over all its versions."""
+    return (versions.groupBy("order_id", "shop_id", "is_swapped", "window_start", "window_end")
+            .agg(*[F.max(c).alias(c) for c in ("final_status_score", "cust_id", "created_at")],
+                 F.min("first_arrived_at").alias("first_arrived_at"))
+            .select(*OUTPUT_COLUMNS))
 
 
 class OrderStreamCleanse:
@@ -106,16 +79,17 @@ class OrderStreamCleanse:
 
     def __init__(self, spark: SparkSession, out_dir: str, watermark: str = WATERMARK,
                  width: str = WINDOW, delay_us: int = DELAY_US, state_partitions: int | None = None):
-        """``state_partitions`` sets the shuffle (and state store) partitions of a new checkpoint;
-        a restarted query keeps the number its checkpoint recorded."""
+        """``delay_us`` is the watermark's delay in microseconds. ``state_partitions`` sets the
+        shuffle (and state store) partitions of a new checkpoint; a restarted query keeps the
+        number its checkpoint recorded."""
         self.spark = spark
         self.out = out_dir.rstrip("/")
         self.watermark, self.width, self.delay_us = watermark, width, delay_us
         self.state_partitions = state_partitions
 
-    # paths: one routed table, partitioned by outcome, trigger and pass
     @property
     def routed(self) -> str:
+        """Silver and quarantine rows, partitioned by outcome, trigger and pass."""
         return f"{self.out}/routed"
 
     @property
@@ -126,9 +100,57 @@ class OrderStreamCleanse:
     def quarantine(self) -> str:
         return f"{self.routed}/outcome=quarantine"
 
+    @property
+    def sorted(self) -> str:
+        """Decoded messages, partitioned by route and trigger."""
+        return f"{self.out}/sorted"
+
     def _checkpoint(self, name: str) -> str:
         return f"{self.out}/_checkpoints/{name}"
 
+    def _create_tables(self) -> None:
+        """Make empty tables where there are none, so that a query can start before there are rows."""
+        for path, schema, parts in ((self.sorted, SORTED_SCHEMA, ("route", "trigger")),
+                                    (self.routed, ROUTED_SCHEMA, ("outcome", "batch_id", "pass")),
+                                    (f"{self.out}/newest", "newest timestamp, trigger long", ("trigger",))):
+            self.spark.createDataFrame([], schema).write.mode("ignore").partitionBy(*parts).parquet(path)
+
+    # --- sort ------------------------------------------------------------------------------
+
+    def sort_batch(self, batch: DataFrame, trigger: int) -> None:
+        """foreachBatch sink: decode a trigger's messages once and write them by route."""
+        newest = self.spark.read.schema("newest timestamp, trigger long").parquet(f"{self.out}/newest")
+        known = {r.trigger: r.newest for r in newest.filter(F.col("trigger").isin(trigger - 1, trigger)).collect()}
+        if trigger in known:
+            return  # written before a restart, and perhaps read since
+        decoded = score_changes(dec.decode_messages(batch, ORDERS))
+        taken = consolidation_input(decoded.filter("decodable")).withColumn("kind", late_kind(self.delay_us))
+        letters = decoded.filter(F.col("letter").isNotNull()).withColumn("kind", F.lit(None).cast("string"))
+        rows = taken.unionByName(letters).persist()
+        try:
+            seen = rows.filter(F.col("letter").isNull() & F.col("kind").isNull()).agg(F.max("created_at")).first()[0]
+            now = max((t for t in (seen, known.get(trigger - 1)) if t is not None), default=None)
+            behind = F.unix_micros(window_end()) <= F.unix_micros(F.lit(now).cast("timestamp")) - F.lit(self.delay_us)
+            route = (F.when(F.col("letter").isNotNull(), "dead_letter").when(F.col("kind").isNotNull(), "late")
+                     .when(behind, "doubtful").otherwise("on_time"))
+            columns = [c.split()[0] for c in SORTED_SCHEMA.split(", ")]
+            (rows.withColumn("route", route).withColumn("trigger", F.lit(trigger).cast("long")).select(*columns)
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("route", "trigger").parquet(self.sorted))
+        finally:
+            rows.unpersist()
+        # Written last, this marks the trigger as complete.
+        (self.spark.createDataFrame([(now, trigger)], "newest timestamp, trigger long").coalesce(1)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("trigger").parquet(f"{self.out}/newest"))
+
+    def _sorted_stream(self, *routes: str) -> DataFrame:
+        """Sorted changes as a stream. A trigger repeated after a stop replaces its files, and the new ones come again."""
+        return (self.spark.readStream.schema(SORTED_SCHEMA).option("ignoreMissingFiles", "true").parquet(self.sorted)
+                .filter(F.col("route").isin(*routes)))
+
+    # --- consolidate -----------------------------------------------------------------------
+
     def write_routed(self, tagged: DataFrame, batch_id: int, pass_no: int) -> tuple[int, int]:
         """Write tagged rows into the silver and quarantine tables in one job; return their counts.
 
@@ -150,7 +172,7 @@ class OrderStreamCleanse:
 
     def route_batch(self, groups: DataFrame, batch_id: int) -> None:
         """foreachBatch sink: tag, write both outputs, then the trigger's counts (its commit mark)."""
-        silver_rows, quarantine_rows = self.write_routed(tag_basic(groups), batch_id, 0)
+        silver_rows, quarantine_rows = self.write_routed(tag_basic(groups), batch_id, STREAMED)
         (self.spark.createDataFrame(
             [(int(batch_id), silver_rows, quarantine_rows, quarantine_rows > 0)],
             "batch_id bigint, silver_rows bigint, quarantine_rows bigint, alert boolean")
@@ -158,96 +180,65 @@ class OrderStreamCleanse:
         if quarantine_rows:
             log.warning("batch %s: %s rows quarantined, %s clean", batch_id, quarantine_rows, silver_rows)
 
-    def write_late(self, side: DataFrame, batch_id: int) -> None:
-        """foreachBatch sink of the late side output, one folder per trigger (replay-safe).
-
-        This query is stateless and runs one trigger per input file batch, so
-        its ``batch_id`` is the file source's log offset.
-        """
-        side.write.mode("overwrite").parquet(f"{self.out}/late/log_offset={batch_id}")
-
-    def start(self, source: DataFrame, available_now: bool = True):
-        """Start the three queries; returns them (await them, or let them run)."""
+    # --- fold ------------------------------------------------------------------------------
+
+    def fold_batch(self, changes: DataFrame, batch_id: int) -> None:
+        """foreachBatch sink: merge late changes with the versions of their groups, and append the result."""
+        for pass_no, route in ((DOUBTFUL, "doubtful"), (LATE, "late")):
+            groups = consolidate(changes.filter(F.col("route") == route), width=self.width).select(*OUTPUT_COLUMNS)
+            touched = groups.select(*GROUP_KEYS)
+            known = self.versions().filter(F.col("pass") <= pass_no).select(*OUTPUT_COLUMNS)
+            known = known.join(touched, [known[k].eqNullSafe(touched[k]) for k in GROUP_KEYS], "left_semi")
+            self.write_routed(tag_basic(merged_versions(known.unionByName(groups))), batch_id, pass_no)
+
+    # --- running ---------------------------------------------------------------------------
+
+    def _writers(self, source: DataFrame):
+        """The three queries, each as a function that starts it."""
+        groups = consolidate(self._sorted_stream("on_time", "doubtful"), width=self.width,
+                             watermark=self.watermark, measures=ORDER_MEASURES).select(*OUTPUT_COLUMNS)
+        for name, rows, mode, sink in (
+                ("sort", dec.topic_slice(source, ORDERS.topic), "append", self.sort_batch),
+                ("consolidate", groups, "update", self.route_batch),
+                ("fold", self._sorted_stream("doubtful", "late"), "append", self.fold_batch)):
+            yield rows.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", self._checkpoint(name))
+
+    def start(self, source: DataFrame) -> list:
+        """Start the three queries side by side and let them run; returns them."""
+        return self._with_state_partitions(lambda: [writer.start() for writer in self._writers(source)])
+
+    def run(self, source: DataFrame) -> None:
+        """Process everything available, one query after the other, then stop."""
+        def run_all():
+            for writer in self._writers(source):
+                writer.trigger(availableNow=True).start().awaitTermination()
+        self._with_state_partitions(run_all)
+
+    def _with_state_partitions(self, work):
+        self._create_tables()
         previous = self.spark.conf.get("spark.sql.shuffle.partitions")
         if self.state_partitions:
             self.spark.conf.set("spark.sql.shuffle.partitions", str(self.state_partitions))
         try:
-            return self._start(source, available_now)
+            return work()
         finally:
             self.spark.conf.set("spark.sql.shuffle.partitions", previous)
 
-    def _start(self, source: DataFrame, available_now: bool):
-        changes = decoded_order_stream(source)
-        admitted, side = split_late(consolidation_input(changes), self.delay_us)
-        groups = consolidate(admitted, width=self.width, watermark=self.watermark,
-                             measures=ORDER_MEASURES).select(*OUTPUT_COLUMNS)
-
-        def trig(writer):
-            return writer.trigger(availableNow=True) if available_now else writer
-
-        q1 = trig(groups.writeStream.queryName(f"consolidate_{id(self)}").outputMode("update")
-                  .foreachBatch(self.route_batch)
-                  .option("checkpointLocation", self._checkpoint("consolidate"))).start()
-        q2 = trig(side.writeStream.outputMode("append").foreachBatch(self.write_late)
-                  .option("checkpointLocation", self._checkpoint("late"))).start()
-        letters = dec.undecodable(dec.topic_slice(source, ORDERS.topic))
-        q3 = trig(letters.writeStream.format("parquet").outputMode("append")
-                  .option("checkpointLocation", self._checkpoint("dead_letters"))
-                  .option("path", f"{self.out}/dead_letters")).start()
-        return [q1, q2, q3]
-
-    def run(self, source: DataFrame) -> list[tuple]:
-        """Process everything available, then stop; returns per-trigger progress rows."""
-        queries = self.start(source, available_now=True)
-        for q in queries:
-            q.awaitTermination()
-        rows = progress_rows(queries[0])
-        self._save_progress(rows)
-        return rows
-
-    def _save_progress(self, rows: list[tuple]) -> None:
-        if not rows:
-            return
-        for r in rows:
-            (self.spark.createDataFrame(
-                [r], "batch_id bigint, log_offset bigint, watermark string, input_rows bigint, "
-                     "dropped_by_watermark bigint")
-             .coalesce(1).write.mode("overwrite").parquet(f"{self.out}/progress/batch={r[0]}"))
-
-    # --- reading the outputs -------------------------------------------------------------
+    # --- reading the outputs -----------------------------------------------------------------
 
     def versions(self) -> DataFrame:
         """Every appended version with its (batch_id, pass); silver rows have a NULL reason."""
-        cols = [*OUTPUT_COLUMNS, REASON, "batch_id", "pass"]
-        return self.spark.read.parquet(self.routed).select(*cols)
-
-    def current_view(self) -> DataFrame:
-        """The latest version of each group across both outputs."""
-        return current_versions(self.versions())
-
-    def fold_late(self) -> None:
-        """Merge the late side output into the latest streamed versions; append the merged versions."""
-        streamed = self.versions().filter(F.col("pass") == 0)
-        last = streamed.agg(F.max("batch_id")).first()[0]
-        if last is None:
-            return
-        late_rows = self.spark.read.parquet(f"{self.out}/late")
-        late_groups = consolidate(late_rows.withColumn("is_swapped", is_sentinel("shop_id")),
-                                  width=self.width).select(*OUTPUT_COLUMNS)
-        latest = current_versions(streamed).select(*OUTPUT_COLUMNS)
-        touched = late_groups.select(*GROUP_KEYS).distinct()
-        merged = (latest.join(touched, [latest[k].eqNullSafe(touched[k]) for k in GROUP_KEYS], "left_semi")
-                  .unionByName(late_groups)
-                  .groupBy("order_id", "shop_id", "is_swapped", "window_start", "window_end")
-                  .agg(F.max("final_status_score").alias("final_status_score"),
-                       F.max("cust_id").alias("cust_id"), F.max("created_at").alias("created_at"),
-                       F.min("first_arrived_at").alias("first_arrived_at")))
-        self.write_routed(tag_basic(merged.select(*OUTPUT_COLUMNS)), last, 1)
-
-
-def current_versions(versions: DataFrame) -> DataFrame:
-    """Per (order_id, shop_id, window_start), the row of the latest (batch_id, pass)."""
-    row = F.struct(*[F.col(c) for c in (*OUTPUT_COLUMNS, REASON)])
-    latest = (versions.groupBy(*GROUP_KEYS)
-              .agg(F.max_by(row, F.struct("batch_id", "pass")).alias("_v")))
-    return latest.select(*[F.col(f"_v.{c}").alias(c) for c in (*OUTPUT_COLUMNS, REASON)])
+        return self.spark.read.schema(ROUTED_SCHEMA).parquet(self.routed).drop("outcome")
+
+    def late_changes(self) -> DataFrame:
+        """The late side output, copies included, with ``kind``."""
+        return self.spark.read.schema(SORTED_SCHEMA).parquet(self.sorted).filter(F.col("route") == "late")
+
+    def dead_letters(self) -> DataFrame:
+        """Messages that could not be decoded."""
+        rows = self.spark.read.schema(SORTED_SCHEMA).parquet(self.sorted).filter(F.col("route") == "dead_letter")
+        return rows.select("kafka_partition", "kafka_offset", "arrived_at", F.col("letter").alias("value_text"))
+
+    def current_view(self, through: int = LATE) -> DataFrame:
+        """Each group as it stands, across both tables; ``through=DOUBTFUL`` leaves late output aside."""
+        return tag_basic(merged_versions(self.versions().filter(F.col("pass") <= through)))

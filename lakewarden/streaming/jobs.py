@@ -8,19 +8,25 @@ deployment runs against the broker (:func:`lakewarden.sources.feed.read_changes`
 
 from __future__ import annotations
 
+import json
 from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakewarden.functions.columns import micros_between
+from lakewarden.functions.envelope import ORDERS
 from lakewarden.operators import detect as det
+from lakewarden.operators.consolidate import WATERMARK, consolidate, consolidation_input, score_changes
+from lakewarden.operators.decode import decode_topic, distinct_messages, topic_slice
 from lakewarden.operators.ledger import opening_stock
+from lakewarden.operators.rules import REASON
 from lakewarden.session import run_folder
 from lakewarden.sources import replay
 from lakewarden.sources.feed import read_changes, read_feed, read_inventory
 from lakewarden.streaming import detectors as sd
-from lakewarden.streaming.cleanse import OrderStreamCleanse
+from lakewarden.streaming.cleanse import DOUBTFUL, GROUP_KEYS, OrderStreamCleanse, late_kind, window_end
 from lakewarden.streaming.landing import BronzeLanding, FeedMerge
 
 #: Arrival time that one trigger of a replay covers.
@@ -65,11 +71,10 @@ def replay_feed(spark: SparkSession, data_dir: str, out_dir: str, run, topics=No
 
 
 def run_order_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> OrderStreamCleanse:
-    """Run the live cleansing job over the replayed orders topic, with a restart, then fold late data."""
+    """Run the live cleansing job over the replayed orders topic, with a restart."""
     out_dir = out_dir or run_folder(spark, "order_stream_cleanse")
     job = OrderStreamCleanse(spark, out_dir)
     replay_feed(spark, data_dir, out_dir, job.run, topics=["cdc.public.orders"])
-    job.fold_late()
     return job
 
 
@@ -94,29 +99,71 @@ def per_batch_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def watermark_dropped_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order changes the consolidation's watermark discarded, trigger by trigger.
-
-    A change is discarded when its 10-minute window had already closed under
-    the watermark in force for its trigger. Those changes reach the late
-    side output (kind ``BEHIND_WINDOW``) with their trigger id, so they are
-    listed here with the watermark, and with ``engine_dropped``, the
-    engine's own count of rows it dropped in that trigger, which the listed
-    rows of the trigger add up to.
+    """The order changes that a 10-minute watermark alone would discard, trigger by trigger.
+
+    Runs the consolidation directly on the topic, without the live job's late
+    side output, and lists the changes whose window had closed under the
+    watermark of their trigger. ``engine_dropped`` is the engine's own count for
+    the trigger; it counts a group's changes that were combined beforehand once.
     """
-    job = run_order_stream(spark, data_dir)
-    progress = spark.read.parquet(f"{job.out}/progress").filter(F.col("log_offset").isNotNull()).select(
-        "batch_id", "log_offset", F.to_timestamp("watermark").alias("watermark"),
-        F.col("dropped_by_watermark").alias("engine_dropped"))
-    side = spark.read.parquet(f"{job.out}/late").filter(F.col("kind") == "BEHIND_WINDOW")
-    window_end = F.timestamp_micros(
-        (F.floor(F.unix_micros("created_at") / F.lit(600_000_000)) + 1) * F.lit(600_000_000))
-    return (side.join(progress, "log_offset", "inner")
-            .withColumn("window_end", window_end)
-            .filter(F.col("window_end") <= F.col("watermark"))
+    out_dir = run_folder(spark, "watermark_dropped_changes")
+    progress = []
+
+    def keep(changes: DataFrame, batch_id: int) -> None:
+        changes.write.mode("overwrite").parquet(f"{out_dir}/changes/log_offset={batch_id}")
+
+    def run(source: DataFrame) -> None:
+        decoded = score_changes(decode_topic(topic_slice(source, ORDERS.topic), ORDERS))
+        changes = consolidation_input(decoded).filter(~late_kind().eqNullSafe(F.lit("FUTURE")))
+        # One trigger for each batch of files, so its number is the source's log offset.
+        (changes.writeStream.foreachBatch(keep).option("checkpointLocation", f"{out_dir}/_checkpoints/changes")
+         .trigger(availableNow=True).start().awaitTermination())
+        query = (consolidate(changes, watermark=WATERMARK).writeStream.format("noop").outputMode("update")
+                 .option("checkpointLocation", f"{out_dir}/_checkpoints/consolidate").trigger(availableNow=True).start())
+        query.awaitTermination()
+        progress.extend(progress_rows(query))
+
+    replay_feed(spark, data_dir, out_dir, run, topics=[ORDERS.topic])
+    triggers = spark.createDataFrame(progress, "batch_id long, log_offset long, watermark string, engine_dropped long") \
+        .withColumn("watermark", F.to_timestamp("watermark"))
+    changes = spark.read.parquet(f"{out_dir}/changes").withColumn("window_end", window_end())
+    return (changes.join(F.broadcast(triggers), "log_offset").filter(F.col("window_end") <= F.col("watermark"))
             .select("batch_id", "kafka_partition", "kafka_offset", "order_id", "status", "created_at",
                     "arrived_at", "window_end", "watermark", "engine_dropped"))
 
 
+def progress_rows(query) -> list[tuple]:
+    """Per trigger with input: batch id, the source's log offset, watermark, and rows dropped by the watermark."""
+    return [(int(p.batchId), int(json.loads(p.sources[0].endOffset)["logOffset"]), p.eventTime.get("watermark"),
+             sum(int(op.numRowsDroppedByWatermark or 0) for op in p.stateOperators))
+            for p in query.recentProgress if p.numInputRows]
+
+
+def stream_late_fold(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The live job's current view, written as a table, beside what it was without the late side output."""
+    job = run_order_stream(spark, data_dir, out_dir or run_folder(spark, "stream_late_fold"))
+    path = f"{job.out}/folded_view"
+    job.current_view().write.mode("overwrite").parquet(path)
+
+    shown = {"cust_id": "cust_id", "final_status_score": "score", "created_at": "created_at",
+             "first_arrived_at": "first_arrived_at", REASON: "reason"}
+
+    def view(rows: DataFrame, side: str) -> DataFrame:
+        return rows.select(*GROUP_KEYS, F.struct(*[F.col(c).alias(name) for c, name in shown.items()]).alias(side))
+
+    late = distinct_messages(job.late_changes()).groupBy(
+        "order_id", "shop_id", F.window("created_at", job.width)["start"].alias("window_start")).agg(
+        F.count("*").alias("late"))
+    # One grouping puts the three beside each other, and NULL keys together.
+    rows = view(spark.read.parquet(path), "new").unionByName(
+        view(job.current_view(DOUBTFUL), "old"), allowMissingColumns=True).unionByName(late, allowMissingColumns=True)
+    groups = rows.groupBy(*GROUP_KEYS).agg(F.max("old").alias("old"), F.max("new").alias("new"),
+                                           F.coalesce(F.max("late"), F.lit(0)).cast("bigint").alias("late_messages"))
+    effect = F.when(F.col("old").isNull(), "ADDED").when(~F.col("old").eqNullSafe(F.col("new")), "CHANGED").otherwise("UNCHANGED")
+    pairs = [F.col(f"{side}.{name}").alias(f"{side}_{name}") for name in shown.values() for side in ("old", "new")]
+    return groups.select(*GROUP_KEYS, "late_messages", effect.alias("effect"), *pairs)
+
+
 def feed_bronze_landing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land the replayed feed into a bronze table (with a restart) and return its content."""
     out_dir = out_dir or run_folder(spark, "feed_bronze_landing")
@@ -240,7 +287,6 @@ def stream_stock_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live job's late side output: changes too late or early for the watermark, and
     admitted changes whose window had already ended when they arrived (copies included)."""
-    job = run_order_stream(spark, data_dir)
-    return spark.read.parquet(f"{job.out}/late").select(
+    return run_order_stream(spark, data_dir).late_changes().select(
         "kafka_partition", "kafka_offset", "order_id", "op", "status", "created_at", "arrived_at",
-        "lag_us", "kind")
+        micros_between("arrived_at", "created_at").alias("lag_us"), "kind")
