@@ -129,11 +129,6 @@ INVENTORY_SCHEMA = T.StructType([
 #: The older source schema: no inventory or shop, a deliveries table, a line's
 #: price named ``unit_price``, and wider text limits. The same decoding and
 #: change-applying operators take these specs.
-V1_CUSTOMERS = TableSpec(
-    "customers", "cdc.public.customers", "customer_id",
-    (Field("customer_id", LONG), Field("name", STR, max_length=100), Field("email", STR, max_length=255),
-     Field("created_at", LONG, "micros")),
-)
 V1_PRODUCTS = TableSpec(
     "products", "cdc.public.products", "product_id",
     (Field("product_id", LONG), Field("name", STR, max_length=255), Field("category_id", LONG),
@@ -164,4 +159,3 @@ V1_DELIVERIES = TableSpec(
      Field("status", STR, max_length=20), Field("updated_at", LONG, "micros")),
     references=(("order_id", "orders"),),
 )
-V1_TABLES = (V1_CUSTOMERS, V1_PRODUCTS, V1_ORDERS, V1_ORDER_ITEMS, V1_PAYMENTS, V1_DELIVERIES)

@@ -37,12 +37,6 @@ def accepted_range(df: DataFrame, col: str, low: int, high: int, count_name: str
             .groupBy(col).agg(F.count(F.lit(1)).alias(count_name)))
 
 
-def accepted_values(df: DataFrame, col: str, values: Sequence, count_name: str = "rows") -> DataFrame:
-    """Each non-NULL value of ``col`` not in ``values``, with its number of rows."""
-    bad = F.col(col).isNotNull() & ~F.col(col).isin(list(values))
-    return df.filter(bad).groupBy(col).agg(F.count(F.lit(1)).alias(count_name))
-
-
 def fresh(df: DataFrame, time: str, clock: Column | str, max_age: timedelta) -> DataFrame:
     """Rows whose ``time`` is more than ``max_age`` before ``clock`` (strict)."""
     return df.filter(F.col(time) < minus(col_of(clock), max_age))

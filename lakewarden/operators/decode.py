@@ -107,7 +107,7 @@ def decode_messages(feed: DataFrame, spec: TableSpec, include_meta: bool = False
     Row fields come from ``after``, or from ``before`` when ``after`` is NULL,
     as for deletes. ``has_after`` records whether the new row image was
     present. With ``include_meta`` the commit time ``source_ts_ms`` is kept.
-    ``letter`` is the text of a dead letter, and NULL for all other messages.
+    ``letter`` holds a dead letter's size and text, and is NULL for all other messages.
     """
     parsed = parse_envelope(topic_slice(feed, spec.topic), spec.envelope_schema)
     image = F.coalesce(F.col("env.after"), F.col("env.before"))
@@ -115,7 +115,24 @@ def decode_messages(feed: DataFrame, spec: TableSpec, include_meta: bool = False
     cols += [F.col("arrived_at"), F.col("env.after").isNotNull().alias("has_after")]
     if include_meta:
         cols += [F.col("env.source.ts_ms").alias("source_ts_ms"), F.col("msg_key")]
-    return parsed.select(*cols, "decodable", F.when(~F.col("decodable"), F.col("_text")).alias("letter"))
+    return parsed.select(*cols, "decodable",
+                         F.when(~F.col("decodable") & F.col("value").isNotNull(), F.struct(
+                             F.octet_length("value").cast("bigint").alias("value_bytes"),
+                             F.col("_text").alias("value_text"))).alias("letter"))
+
+
+def letters_among(messages: DataFrame, topic: str) -> DataFrame:
+    """The dead-letter table of :func:`decode_messages` output that has ``msg_key``, one row per position."""
+    return (messages.filter(F.col("letter").isNotNull())
+            .select(F.lit(topic).alias("topic"), "kafka_partition", "kafka_offset", "msg_key", "arrived_at", "letter.*")
+            .dropDuplicates(list(MESSAGE_KEY)))
+
+
+def kinds_among(messages: DataFrame, topic: str) -> DataFrame:
+    """Position, kind and op of each message in :func:`decode_messages` output, as :func:`classify_messages` names them."""
+    kind = (F.when(F.col("decodable"), "change").when(F.col("letter").isNotNull(), "dead_letter").otherwise("tombstone"))
+    return messages.select(F.lit(topic).alias("topic"), "kafka_partition", "kafka_offset", kind.alias("kind"),
+                           F.when(F.col("decodable"), F.col("op")).alias("op"))
 
 
 def decode_topic(feed: DataFrame, spec: TableSpec, include_meta: bool = False) -> DataFrame:

@@ -1,6 +1,6 @@
 """Validation rules: tag each row with the first rule it breaks, then split.
 
-A :class:`Rule` pairs a reason label with a predicate. ``tag`` turns an
+A :class:`Rule` pairs a reason label with a predicate. :func:`first_failure` turns an
 ordered list of rules into one ``CASE WHEN`` (first match wins), so tagging is
 a single projection; a predicate that is NULL does not match. ``failed_rules``
 lists every broken rule instead of the first.
@@ -28,11 +28,6 @@ class Rule:
     predicate: Column
 
 
-def sql_rule(reason: str, predicate_sql: str) -> Rule:
-    """A rule whose predicate is a SQL expression."""
-    return Rule(reason, F.expr(predicate_sql))
-
-
 def basic_rules(clock: Column | str = "first_arrived_at",
                 horizon: timedelta = timedelta(hours=1)) -> list[Rule]:
     """The two rules of the live job: a mis-mapped shop, then a late arrival."""
@@ -63,11 +58,6 @@ def first_failure(rules: Sequence[Rule]) -> Column:
     return expr.otherwise(F.lit(None).cast("string"))
 
 
-def tag(df: DataFrame, rules: Sequence[Rule], column: str = REASON) -> DataFrame:
-    """Add ``column`` holding the first broken rule's label, or NULL."""
-    return df.withColumn(column, first_failure(rules))
-
-
 def failed_rules(rules: Sequence[Rule]) -> Column:
     """Array of every broken rule's label, in rule order."""
     return F.array_compact(F.array(*[

@@ -110,15 +110,6 @@ CURRENT_TABLES = {
 }
 
 
-def topic_contributions(feed: DataFrame, live_keys: DataFrame) -> DataFrame:
-    """Per topic: distinct messages by kind and op, and the keys left live.
-
-    ``live_keys`` has one row per topic with its ``live_keys`` count.
-    """
-    kinds = dec.classify_messages(feed).dropDuplicates(list(dec.MESSAGE_KEY))
-    return contributions_of_kinds(kinds, live_keys)
-
-
 def contributions_of_kinds(kinds: DataFrame, live_keys: DataFrame) -> DataFrame:
     """Per-topic counts from classified, distinct messages (``topic``, ``kind``, ``op``)."""
     op = F.col("op")
@@ -146,12 +137,6 @@ def live_key_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def feed_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each topic contributed: messages by kind and op, and live keys."""
-    tables = {name: fn(spark, data_dir) for name, fn in CURRENT_TABLES.items()}
-    return topic_contributions(read_feed(spark, data_dir), live_key_counts(tables))
-
-
 def late_changes(spark: SparkSession, data_dir: str, delay_us: int = WATERMARK_DELAY_US) -> DataFrame:
     """Order changes too far behind (LATE) or ahead (FUTURE) of their arrival for the watermark."""
     rows = (decoded(spark, data_dir, ORDERS)
@@ -186,18 +171,21 @@ def feed_to_current_tables(spark: SparkSession, data_dir: str, out_dir: str | No
     """Apply every topic's changes to its current table; write the tables and the dead letters.
 
     Each current table is rebuilt in full, so rerunning on the same feed
-    leaves the tables unchanged. One classification pass over the feed gives
-    both the dead-letter table and the per-topic counts; the live keys are
-    counted from the written tables.
+    leaves the tables unchanged. Each message is parsed once: its topic's
+    decoded messages are stored, and give the current table, the dead letters
+    and the counts. The live keys are counted from the written tables.
     """
     out_dir = out_dir or run_folder(spark, "feed_to_current_tables")
     feed = read_feed(spark, data_dir)
-    kinds = cut_lineage(dec.classify_messages(feed, with_letters=True))
-    materialize(dec.letters_of(kinds), f"{out_dir}/dead_letters")
+    known = F.coalesce(F.col("topic").isin([spec.topic for spec in CAPTURED_TABLES]), F.lit(False))
+    others = cut_lineage(dec.classify_messages(feed.filter(~known), with_letters=True))
+    letters, kinds = dec.letters_of(others), others.select(*dec.MESSAGE_KEY, "kind", "op")
     written = {}
-    for name, fn in CURRENT_TABLES.items():
-        materialize(fn(spark, data_dir), f"{out_dir}/{name}")
-        written[name] = spark.read.parquet(f"{out_dir}/{name}")
-    distinct = kinds.select("topic", "kafka_partition", "kafka_offset", "kind", "op") \
-        .dropDuplicates(list(dec.MESSAGE_KEY))
-    return contributions_of_kinds(distinct, live_key_counts(written))
+    for spec in CAPTURED_TABLES:
+        messages = cut_lineage(dec.decode_messages(feed, spec, include_meta=True))
+        materialize(current_table(messages.filter("decodable"), spec, with_offset=spec is ORDERS), f"{out_dir}/{spec.name}")
+        written[spec.name] = spark.read.parquet(f"{out_dir}/{spec.name}")
+        letters = letters.unionByName(dec.letters_among(messages, spec.topic))
+        kinds = kinds.unionByName(dec.kinds_among(messages, spec.topic))
+    materialize(letters, f"{out_dir}/dead_letters")
+    return contributions_of_kinds(kinds.dropDuplicates(list(dec.MESSAGE_KEY)), live_key_counts(written))

@@ -20,7 +20,7 @@ from lakewarden.functions.envelope import ORDERS
 from lakewarden.operators import decode as dec
 from lakewarden.operators import enrich as enr
 from lakewarden.operators import ledger
-from lakewarden.operators.consolidate import consolidate, consolidation_input
+from lakewarden.operators.consolidate import consolidate, consolidation_input, score_changes
 from lakewarden.operators.rules import (
     REASON, Rule, basic_rules, failed_rules, first_failure, full_rules, outcome_counts as count_reasons,
     preview, reason_counts_wide, split,
@@ -86,12 +86,14 @@ def read_routed(spark: SparkSession, out_dir: str, columns: tuple[str, ...]) ->
 def order_batch_cleanse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Batch cleanse of the orders topic; writes silver, quarantine, dead letters and counts.
 
-    Returns the written rows (silver and quarantine recombined).
+    The topic is decoded once, for the rows and for the dead letters. Returns the written rows (silver and quarantine recombined).
     """
     out_dir = out_dir or run_folder(spark, "order_batch_cleanse")
-    feed = read_feed(spark, data_dir)
-    materialize(dec.dead_letters(dec.topic_slice(feed, ORDERS.topic)), f"{out_dir}/dead_letters")
-    route_orders(spark, basic_tagged_orders(spark, data_dir), out_dir)
+    messages = cut_lineage(dec.decode_messages(read_feed(spark, data_dir), ORDERS, include_meta=True))
+    materialize(dec.letters_among(messages, ORDERS.topic), f"{out_dir}/dead_letters")
+    changes = consolidation_input(score_changes(messages.filter("decodable")))
+    rows = consolidate(changes).select(*CONSOLIDATED_COLUMNS)
+    route_orders(spark, rows.withColumn(REASON, first_failure(basic_rules())), out_dir)
     return read_routed(spark, out_dir, CONSOLIDATED_COLUMNS)
 
 

@@ -126,7 +126,7 @@ class OrderStreamCleanse:
         decoded = score_changes(dec.decode_messages(batch, ORDERS))
         taken = consolidation_input(decoded.filter("decodable")).withColumn("kind", late_kind(self.delay_us))
         letters = decoded.filter(F.col("letter").isNotNull()).withColumn("kind", F.lit(None).cast("string"))
-        rows = taken.unionByName(letters).persist()
+        rows = taken.unionByName(letters).withColumn("letter", F.col("letter.value_text")).persist()
         try:
             seen = rows.filter(F.col("letter").isNull() & F.col("kind").isNull()).agg(F.max("created_at")).first()[0]
             now = max((t for t in (seen, known.get(trigger - 1)) if t is not None), default=None)

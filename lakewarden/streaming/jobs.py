@@ -8,7 +8,7 @@ deployment runs against the broker (:func:`lakewarden.sources.feed.read_changes`
 
 from __future__ import annotations
 
-import json
+import re
 from contextlib import contextmanager
 from datetime import timedelta
 
@@ -33,6 +33,7 @@ from lakewarden.streaming.landing import BronzeLanding, FeedMerge
 SLICE_WIDTH = timedelta(days=1)
 #: Messages in one file of a replay.
 FILE_MESSAGES = 500_000
+PROGRESS_KEPT = "spark.sql.streaming.numRecentProgressUpdates"
 
 
 @contextmanager
@@ -61,6 +62,8 @@ def replay_feed(spark: SparkSession, data_dir: str, out_dir: str, run, topics=No
     staging, stream_dir = f"{out_dir}/_replay/staged", f"{out_dir}/_replay/stream"
     with replay_partitions(spark):
         slices = replay.stage_slices(spark, feed, staging, slice_width)
+        # A query's progress must hold all of its triggers, with those that have no input.
+        spark.conf.set(PROGRESS_KEPT, str(max(int(spark.conf.get(PROGRESS_KEPT)), 4 * len(slices))))
         files = -(-max(slices.values(), default=1) // file_messages)
         numbers = list(slices)
         for part in (numbers[: len(numbers) // 2], numbers[len(numbers) // 2:]):
@@ -134,7 +137,7 @@ def watermark_dropped_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def progress_rows(query) -> list[tuple]:
     """Per trigger with input: batch id, the source's log offset, watermark, and rows dropped by the watermark."""
-    return [(int(p.batchId), int(json.loads(p.sources[0].endOffset)["logOffset"]), p.eventTime.get("watermark"),
+    return [(int(p.batchId), int(re.search(r"logOffset\W+(\d+)", str(p.sources[0].endOffset))[1]), p.eventTime.get("watermark"),
              sum(int(op.numRowsDroppedByWatermark or 0) for op in p.stateOperators))
             for p in query.recentProgress if p.numInputRows]
 
