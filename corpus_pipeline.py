@@ -14,13 +14,12 @@ from pyspark.sql import functions as F
 
 from lakewarden.llm import exact_dedup, mixing, sentencepiece_codec, simhash_dedup, toxicity
 from lakewarden.llm.common import lake_table, stored
-
-TOXIC_FROM = 0.3
+from lakewarden.llm.queries import TOXIC_FROM, toxicity_model
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, lake_dir: str) -> DataFrame:
     """Keep documents whose toxicity score is below the threshold."""
-    model = toxicity.fit(docs, lake_table(spark, lake_dir, "labels"), "doc_id", "text")
+    model = toxicity_model(spark, docs, lake_dir)
     return docs.where(toxicity.toxicity(F.col("text"), model) < TOXIC_FROM)
 
 

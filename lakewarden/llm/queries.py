@@ -86,7 +86,8 @@ def _held_out(doc_id: str) -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2
 
 
-def _toxicity_model(spark: SparkSession, docs: DataFrame, lake_dir: str) -> toxicity.ToxicityModel:
+def toxicity_model(spark: SparkSession, docs: DataFrame, lake_dir: str) -> toxicity.ToxicityModel:
+    """A model for ``docs``, fitted without the quarter of the labels that is held out to judge it."""
     labels = lake_table(spark, lake_dir, "labels").where(~_held_out("doc_id"))
     return toxicity.fit(docs, labels, "doc_id", "text")
 
@@ -94,7 +95,7 @@ def _toxicity_model(spark: SparkSession, docs: DataFrame, lake_dir: str) -> toxi
 def toxicity_scores(spark: SparkSession, lake_dir: str) -> DataFrame:
     """A toxicity score for each document, from a model that never saw the held-out labels."""
     docs = lake_table(spark, lake_dir, "documents")
-    model = _toxicity_model(spark, docs, lake_dir)
+    model = toxicity_model(spark, docs, lake_dir)
     return docs.select("doc_id", _held_out("doc_id").alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score")) \
         .withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
