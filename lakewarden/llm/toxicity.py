@@ -90,14 +90,17 @@ def clause_patterns(text: str, words: ahocorasick.Automaton) -> Iterator[str]:
 
 
 def _classes(clause: str, words: ahocorasick.Automaton) -> str:
-    """The class letter of each word of a clause; other words are dots."""
-    hits = {}
+    """The class letters of a clause in order; other words are dots.
+
+    Insults and threats stand at their own places, as they may follow an apostrophe inside a word.
+    """
+    letters = {m.start(): "t" if m[0] in TARGETS else "n" if m[0] in NEGATIONS else "r" if m[0] in REPORTS else "."
+               for m in _LETTERS.finditer(clause)}
     for last, (kind, word, open_end) in words.iter(clause):
         begin = last + 1 - len(word)
         if not (begin and clause[begin - 1].isalpha()) and (open_end or not clause[last + 1: last + 2].isalpha()):
-            hits[begin] = kind
-    return "".join(hits.get(m.start()) or ("t" if m[0] in TARGETS else "n" if m[0] in NEGATIONS
-                                           else "r" if m[0] in REPORTS else ".") for m in _LETTERS.finditer(clause))
+            letters[begin] = kind
+    return "".join(letters[begin] for begin in sorted(letters))
 
 
 def score(text: str, model: ToxicityModel, words: ahocorasick.Automaton) -> float:

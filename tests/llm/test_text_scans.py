@@ -96,7 +96,8 @@ def test_toxicity_on_held_out_texts(spark):
 
 @pytest.mark.parametrize("text, pattern", [
     ("you are a moron", "aimed"), ("a moron", "insult"), ("she is not a moron", "negated"),
-    ("he said: moron", "reported"), ("I will hurt you", "threat"), ("oxymorons abound", None)])
+    ("he said: moron", "reported"), ("I will hurt you", "threat"), ("oxymorons abound", None),
+    ("l'moron", "insult"), ("tu es l'moron", "aimed"), ("½moron", "insult")])
 def test_grammar(text, pattern):
     model = toxicity.ToxicityModel(("moron",), {name: weight for name, _, weight in toxicity.GRAMMAR}, 0.0)
     assert next(toxicity.clause_patterns(text, model.automaton()), None) == pattern
