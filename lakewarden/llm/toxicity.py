@@ -114,8 +114,8 @@ def score(text: str, model: ToxicityModel, words: ahocorasick.Automaton) -> floa
 
 
 def _features(text: str) -> set[str]:
-    """A text's words, and beginnings of longer words marked by a star."""
-    words = {w for w in _LETTERS.findall(text.lower()) if len(w) > 3}
+    """A text's words, their parts around an apostrophe, and beginnings of longer words marked by a star."""
+    words = {part for w in _LETTERS.findall(text.lower()) for part in (w, *w.split("'"))}
     return words | {w[:n] + "*" for n in STEMS for w in words if len(w) > n}
 
 

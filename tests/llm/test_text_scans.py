@@ -94,6 +94,15 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.fit(docs, labels.limit(0), "doc_id", "text").insults == ()
 
 
+def test_short_insults_are_learned(spark):
+    """Made-up texts: "zog" marks the toxic ones, and "t" occurs in clean ones only after an apostrophe."""
+    texts = [f"w{'abcdefghij'[i % 10]} " + ("l'zog t" if i % 5 == 0 else "don't") for i in range(300)]
+    docs = spark.createDataFrame([(i, f"{t} {i}", 0, "") for i, t in enumerate(texts)], DOCS)
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(300)], "doc_id long, toxic int")
+    insults = toxicity.fit(docs, labels, "doc_id", "text").insults
+    assert "zog" in insults and "t" not in insults
+
+
 @pytest.mark.parametrize("text, pattern", [
     ("you are a moron", "aimed"), ("a moron", "insult"), ("she is not a moron", "negated"),
     ("he said: moron", "reported"), ("I will hurt you", "threat"), ("oxymorons abound", None),
