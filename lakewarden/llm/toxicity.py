@@ -120,7 +120,7 @@ def _features(text: str) -> set[str]:
 
 
 def _feature_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """For each task, in how many toxic and other texts a feature occurs; only features of toxic texts matter."""
+    """For each task, in how many toxic and other texts a feature occurs."""
     toxic: dict[str, int] = {}
     other: dict[str, int] = {}
     for batch in batches:
@@ -128,9 +128,10 @@ def _feature_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             counts = toxic if label else other
             for f in _features(text):
                 counts[f] = counts.get(f, 0) + 1
-    names = list(toxic.keys() | {f for f, n in other.items() if n > 1})
-    yield pd.DataFrame({"feature": names, "toxic": [toxic.get(f, 0) for f in names],
-                        "other": [other.get(f, 0) for f in names]})
+    names = list(toxic.keys() | other.keys())
+    for i in range(0, len(names), 100_000):
+        part = names[i: i + 100_000]
+        yield pd.DataFrame({"feature": part, "toxic": [toxic.get(f, 0) for f in part], "other": [other.get(f, 0) for f in part]})
 
 
 def _least_shingles(texts: pa.Array) -> pa.Array:

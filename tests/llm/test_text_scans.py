@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from lakewarden.llm import personal_data, secrets_scan, toxicity, web_archive
@@ -103,6 +104,13 @@ def test_short_insults_are_learned(spark):
     assert "zog" in insults and "t" not in insults
 
 
+def test_feature_counts_add_up_over_tasks():
+    """A word that each task sees in one clean text only still counts as often as there are tasks."""
+    tasks = [pd.DataFrame({"text": ["fine", "zog"], "toxic": [0, 1]})] * 3
+    counts = pd.concat([part for task in tasks for part in toxicity._feature_counts(iter([task]))])
+    assert counts.groupby("feature")[["toxic", "other"]].sum().T.to_dict("list") == {"fine": [0, 3], "zog": [3, 0]}
+
+
 @pytest.mark.parametrize("text, pattern", [
     ("you are a moron", "aimed"), ("a moron", "insult"), ("she is not a moron", "negated"),
     ("he said: moron", "reported"), ("I will hurt you", "threat"), ("oxymorons abound", None),
