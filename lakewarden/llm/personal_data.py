@@ -3,7 +3,8 @@
 Spans in a known format are seeds. The words before them are lexical patterns;
 a pattern is trusted as far as the identifiers that follow it are known ones.
 Trusted patterns make further identifiers known, and those make further
-patterns trusted, over a few rounds on the graph of patterns and instances.
+patterns trusted, in rounds on the graph of patterns and instances until no
+pattern is added. A known identifier counts wherever it stands.
 Everything runs on Spark's own functions.
 """
 
@@ -89,44 +90,45 @@ def _unknown(text: Column, known: Column) -> Column:
         known, lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"])))
 
 
-def trusted_patterns(spans: DataFrame, rounds: int = 3, least_known: int = 5, trust: float = 0.8) -> DataFrame:
-    """(pattern, found_kind, n): patterns that lead to identifiers of one kind.
+def trusted_patterns(spans: DataFrame, least_known: int = 5, trust: float = 0.8) -> tuple[DataFrame, DataFrame]:
+    """Patterns that lead to identifiers of one kind (pattern, found_kind, n), and known identifiers (value, now, n).
 
     ``spans`` has kind, value and pattern; kind "other" is not known yet. A
     pattern is trusted when at least ``least_known`` different known values
     follow it, and they are the share ``trust`` of all different values that do.
     The values it leads to are then known too, with its kind. ``n`` counts the
-    spans of a pattern.
+    spans of a pattern or value.
     """
     edges = stored(spans.where("pattern != ''").groupBy("pattern", "value").agg(
         F.min(F.when(F.col("kind") != "other", F.col("kind"))).alias("kind"), F.count("*").alias("n")), "personal-edges")
     found = None
-    for _ in range(rounds):
+    while True:
         scored = edges.groupBy("pattern").agg(
             F.mode("kind", deterministic=True).alias("found_kind"), F.count("kind").alias("known"),
             F.count("*").alias("values"), F.sum("n").alias("n"))
         patterns = stored(scored.where((F.col("known") >= least_known) & (F.col("known") >= trust * F.col("values")))
                           .select("pattern", "found_kind", "values", "n"), "personal-patterns")
         size = patterns.count()
-        if size == found:
-            break
+        if size == found:  # patterns are only ever added, so these are the same
+            return patterns.select("pattern", "found_kind", "n"), values.select("value", "now", "n")
         found = size
         # A value learned after one pattern is known after every other.
         learned = attach_groups(edges, patterns, ["pattern"], "values", "found_kind", F.xxhash64("value"), edges.count())
         values = stored(learned.groupBy("value").agg(
-            F.coalesce(F.min("kind"), F.min("found_kind")).alias("now"), F.count("*").alias("places"))
+            F.coalesce(F.min("kind"), F.min("found_kind")).alias("now"), F.count("*").alias("places"),
+            F.sum("n").alias("n"))
             .where("now is not null"), "personal-values")
         edges = stored(attach_groups(edges, values, ["value"], "places", "now", F.xxhash64("pattern"), edges.count())
                        .select("pattern", "value", F.coalesce("kind", "now").alias("kind"), "n"), "personal-edges")
-    return patterns.select("pattern", "found_kind", "n")
 
 
 def personal_spans(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(id, known, found) for every row of ``docs``: spans in a known format, and those that patterns gave away.
 
     The whole text counts, and null is the empty text. ``found`` spans carry the
-    kind that their pattern leads to, and never overlap known ones. Rows with
-    equal id and equal spans share what is found in them.
+    kind that their pattern leads to, or else that of the same identifier in
+    other places, and never overlap known ones. Rows with equal id and equal
+    spans share what is found in them.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     known = docs.select(F.col(id_col).alias(id_col), text.alias("__text"), formatted(text).alias("known"))
@@ -134,11 +136,13 @@ def personal_spans(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                   .withColumn("row", F.xxhash64(id_col, "known", "unknown")), "personal-spans")
 
     spans = rows.select(F.explode(F.concat("known", "unknown")).alias("s")).select("s.kind", "s.value", "s.pattern")
-    patterns = trusted_patterns(spans)
+    patterns, values = trusted_patterns(spans)
     # Equal rows would find everything twice.
     open_spans = rows.where(F.size("unknown") > 0).select("row", F.explode("unknown").alias("s")).distinct().select(
-        "row", "s", F.col("s.pattern").alias("pattern"))
+        "row", "s", F.col("s.pattern").alias("pattern"), F.col("s.value").alias("value"))
     named = attach_groups(open_spans, patterns, ["pattern"], "n", "found_kind", F.col("row"), rows.count())
+    named = attach_groups(named, values, ["value"], "n", "now", F.col("row")).withColumn(
+        "found_kind", F.coalesce("found_kind", "now"))
     found = named.where("found_kind is not null").groupBy("row").agg(F.sort_array(F.collect_list(
         F.struct("s.start", "s.end", F.col("found_kind").alias("kind"), "s.value"))).alias("found"))
     return rows.join(found, "row", "left").select(

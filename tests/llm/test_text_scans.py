@@ -52,6 +52,20 @@ def test_patterns_discover_other_identifiers(spark):
     assert personal_data.personal_spans(docs.limit(0), "doc_id", "text").collect() == []
 
 
+def test_learned_identifiers_are_found_everywhere(spark):
+    """Each made-up code is known only through the one before it, and the last one also stands after other words."""
+    phones = [f"+1 555 0010{i}" for i in range(5)]
+    codes = [f"ab/{i}2345" for i in range(7)]
+    texts = [f"{'abcdefg'[i]} code {value}" for i, code in enumerate(codes)
+             for value in [*phones[:4], codes[i - 1] if i else phones[4], code]]
+    texts += [f"{codes[-1]} or room {codes[-1]}", "room cd/12345"]
+    docs = spark.createDataFrame([(i, t, 0, "") for i, t in enumerate(texts)], DOCS)
+    found = {r.doc_id: [(s.kind, s.value) for s in r.found] for r in personal_data.personal_spans(docs, "doc_id", "text").collect()}
+    assert found[len(texts) - 2] == [("phone", codes[-1])] * 2
+    assert found[len(texts) - 1] == []
+    assert {v for spans in found.values() for _, v in spans} == set(codes)
+
+
 def test_secrets_and_their_complements(spark):
     """All credentials are made up."""
     key = "Zx9Qw3Er5Ty7Ui1Op2As4Df6Gh"
