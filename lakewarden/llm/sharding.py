@@ -44,11 +44,15 @@ def _hypergeometric(rng: np.random.Generator, good: int, bad: int, drawn: int) -
         return drawn
     if good + bad < 1_000_000_000:
         return int(rng.hypergeometric(good, bad, drawn))
-    # For such counts the normal limit is exact to less than one row in its spread.
+    # NumPy takes no such counts. Weights follow from the ratios of neighbours; those left out are below a double's precision.
     total = good + bad
-    mean = drawn * good / total
-    spread = (mean * (bad / total) * ((total - drawn) / max(1, total - 1))) ** 0.5
-    return int(min(good, drawn, max(0, drawn - bad, round(rng.normal(mean, spread)))))
+    spread = (drawn * (good / total) * (bad / total) * ((total - drawn) / (total - 1))) ** 0.5
+    mode, reach = (good + 1) * (drawn + 1) // (total + 2), int(12 * spread) + 60
+    least, most = max(0, drawn - bad, mode - reach), min(good, drawn, mode + reach)
+    k = np.arange(least, most)
+    logs = np.append(0.0, np.cumsum(np.log((good - k) / (k + 1)) + np.log((drawn - k) / (bad - drawn + k + 1))))
+    weights = np.cumsum(np.exp(logs - logs.max()))
+    return least + int(np.searchsorted(weights, rng.random() * weights[-1], side="right"))
 
 
 def even_sizes(rows: int, shards: int) -> list[int]:

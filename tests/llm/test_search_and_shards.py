@@ -45,6 +45,15 @@ def test_exchange_matrix_adds_up_and_follows_the_distribution():
     assert draws[:, 0, 0].var() == pytest.approx(40 * 0.34 * 0.66 * 60 / 99, rel=0.25)
 
 
+def test_counts_follow_the_distribution_beyond_a_billion_rows():
+    rng = np.random.default_rng(5)
+    rare = np.array([sharding._hypergeometric(rng, 1_000_000, 1_999_000_000, 1000) for _ in range(4000)])
+    assert [(rare == k).mean() for k in range(3)] == pytest.approx([0.6065, 0.3033, 0.0758], abs=0.03)
+    half = np.array([sharding._hypergeometric(rng, 10**9, 10**9, 10**6) for _ in range(2000)])
+    assert half.mean() == pytest.approx(500_000, abs=60) and half.var() == pytest.approx(249_875, rel=0.15)
+    assert sharding._hypergeometric(rng, 10**9, 5, 10**9 + 5) == 10**9
+
+
 def test_shards_are_even_gapless_and_repeatable(spark):
     rows = spark.createDataFrame([(None if i % 97 == 0 else i % 700, "x", i % 3) for i in range(1000)],
                                  "doc_id long, shard string, n int")
