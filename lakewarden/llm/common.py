@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -97,3 +99,17 @@ def slices(texts: pa.Array, most_bytes: int = 4_000_000) -> Iterator[list[str]]:
             batch, size = [], 0
     if batch:
         yield batch
+
+
+def batch_slices(batches: Iterable[pa.RecordBatch], text: int, most_bytes: int = 8_000_000) -> Iterator[pa.RecordBatch]:
+    """The rows of all ``batches``, in parts whose texts (column number ``text``) have about ``most_bytes`` each.
+
+    A longer text has a part of its own. Empty batches give none.
+    """
+    for batch in batches:
+        sizes = pc.binary_length(batch.column(text)).fill_null(0).to_numpy(zero_copy_only=False)
+        part = np.cumsum(sizes, dtype=np.int64) // most_bytes
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+        for a, b in zip(cuts, cuts[1:], strict=False):
+            if a < b:
+                yield batch.slice(a, b - a)

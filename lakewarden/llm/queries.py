@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from lakewarden.llm import (
     exact_dedup,
+    fill_in_middle,
     mixing,
     personal_data,
     secrets_scan,
     sentencepiece_codec,
     sharding,
     simhash_dedup,
+    source_divergence,
     topk_search,
     toxicity,
     web_archive,
@@ -127,3 +129,15 @@ def secret_spans(spark: SparkSession, lake_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Groups of documents whose fingerprints differ in at most two bits."""
     return simhash_dedup.near_duplicates(lake_table(spark, lake_dir, "documents"), "doc_id", "text", words=3)
+
+
+def middle_last(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Where each document is cut for filling in the middle, and digests of the result and of the way back."""
+    found = fill_in_middle.fill_in_middle(lake_table(spark, lake_dir, "documents"), "doc_id", "text")
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def source_differences(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart in their words, and the words typical of each."""
+    return source_divergence.source_divergence(lake_table(spark, lake_dir, "documents"))
