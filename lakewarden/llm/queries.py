@@ -18,6 +18,7 @@ from lakewarden.llm import (
     sharding,
     simhash_dedup,
     source_divergence,
+    substring_dedup,
     topk_search,
     toxicity,
     web_archive,
@@ -141,3 +142,9 @@ def middle_last(spark: SparkSession, lake_dir: str) -> DataFrame:
 def source_differences(spark: SparkSession, lake_dir: str) -> DataFrame:
     """How far the sources of each language lie apart in their words, and the words typical of each."""
     return source_divergence.source_divergence(lake_table(spark, lake_dir, "documents"))
+
+
+def passages_removed(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """How many words of each document stand in passages that an earlier one has, and a digest of the others."""
+    found = substring_dedup.without_repeated_passages(lake_table(spark, lake_dir, "documents"), "doc_id", "text")
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
