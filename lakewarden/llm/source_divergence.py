@@ -24,7 +24,7 @@ BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 #: Added to every count, so that a term that a source lacks has a share as well.
 SMOOTHING = 5
 #: Counts in the table of one shard.
-SHARD_CELLS = 4_000_000
+SHARD_CELLS = 500_000
 COUNTS = "lang string, source string, term string, occurrences long, documents long"
 PARTS = pa.schema([("lang", pa.string()), ("source", pa.string()), ("part", pa.string()), ("item", pa.string()),
                    ("value", pa.int64())])
