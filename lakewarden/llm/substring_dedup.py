@@ -29,7 +29,7 @@ GROUP_BYTES = 16_000_000
 #: Places are word numbers in a text. A run is ``length`` windows from ``start``, equal to those from ``source_start``.
 RUN = {"start": np.int32, "length": np.int32, "source": np.int64, "source_text": np.int32, "source_start": np.int32}
 _TYPES = {np.int32: ("int", pa.int32()), np.int64: ("long", pa.int64())}
-_RUN_ARRAYS = ", ".join(f"{name} array<{_TYPES[kind][0]}>" for name, kind in RUN.items())
+_RUN_COLUMNS = ", ".join(f"{name} {_TYPES[kind][0]}" for name, kind in RUN.items())
 _RUN_LIST = f"array<struct<{','.join(f'{name}:{_TYPES[kind][0]}' for name, kind in RUN.items())}>>"
 #: Columns of packed edges.
 EDGES = {"key": np.uint64, "check": np.uint8, "doc": np.int64, "text": np.int32, "place": np.int32}
@@ -106,15 +106,6 @@ def _copied_runs(found: Columns, is_copy: np.ndarray, source: np.ndarray) -> Col
                     "source_text": found["text"][source], "source_start": found["place"][source]})
 
 
-def _by_text(runs: Columns) -> dict[str, pa.Array]:
-    """Runs, sorted by document and text, as one row for each text."""
-    doc, text = runs["doc"], runs["text"]
-    begins = np.flatnonzero(np.append(True, (np.diff(doc) != 0) | (np.diff(text) != 0))) if len(doc) else np.zeros(0, np.int64)
-    offsets = pa.array(np.append(begins, len(doc)).astype(np.int32))
-    return {"doc": pa.array(doc[begins]), "text": pa.array(text[begins])} | {
-        name: pa.ListArray.from_arrays(offsets, pa.array(runs[name])) for name in RUN}
-
-
 def _packed(column: np.ndarray) -> bytes:
     return pa.compress(column.tobytes(), "zstd", asbytes=True)
 
@@ -129,20 +120,19 @@ def _runs_of_documents(docs: DataFrame, size: int, seed: int, word_hash: Hash) -
     """(doc, text, runs) for every text with passages that an earlier document has."""
     groups = max(1, -(-(docs.agg(F.sum(F.octet_length("value"))).first()[0] or 0) // GROUP_BYTES))
     schema = pa.schema([("group", pa.int32()), ("edges", pa.int32()), *[(name, pa.binary()) for name in EDGES],
-                        ("runs_doc", pa.int64()), ("runs_text", pa.int32()),
-                        *[(f"runs_{name}", pa.list_(_TYPES[kind][1])) for name, kind in RUN.items()]])
+                        *[(f"run_{name}", _TYPES[kind][1]) for name, kind in ({"doc": np.int64, "text": np.int32} | RUN).items()]])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batch_slices(batches, 2):
             found, deal = edges([t.as_py().encode() for t in part.column(2)], part.column(0).to_numpy(),
                                 part.column(1).to_numpy(), size, seed, word_hash)
             is_copy, source = compare(found)
-            runs = _by_text(_copied_runs(found, is_copy, source))
+            runs = _copied_runs(found, is_copy, source)
             group = (deal % np.uint64(groups)).astype(np.int32)
             yield pa.RecordBatch.from_pydict(
                 {"group": pa.array((np.arange(len(runs["doc"])) % groups).astype(np.int32))}
                 | {name: pa.nulls(len(runs["doc"]), schema.field(name).type) for name in ("edges", *EDGES)}
-                | {f"runs_{name}": values for name, values in runs.items()}, schema)
+                | {f"run_{name}": values for name, values in runs.items()}, schema)
             # Edges with an earlier source in this part have nothing more to ask.
             kept = np.flatnonzero(~is_copy)
             kept = kept[np.argsort(group[kept], kind="stable")]
@@ -160,27 +150,23 @@ def _runs_of_documents(docs: DataFrame, size: int, seed: int, word_hash: Hash) -
         found = {name: _unpacked(packed[name], sizes, kind) for name, kind in EDGES.items()}
         steps = np.split(found["place"], np.cumsum(sizes)[:-1]) if sizes else []
         found["place"] = np.concatenate([np.cumsum(s, dtype=np.int32) for s in steps] or [found["place"]])
-        runs = pa.table(_by_text(_copied_runs(found, *compare(found))))
-        return pa.concat_tables([runs, known.select([f"runs_{name}" for name in runs.column_names])
-                                .rename_columns(runs.column_names).cast(runs.schema)])
+        runs = pa.table(_copied_runs(found, *compare(found)))
+        return pa.concat_tables([runs, known.select([f"run_{name}" for name in runs.column_names]).rename_columns(runs.column_names)])
 
     types = {pa.int32(): "int", pa.int64(): "long", pa.binary(): "binary"}
-    ddl = ", ".join(f"`{f.name}` " + (f"array<{types[f.type.value_type]}>" if pa.types.is_list(f.type) else types[f.type])
-                    for f in schema)
+    ddl = ", ".join(f"`{f.name}` {types[f.type]}" for f in schema)
     parts = docs.select("doc", "text", "value").mapInArrow(pack, ddl).groupBy("group").applyInArrow(
-        merge, f"doc long, text int, {_RUN_ARRAYS}")
+        merge, f"doc long, text int, {_RUN_COLUMNS}")
 
     @F.arrow_udf(_RUN_LIST)
-    def paths(*columns: pa.Array) -> pa.Array:
-        return pa.array([_rows(compact({name: c[i].values.to_numpy() for name, c in zip(RUN, columns, strict=True)}))
-                         for i in range(len(columns[0]))], pa.list_(pa.struct([(n, _TYPES[k][1]) for n, k in RUN.items()])))
-
-    return parts.groupBy("doc", "text").agg(F.collect_list(F.struct(*RUN)).alias("parts")).select(
-        "doc", "text", paths(*[F.flatten(F.col("parts")[name]) for name in RUN]).alias("runs"))
-
-
-def _rows(runs: Columns) -> list[dict]:
-    return [dict(zip(runs, values, strict=True)) for values in zip(*(c.tolist() for c in runs.values()), strict=True)]
+    def paths(parts: pa.Array) -> pa.Array:
+        joined = [compact({name: part.values.field(name).to_numpy() for name in RUN}) for part in parts]
+        offsets = np.cumsum([0, *(len(runs["start"]) for runs in joined)], dtype=np.int32)
+        columns = [pa.array(np.concatenate([np.zeros(0, kind), *(runs[name] for runs in joined)]).astype(kind)) for name, kind in RUN.items()]
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(columns, list(RUN)))
+
+    return parts.groupBy("doc", "text").agg(F.collect_list(F.struct(*RUN)).alias("runs")).select(
+        "doc", "text", paths("runs").alias("runs"))
 
 
 def _false_runs(docs: DataFrame, runs: DataFrame, size: int) -> int:
