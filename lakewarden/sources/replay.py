@@ -40,3 +40,13 @@ def release_slice(spark: SparkSession, staging: str, stream_dir: str, number: in
     """Append one slice to the stream's input folder, as up to ``files`` files of ``files`` tasks."""
     (spark.read.schema(STAGED_SCHEMA).parquet(staging).filter(F.col("_slice") == F.lit(number)).drop("_slice")
      .repartition(files).write.mode("append").parquet(stream_dir))
+
+
+def release_heartbeat(spark: SparkSession, staging: str, stream_dir: str, topics, after: timedelta) -> None:
+    """Append one message without a value for each of ``topics``, which arrived so long ``after`` the last staged one."""
+    last = spark.read.schema(STAGED_SCHEMA).parquet(staging).agg(F.max(F.unix_micros("arrived_at"))).first()[0]
+    (spark.createDataFrame([(t,) for t in topics], "topic string").select(
+        "topic", F.lit(0).alias("kafka_partition"), F.lit(2**63 - 1).alias("kafka_offset"), F.lit("").alias("msg_key"),
+        F.lit(None).cast("binary").alias("value"),
+        F.timestamp_micros(F.lit(last + after // timedelta(microseconds=1))).alias("arrived_at"))
+     .coalesce(1).write.mode("append").parquet(stream_dir))

@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewarden.functions.columns import micros_between
-from lakewarden.functions.envelope import ORDERS
-from lakewarden.operators import detect as det
+from lakewarden.functions.envelope import ORDER_ITEMS, ORDERS, PAYMENTS
 from lakewarden.operators.consolidate import WATERMARK, consolidate, consolidation_input, score_changes
 from lakewarden.operators.decode import decode_topic, distinct_messages, topic_slice
 from lakewarden.operators.ledger import opening_stock
@@ -28,9 +27,12 @@ from lakewarden.sources.feed import read_changes, read_feed, read_inventory
 from lakewarden.streaming import detectors as sd
 from lakewarden.streaming.cleanse import DOUBTFUL, GROUP_KEYS, OrderStreamCleanse, late_kind, window_end
 from lakewarden.streaming.landing import BronzeLanding, FeedMerge
+from lakewarden.streaming.stock_ledger import StockLedger
 
 #: Arrival time that one trigger of a replay covers.
 SLICE_WIDTH = timedelta(days=1)
+#: From the last message of a replay to the heartbeat that follows: more than any detector waits.
+HEARTBEAT = timedelta(days=1)
 #: Messages in one file of a replay.
 FILE_MESSAGES = 500_000
 PROGRESS_KEPT = "spark.sql.streaming.numRecentProgressUpdates"
@@ -53,9 +55,14 @@ def replay_partitions(spark: SparkSession, partitions: int | None = None):
         spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
-def replay_feed(spark: SparkSession, data_dir: str, out_dir: str, run, topics=None,
-                slice_width: timedelta = SLICE_WIDTH, file_messages: int = FILE_MESSAGES) -> None:
-    """Stage the feed, then call ``run(source)`` over the first half of its slices and again over the rest."""
+def replay_feed(spark: SparkSession, data_dir: str, out_dir: str, run, topics=None, slice_width: timedelta = SLICE_WIDTH,
+                file_messages: int = FILE_MESSAGES, heartbeat: timedelta | None = None) -> None:
+    """Stage the feed, then call ``run(source)`` over the first half of its slices and again over the rest.
+
+    With ``heartbeat``, a third call reads one empty message of each topic, as a
+    connector sends on a quiet topic, so much later than the last one. It closes
+    what waits for time to pass.
+    """
     feed = read_feed(spark, data_dir)
     if topics:
         feed = feed.filter(F.col("topic").isin(list(topics)))
@@ -66,11 +73,18 @@ def replay_feed(spark: SparkSession, data_dir: str, out_dir: str, run, topics=No
         spark.conf.set(PROGRESS_KEPT, str(max(int(spark.conf.get(PROGRESS_KEPT)), 4 * len(slices))))
         files = -(-max(slices.values(), default=1) // file_messages)
         numbers = list(slices)
+
+        def run_released() -> None:
+            run(read_changes(spark, "parquet", {"maxFilesPerTrigger": str(files)}, stream_dir))
+
         for part in (numbers[: len(numbers) // 2], numbers[len(numbers) // 2:]):
             for number in part:
                 replay.release_slice(spark, staging, stream_dir, number, files)
             if part:
-                run(read_changes(spark, "parquet", {"maxFilesPerTrigger": str(files)}, stream_dir))
+                run_released()
+        if heartbeat and numbers:
+            replay.release_heartbeat(spark, staging, stream_dir, topics, heartbeat)
+            run_released()
 
 
 def run_order_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> OrderStreamCleanse:
@@ -189,32 +203,11 @@ def _append(df: DataFrame, path: str, checkpoint: str) -> None:
      .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
 
 
-def _drain(spark: SparkSession, twin: DataFrame, path: str, keys: list[str]) -> DataFrame:
-    """Add what a bounded replay left open: the batch twin's rows the stream has not emitted.
-
-    The stream emits only settled rows, so its rows are final; the twin over
-    the whole staged input supplies the rest (an anti-join on the finding's
-    key). The drained rows get a folder of their own beside the stream's,
-    whose folder is listed by its sink log; overwriting it makes a rerun of
-    the drain harmless.
-    """
-    found = spark.read.parquet(path)
-    twin.join(found.select(*keys), keys, "left_anti").write.mode("overwrite").parquet(f"{path}_drained")
-    return found.unionByName(spark.read.parquet(f"{path}_drained").select(*found.columns))
-
-
-def _replay_source(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The replayed messages, read as a table."""
-    return spark.read.schema(replay.STAGED_SCHEMA).parquet(f"{out_dir}/_replay/staged").drop("_slice")
-
-
-def _run_on_first_changes(spark: SparkSession, data_dir: str, name: str, detector, twin,
-                          keys: list[str], changes=sd.order_changes) -> DataFrame:
-    """Two chained streams: first changes per order into a table, then the detector over that table.
+def _run_on_first_changes(spark: SparkSession, data_dir: str, name: str, detector, topics=(ORDERS.topic,), ops=None) -> DataFrame:
+    """Two chained streams: first changes per order into a table, then ``detector(first, source)`` over that table.
 
     The first stream writes one folder for each trigger, so a repeated trigger
-    replaces its own rows. At the end of the replay, ``twin(first_changes)``
-    gives what is still open.
+    replaces its own rows.
     """
     out_dir = run_folder(spark, name)
     first, findings = f"{out_dir}/first_changes", f"{out_dir}/findings"
@@ -222,69 +215,40 @@ def _run_on_first_changes(spark: SparkSession, data_dir: str, name: str, detecto
     def write_trigger(rows: DataFrame, batch_id: int) -> None:
         rows.write.mode("overwrite").parquet(f"{first}/{batch_id}")
 
-    def written(reader) -> DataFrame:
-        return sd.settled_first_changes(
-            reader.schema(sd.FIRST_SCHEMA).option("recursiveFileLookup", "true").parquet(first))
-
-    def run(src):
-        (sd.first_changes(changes(src)).writeStream.outputMode("update").foreachBatch(write_trigger)
+    def run(source: DataFrame) -> None:
+        (sd.first_changes(sd.order_changes(source, ops)).writeStream.outputMode("update").foreachBatch(write_trigger)
          .option("checkpointLocation", f"{out_dir}/_checkpoints/first").trigger(availableNow=True)
          .start().awaitTermination())
-        _append(detector(written(spark.readStream)), findings, f"{out_dir}/_checkpoints/{name}")
-
-    replay_feed(spark, data_dir, out_dir, run, topics=["cdc.public.orders"])
-    return _drain(spark, twin(written(spark.read)), findings, keys)
-
-
-def _bursts_twin(first: DataFrame) -> DataFrame:
-    return det.windowed_counts(first.filter(F.col("created_at").isNotNull()), "created_at", "10 seconds", 10)
+        written = spark.readStream.schema(sd.FIRST_SCHEMA).option("recursiveFileLookup", "true").parquet(first)
+        _append(detector(written, source), findings, f"{out_dir}/_checkpoints/{name}")
 
-
-def _pairs_twin(first: DataFrame) -> DataFrame:
-    return det.double_submits(first, gap_us=sd.GAP_US, bucket_us=sd.BUCKET_US)
+    replay_feed(spark, data_dir, out_dir, run, topics=topics, heartbeat=HEARTBEAT)
+    return spark.read.parquet(findings)
 
 
 def stream_order_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed 10-second creation windows with at least ten orders, found by the streaming detector."""
-    return _run_on_first_changes(spark, data_dir, "stream_order_bursts", sd.order_bursts, _bursts_twin,
-                                 ["window_start"], sd.timed_order_changes)
+    return _run_on_first_changes(spark, data_dir, "stream_order_bursts", lambda first, _: sd.order_bursts(first))
 
 
 def stream_double_submits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Double submits found by the streaming detector, each emitted once."""
-    return _run_on_first_changes(spark, data_dir, "stream_double_submits", sd.double_submits, _pairs_twin,
-                                 ["order_id"])
-
-
-def _run_keyed(spark: SparkSession, data_dir: str, name: str, build, twin, topics,
-               keys: list[str]) -> DataFrame:
-    """Replay the feed (with a restart) through a keyed detector; drain the open tail with its twin."""
-    out_dir = run_folder(spark, name)
-    path = f"{out_dir}/findings"
-    replay_feed(spark, data_dir, out_dir,
-                       lambda src: _append(build(src), path, f"{out_dir}/_checkpoints/{name}"),
-                       topics=topics)
-    return _drain(spark, twin(_replay_source(spark, out_dir)), path, keys)
+    return _run_on_first_changes(spark, data_dir, "stream_double_submits", lambda first, _: sd.double_submits(first))
 
 
 def stream_unpaid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders with no payment arriving within 30 minutes of the order's arrival."""
-    def twin(source):
-        return sd.batch_unpaid_orders(sd.order_and_payment_events(source))
-    return _run_keyed(spark, data_dir, "stream_unpaid_orders",
-                      lambda src: sd.unpaid_orders(sd.order_and_payment_events(src)), twin,
-                      ["cdc.public.orders", "cdc.public.payments"], ["order_id"])
+    return _run_on_first_changes(
+        spark, data_dir, "stream_unpaid_orders", lambda first, source: sd.unpaid_orders(first, sd.payment_arrivals(source)),
+        (ORDERS.topic, PAYMENTS.topic), ("c", "r"))
 
 
 def stream_stock_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock balance each order leaves, deducted per product in arrival order by the stream."""
-    opening = opening_stock(read_inventory(spark, data_dir))
-
-    def twin(source):
-        return sd.batch_stock_balances(sd.order_lines(source, opening))
-    return _run_keyed(spark, data_dir, "stream_stock_balances",
-                      lambda src: sd.stock_balances(sd.order_lines(src, opening)), twin,
-                      ["cdc.public.order_items"], ["product_id", "order_id"])
+    ledger = StockLedger(spark, run_folder(spark, "stream_stock_balances"), opening_stock(read_inventory(spark, data_dir)))
+    replay_feed(spark, data_dir, ledger.out, ledger.run, topics=[ORDER_ITEMS.topic])
+    ledger.close()
+    return ledger.balances()
 
 
 def stream_late_changes(spark: SparkSession, data_dir: str) -> DataFrame:

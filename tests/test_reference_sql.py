@@ -21,6 +21,7 @@ def test_batch_job_matches_reference(spark, name, folder):
 
 
 @pytest.mark.parametrize("name", sorted(n for n in STREAM_JOBS if n in WITH_SQL))
-def test_stream_job_matches_reference(spark, name):
-    data_dir = lake("sf0.001")
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_stream_job_matches_reference(spark, name, folder):
+    data_dir = lake(folder)
     assert_same_rows(STREAM_JOBS[name](spark, data_dir), reference_sql(name), data_dir)
