@@ -18,6 +18,10 @@ the consolidation can have seen, and marks such changes ``doubtful``: they go
 both ways. That is harmless, because every measure is a maximum or a minimum.
 For the same reason the current view merges all versions of a group, so that a
 later trigger, which knows nothing of a fold, can't undo it.
+
+Each query has a commit log, and readers see complete triggers only. A fold notes
+which triggers it merges with before it starts, so a fold that comes again after
+a stop writes the same rows. It reads only the days that late changes touch.
 """
 
 from __future__ import annotations
@@ -27,12 +31,14 @@ import logging
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lakewarden.functions.columns import utc_date
 from lakewarden.functions.envelope import ORDERS
 from lakewarden.operators import decode as dec
 from lakewarden.operators.consolidate import (
     ORDER_MEASURES, WATERMARK, WINDOW, consolidate, consolidation_input, lateness_kind, score_changes,
 )
 from lakewarden.operators.rules import REASON, basic_rules, first_failure
+from lakewarden.streaming.commits import CommitLog
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +52,9 @@ SORTED_SCHEMA = ("kafka_partition int, kafka_offset long, op string, order_id lo
                  "kind string, letter string, route string, trigger long")
 ROUTED_SCHEMA = ("order_id long, shop_id long, is_swapped boolean, window_start timestamp, window_end timestamp, "
                  "final_status_score int, cust_id long, created_at timestamp, first_arrived_at timestamp, "
-                 f"{REASON} string, outcome string, batch_id long, pass int")
+                 f"{REASON} string, outcome string, window_date date, batch_id long, pass int")
+#: A day without rows, whose folder is always there.
+NO_DAY = "1970-01-01"
 #: Passes over the routed tables: the stream's own versions, then folded doubtful and late changes.
 STREAMED, DOUBTFUL, LATE = 0, 1, 2
 
@@ -86,10 +94,14 @@ class OrderStreamCleanse:
         self.out = out_dir.rstrip("/")
         self.watermark, self.width, self.delay_us = watermark, width, delay_us
         self.state_partitions = state_partitions
+        self.sort_log = CommitLog(spark, f"{self.out}/_log/sort", "newest timestamp")
+        self.stream_log = CommitLog(spark, f"{self.out}/_log/consolidate")
+        self.fold_input = CommitLog(spark, f"{self.out}/_log/fold_input", "through long")
+        self.fold_log = CommitLog(spark, f"{self.out}/_log/fold")
 
     @property
     def routed(self) -> str:
-        """Silver and quarantine rows, partitioned by outcome, trigger and pass."""
+        """Silver and quarantine rows, partitioned by outcome, day of the window, trigger and pass."""
         return f"{self.out}/routed"
 
     @property
@@ -110,18 +122,16 @@ class OrderStreamCleanse:
 
     def _create_tables(self) -> None:
         """Make empty tables where there are none, so that a query can start before there are rows."""
-        for path, schema, parts in ((self.sorted, SORTED_SCHEMA, ("route", "trigger")),
-                                    (self.routed, ROUTED_SCHEMA, ("outcome", "batch_id", "pass")),
-                                    (f"{self.out}/newest", "newest timestamp, trigger long", ("trigger",))):
-            self.spark.createDataFrame([], schema).write.mode("ignore").partitionBy(*parts).parquet(path)
+        self.spark.createDataFrame([], SORTED_SCHEMA).write.mode("ignore").partitionBy("route", "trigger").parquet(self.sorted)
+        (self.spark.createDataFrame([], ROUTED_SCHEMA).drop("outcome", "window_date", "batch_id", "pass")
+         .write.mode("ignore").parquet(f"{self.silver}/window_date={NO_DAY}/batch_id=-1/pass={STREAMED}"))
 
     # --- sort ------------------------------------------------------------------------------
 
     def sort_batch(self, batch: DataFrame, trigger: int) -> None:
         """foreachBatch sink: decode a trigger's messages once and write them by route."""
-        newest = self.spark.read.schema("newest timestamp, trigger long").parquet(f"{self.out}/newest")
-        known = {r.trigger: r.newest for r in newest.filter(F.col("trigger").isin(trigger - 1, trigger)).collect()}
-        if trigger in known:
+        last = self.sort_log.last()
+        if last is not None and last.trigger >= trigger:
             return  # written before a restart, and perhaps read since
         decoded = score_changes(dec.decode_messages(batch, ORDERS))
         taken = consolidation_input(decoded.filter("decodable")).withColumn("kind", late_kind(self.delay_us))
@@ -129,7 +139,7 @@ class OrderStreamCleanse:
         rows = taken.unionByName(letters).withColumn("letter", F.col("letter.value_text")).persist()
         try:
             seen = rows.filter(F.col("letter").isNull() & F.col("kind").isNull()).agg(F.max("created_at")).first()[0]
-            now = max((t for t in (seen, known.get(trigger - 1)) if t is not None), default=None)
+            now = max((t for t in (seen, last and last.newest) if t is not None), default=None)
             behind = F.unix_micros(window_end()) <= F.unix_micros(F.lit(now).cast("timestamp")) - F.lit(self.delay_us)
             route = (F.when(F.col("letter").isNotNull(), "dead_letter").when(F.col("kind").isNotNull(), "late")
                      .when(behind, "doubtful").otherwise("on_time"))
@@ -139,10 +149,7 @@ class OrderStreamCleanse:
              .partitionBy("route", "trigger").parquet(self.sorted))
         finally:
             rows.unpersist()
-        # Written last, this marks the trigger as complete.
-        (self.spark.createDataFrame([(now, trigger)], "newest timestamp, trigger long").coalesce(1)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("trigger").parquet(f"{self.out}/newest"))
+        self.sort_log.commit(trigger, now)
 
     def _sorted_stream(self, *routes: str) -> DataFrame:
         """Sorted changes as a stream. A trigger repeated after a stop replaces its files, and the new ones come again."""
@@ -154,29 +161,33 @@ class OrderStreamCleanse:
     def write_routed(self, tagged: DataFrame, batch_id: int, pass_no: int) -> tuple[int, int]:
         """Write tagged rows into the silver and quarantine tables in one job; return their counts.
 
-        Only the ``batch_id=N/pass=P`` folders are replaced (dynamic partition
+        Only the trigger's own folders are replaced (dynamic partition
         overwrite), so writing a trigger again replaces its earlier files.
         The counts are observed while the rows are written, not recomputed.
         """
         obs = Observation(f"routed_{batch_id}_{pass_no}")
         rows = (tagged.withColumn("outcome", F.when(F.col(REASON).isNull(), F.lit("silver"))
                                   .otherwise(F.lit("quarantine")))
+                .withColumn("window_date", utc_date("window_start"))
                 .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
                 .withColumn("pass", F.lit(pass_no))
                 .observe(obs, F.count_if(F.col(REASON).isNull()).alias("silver_rows"),
                          F.count_if(F.col(REASON).isNotNull()).alias("quarantine_rows")))
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("outcome", "batch_id", "pass").parquet(self.routed))
+         .partitionBy("outcome", "window_date", "batch_id", "pass").parquet(self.routed))
         counts = obs.get
         return int(counts.get("silver_rows", 0) or 0), int(counts.get("quarantine_rows", 0) or 0)
 
     def route_batch(self, groups: DataFrame, batch_id: int) -> None:
-        """foreachBatch sink: tag, write both outputs, then the trigger's counts (its commit mark)."""
+        """foreachBatch sink: tag, write both outputs, then the trigger's counts."""
+        if self.stream_log.has(batch_id):
+            return
         silver_rows, quarantine_rows = self.write_routed(tag_basic(groups), batch_id, STREAMED)
         (self.spark.createDataFrame(
             [(int(batch_id), silver_rows, quarantine_rows, quarantine_rows > 0)],
             "batch_id bigint, silver_rows bigint, quarantine_rows bigint, alert boolean")
          .coalesce(1).write.mode("overwrite").parquet(f"{self.out}/batch_counts/batch={batch_id}"))
+        self.stream_log.commit(batch_id)
         if quarantine_rows:
             log.warning("batch %s: %s rows quarantined, %s clean", batch_id, quarantine_rows, silver_rows)
 
@@ -184,12 +195,27 @@ class OrderStreamCleanse:
 
     def fold_batch(self, changes: DataFrame, batch_id: int) -> None:
         """foreachBatch sink: merge late changes with the versions of their groups, and append the result."""
+        if self.fold_log.has(batch_id):
+            return
+        noted = self.fold_input.last()
+        if noted is None or noted.trigger < batch_id:
+            streamed = self.stream_log.last()
+            self.fold_input.commit(batch_id, -1 if streamed is None else streamed.trigger)
+            noted = self.fold_input.last()
         for pass_no, route in ((DOUBTFUL, "doubtful"), (LATE, "late")):
             groups = consolidate(changes.filter(F.col("route") == route), width=self.width).select(*OUTPUT_COLUMNS)
-            touched = groups.select(*GROUP_KEYS)
-            known = self.versions().filter(F.col("pass") <= pass_no).select(*OUTPUT_COLUMNS)
-            known = known.join(touched, [known[k].eqNullSafe(touched[k]) for k in GROUP_KEYS], "left_semi")
+            known = self.versions_to_fold(groups, batch_id, pass_no, noted.through)
             self.write_routed(tag_basic(merged_versions(known.unionByName(groups))), batch_id, pass_no)
+        self.fold_log.commit(batch_id)
+
+    def versions_to_fold(self, groups: DataFrame, batch_id: int, pass_no: int, through: int) -> DataFrame:
+        """What the tables held for ``groups`` when the fold began, and its own earlier passes."""
+        days = [str(r[0]) for r in groups.select(utc_date("window_start")).distinct().collect()]  # one row for each day
+        earlier = (F.col("batch_id") < batch_id) | (F.col("batch_id") == batch_id) & (F.col("pass") < pass_no)
+        known = self._routed(days).filter((F.col("pass") <= pass_no) & F.when(
+            F.col("pass") == STREAMED, F.col("batch_id") <= through).otherwise(earlier)).select(*OUTPUT_COLUMNS)
+        touched = groups.select(*GROUP_KEYS)
+        return known.join(touched, [known[k].eqNullSafe(touched[k]) for k in GROUP_KEYS], "left_semi")
 
     # --- running ---------------------------------------------------------------------------
 
@@ -227,17 +253,26 @@ class OrderStreamCleanse:
     # --- reading the outputs -----------------------------------------------------------------
 
     def versions(self) -> DataFrame:
-        """Every appended version with its (batch_id, pass); silver rows have a NULL reason."""
-        return self.spark.read.schema(ROUTED_SCHEMA).parquet(self.routed).drop("outcome")
+        """Every version that a complete trigger appended, with its (batch_id, pass); silver rows have a NULL reason."""
+        complete = F.when(F.col("pass") == STREAMED, self.stream_log.complete()).otherwise(self.fold_log.complete())
+        return self._routed().filter(complete).drop("outcome", "window_date")
+
+    def _routed(self, days: list[str] | None = None) -> DataFrame:
+        """The routed tables, or only the folders of some days, so that no others are even listed."""
+        folders = "" if days is None else f"/outcome=*/window_date={{{','.join([NO_DAY, *days])}}}"
+        return self.spark.read.schema(ROUTED_SCHEMA).option("basePath", self.routed).parquet(self.routed + folders)
 
     def late_changes(self) -> DataFrame:
         """The late side output, copies included, with ``kind``."""
-        return self.spark.read.schema(SORTED_SCHEMA).parquet(self.sorted).filter(F.col("route") == "late")
+        return self._sorted_table("late")
 
     def dead_letters(self) -> DataFrame:
         """Messages that could not be decoded."""
-        rows = self.spark.read.schema(SORTED_SCHEMA).parquet(self.sorted).filter(F.col("route") == "dead_letter")
-        return rows.select("kafka_partition", "kafka_offset", "arrived_at", F.col("letter").alias("value_text"))
+        return self._sorted_table("dead_letter").select("kafka_partition", "kafka_offset", "arrived_at", F.col("letter").alias("value_text"))
+
+    def _sorted_table(self, route: str) -> DataFrame:
+        rows = self.spark.read.schema(SORTED_SCHEMA).parquet(self.sorted).filter(F.col("route") == route)
+        return self.sort_log.visible(rows, "trigger")
 
     def current_view(self, through: int = LATE) -> DataFrame:
         """Each group as it stands, across both tables; ``through=DOUBTFUL`` leaves late output aside."""

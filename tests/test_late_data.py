@@ -9,7 +9,7 @@ from lakewarden.functions.envelope import ORDERS
 from lakewarden.operators.consolidate import consolidate, consolidation_input, score_changes
 from lakewarden.operators.decode import decode_topic
 from lakewarden.sources.feed import FEED_SCHEMA, read_changes
-from lakewarden.streaming.cleanse import DOUBTFUL, OUTPUT_COLUMNS, OrderStreamCleanse, tag_basic
+from lakewarden.streaming.cleanse import DOUBTFUL, LATE, OUTPUT_COLUMNS, OrderStreamCleanse, tag_basic
 
 
 def at(h, m):
@@ -66,3 +66,53 @@ def test_a_repeated_trigger_changes_nothing(spark, scratch):
     assert views[0] == views[1]
     assert len(views[0][2]) == 1
     assert job.current_view(DOUBTFUL).count() == 0 and job.current_view().first().final_status_score == 3
+
+
+def late_feed(spark):
+    """Changes of two days, with late ones for the second only."""
+    day = dt.timedelta(days=1)
+    early = [change(i, i, at(12, 0) - day, at(12, 1) - day) for i in range(3)]
+    return spark.createDataFrame(early + [change(10, 10, at(12, 0), at(12, 1)), change(11, 10, at(12, 0), at(12, 30), "SHIPPED")], FEED_SCHEMA)
+
+
+def test_a_fold_reads_only_the_days_it_touches(spark, scratch):
+    job = OrderStreamCleanse(spark, f"{scratch}/out", state_partitions=2)
+    late_feed(spark).coalesce(1).write.parquet(f"{scratch}/in")
+    job.run(read_changes(spark, "parquet", {}, f"{scratch}/in"))
+    groups = consolidate(job.late_changes()).select(*OUTPUT_COLUMNS)
+    read = job.versions_to_fold(groups, 99, LATE, 99).inputFiles()
+    days = {part for name in read if str(scratch) in name for part in name.split("/") if part.startswith("window_date=")}
+    assert days == {"window_date=2024-01-01", "window_date=1970-01-01"}
+    assert job.versions().select("window_start").distinct().count() == 2
+
+
+@pytest.mark.parametrize("sink", ["stream_log", "fold_log"])
+def test_a_trigger_that_is_stopped_midway_stays_unseen(spark, scratch, monkeypatch, sink):
+    job, feed = OrderStreamCleanse(spark, f"{scratch}/out", state_partitions=2), late_feed(spark)
+    feed.coalesce(1).write.parquet(f"{scratch}/in")
+    with monkeypatch.context() as stopped:
+        stopped.setattr(getattr(job, sink), "commit", lambda *a: 1 / 0)
+        with pytest.raises(Exception):
+            job.run(read_changes(spark, "parquet", {}, f"{scratch}/in"))
+    assert job._routed().count() > job.versions().count()
+    job.run(read_changes(spark, "parquet", {}, f"{scratch}/in"))
+    assert rows(job.current_view()) == batch_cleanse(spark, feed.collect())
+    assert job._routed().count() == job.versions().count()
+
+
+def test_a_repeated_fold_merges_with_the_same_versions(spark, scratch, monkeypatch):
+    """Between the two attempts the stream wrote a version that would have sent the group to the other table."""
+    job = OrderStreamCleanse(spark, scratch)
+    job._create_tables()
+    job.sort_batch(spark.createDataFrame([change(1, 1, at(12, 0), at(14, 0))], FEED_SCHEMA), 0)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(job.fold_log, "commit", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            job.fold_batch(job.late_changes(), 0)
+    first = rows(job._routed())
+    on_time = consolidate(score_changes(decode_topic(spark.createDataFrame([change(2, 1, at(12, 0), at(12, 1))], FEED_SCHEMA), ORDERS)))
+    job.route_batch(on_time.select(*OUTPUT_COLUMNS), 0)
+    job.fold_batch(job.late_changes(), 0)
+    assert rows(job.versions().filter("pass > 0")) == rows(job._routed().filter("pass > 0").drop("outcome", "window_date"))
+    assert rows(job._routed().filter("pass > 0")) == first
+    assert job.current_view().first().rejection_reason is None
