@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewarden.llm import exact_dedup, mixing, sentencepiece_codec, simhash_dedup, toxicity
@@ -23,17 +23,30 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, lake_dir: str) -> DataFrame
     return docs.where(toxicity.toxicity(F.col("text"), model) < TOXIC_FROM)
 
 
+def _row_key(text: Column) -> Column:
+    """What tells rows apart although their ids may be missing or repeated: the id, and a hash of the text."""
+    return F.struct(F.col("doc_id"), F.xxhash64(F.coalesce(text, F.lit(""))).alias("text"))
+
+
+def _without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose key is in ``keys`` (one column, ``key``)."""
+    return docs.join(keys, _row_key(docs["text"]) == keys["key"], "left_anti")
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, lake_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
-    dropped = exact_dedup.exact_duplicates(docs, "doc_id", "text").where("not kept")
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of equal texts, the one with the largest id."""
+    found = stored(exact_dedup.exact_duplicates(docs.withColumn("key", _row_key(F.col("text"))), "key", "text")
+                   .where("group_size > 1"), "pipeline-copies")
+    # Rows that are equal in id and text are all named by the same key; one of them comes back.
+    repeated = found.where("kept").groupBy("key").count().where("count > 1").select("key")
+    again = docs.join(repeated, _row_key(docs["text"]) == repeated["key"], "left_semi").dropDuplicates(["doc_id", "text"])
+    return _without(docs, found.where("not kept").select("key").unionByName(repeated)).unionByName(again)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, lake_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group."""
-    found = simhash_dedup.near_duplicates(docs, "doc_id", "text", words=3)
-    dropped = found.where("doc_id != component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    found = simhash_dedup.near_duplicates(docs.withColumn("key", _row_key(F.col("text"))), "key", "text", words=3)
+    return _without(docs, found.where("key != component_id").select("key"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, lake_dir: str) -> DataFrame:
