@@ -31,8 +31,6 @@ FORMATS = {
 #: Words with a digit; those long enough may be identifiers of an unknown format.
 _NUMBERED = r"(?:\G|(?<!\S))[^\s0-9]*+[0-9]\S*+"
 LEAST_LENGTH, LEAST_DIGITS = 6, 4
-#: Characters before a span in which its pattern, the last two words, is looked for.
-CONTEXT = 48
 SPANS = "array<struct<kind:string,start:bigint,end:bigint,value:string,pattern:string>>"
 
 
@@ -58,25 +56,35 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _running_sums(values: Column) -> Column:
+    """The sum of each element and all before it, in steps that double their reach."""
+    steps = F.transform(F.sequence(F.lit(0), F.ceil(F.log2(F.size(values) + 1)).cast("int")), lambda k: F.pow(F.lit(2), k).cast("int"))
+    return F.aggregate(steps, values, lambda sums, step: F.transform(
+        sums, lambda v, i: v + F.when(i >= step, F.get(sums, i - step)).otherwise(F.lit(0).cast("long"))))
+
+
+def _last_words(text: Column) -> Column:
+    """The last two words, in small letters. Read backwards, they are found at once however long the text is."""
+    return F.lower(F.reverse(F.regexp_extract(F.reverse(text), r"^\s*+(\S++(?:\s++\S++)?)", 1)))
+
+
 def _spans(text: Column, kind: str, regex: str) -> Column:
     """Valid matches as structs; places count code points, ``end`` is the first one after.
 
     The pieces between matches and the matches themselves add up to the places.
     """
     values, gaps = F.regexp_extract_all(text, F.lit(regex), 0), F.split(text, regex, -1)
-    empty = F.from_json(F.lit("[]"), SPANS)
 
-    def step(state: Column, pair: Column) -> Column:
-        begin = state["at"] + F.length(pair["gap"])
-        end = begin + F.length(pair["value"])
-        words = F.regexp_extract(F.lower(F.substring(pair["gap"], -CONTEXT, CONTEXT)), r"((?:\S+\s+)?\S+)\s*$", 1)
-        span = F.struct(F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end"),
-                        pair["value"].alias("value"), words.alias("pattern"))
-        return F.struct(end.alias("at"), F.array_append(state["out"], span).alias("out"))
+    def located(pairs: Column) -> Column:
+        ends = _running_sums(F.transform(pairs, lambda p: (F.length(p["gap"]) + F.length(p["value"])).cast("long")))
+        return F.zip_with(pairs, ends, lambda p, end: F.struct(
+            F.lit(kind).alias("kind"), (end - F.length(p["value"])).alias("start"), end.alias("end"),
+            p["value"].alias("value"), _last_words(p["gap"]).alias("pattern")))
 
     pairs = F.zip_with(F.slice(gaps, 1, F.size(values)), values, lambda g, v: F.struct(g.alias("gap"), v.alias("value")))
-    found = F.aggregate(pairs, F.struct(F.lit(0).cast("long").alias("at"), empty.alias("out")), step)["out"]
-    return F.when(F.size(values) > 0, F.filter(found, lambda s: _valid(kind, s["value"]))).otherwise(empty)
+    # As a lambda's variable, the pairs are made once.
+    found = F.get(F.transform(F.array(pairs), located), F.lit(0))
+    return F.when(F.size(values) > 0, F.filter(found, lambda s: _valid(kind, s["value"]))).otherwise(F.from_json(F.lit("[]"), SPANS))
 
 
 def formatted(text: Column) -> Column:
@@ -84,10 +92,30 @@ def formatted(text: Column) -> Column:
     return F.concat(*[_spans(text, kind, regex) for kind, regex in FORMATS.items()])
 
 
-def _unknown(text: Column, known: Column) -> Column:
-    """Other words with several digits, outside all known spans."""
-    return F.filter(_spans(text, "other", _NUMBERED), lambda w: ~F.exists(
-        known, lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"])))
+def _outside(words: Column, known: Column) -> Column:
+    """The ``words`` that touch no ``known`` span.
+
+    A word touches one if more spans have begun before its end than have ended
+    by its start. All places are sorted once, and running sums count both.
+    """
+    begun = 2**32
+
+    def mark(at: Column, turn: int, adds: int, word: Column) -> Column:
+        return F.struct(at.alias("at"), F.lit(turn).alias("turn"), F.lit(adds).cast("long").alias("adds"), word.alias("word"))
+
+    none = F.lit(-1)
+    marks = F.sort_array(F.concat(
+        F.transform(known, lambda s: mark(s["end"], 0, 1, none)), F.transform(known, lambda s: mark(s["start"], 2, begun, none)),
+        F.transform(words, lambda w, i: mark(w["start"], 1, 0, i)), F.transform(words, lambda w, i: mark(w["end"], 1, 0, i))))
+
+    def counted(m: Column) -> Column:
+        asked = F.zip_with(m, _running_sums(F.transform(m, lambda x: x["adds"])), lambda x, n: F.struct(x["word"], x["at"], n.alias("n")))
+        return F.transform(F.sort_array(F.filter(asked, lambda x: x["word"] >= 0)), lambda x: x["n"])
+
+    counts = F.get(F.transform(F.array(marks), counted), F.lit(0))
+    free = F.transform(F.array(counts), lambda c: F.filter(
+        words, lambda w, i: F.floor(F.get(c, 2 * i + 1) / F.lit(begun)) <= F.get(c, 2 * i) % F.lit(begun)))
+    return F.when((F.size(known) == 0) | (F.size(words) == 0), words).otherwise(F.get(free, F.lit(0)))
 
 
 def trusted_patterns(spans: DataFrame, least_known: int = 5, trust: float = 0.8) -> tuple[DataFrame, DataFrame]:
@@ -131,17 +159,18 @@ def personal_spans(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     spans share what is found in them.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    known = docs.select(F.col(id_col).alias(id_col), text.alias("__text"), formatted(text).alias("known"))
-    rows = stored(known.select(id_col, "known", _unknown(F.col("__text"), F.col("known")).alias("unknown"))
-                  .withColumn("row", F.xxhash64(id_col, "known", "unknown")), "personal-spans")
+    known = docs.select(F.col(id_col).alias(id_col), formatted(text).alias("known"), _spans(text, "other", _NUMBERED).alias("words"))
+    # Beside the hash, the id keeps rows apart whose hashes happen to be equal.
+    rows = stored(known.select(id_col, "known", _outside(F.col("words"), F.col("known")).alias("unknown"))
+                  .withColumn("row", F.struct(F.col(id_col).alias("id"), F.xxhash64("known", "unknown").alias("spans"))), "personal-spans")
 
     spans = rows.select(F.explode(F.concat("known", "unknown")).alias("s")).select("s.kind", "s.value", "s.pattern")
     patterns, values = trusted_patterns(spans)
     # Equal rows would find everything twice.
     open_spans = rows.where(F.size("unknown") > 0).select("row", F.explode("unknown").alias("s")).distinct().select(
         "row", "s", F.col("s.pattern").alias("pattern"), F.col("s.value").alias("value"))
-    named = attach_groups(open_spans, patterns, ["pattern"], "n", "found_kind", F.col("row"), rows.count())
-    named = attach_groups(named, values, ["value"], "n", "now", F.col("row")).withColumn(
+    named = attach_groups(open_spans, patterns, ["pattern"], "n", "found_kind", F.xxhash64("row"))
+    named = attach_groups(named, values, ["value"], "n", "now", F.xxhash64("row")).withColumn(
         "found_kind", F.coalesce("found_kind", "now"))
     found = named.where("found_kind is not null").groupBy("row").agg(F.sort_array(F.collect_list(
         F.struct("s.start", "s.end", F.col("found_kind").alias("kind"), "s.value"))).alias("found"))

@@ -42,6 +42,38 @@ def test_formats_match_a_plain_search(spark):
         assert [(s.kind, s.start, s.end) for s in r.known] == plain_personal(texts[r.doc_id] or ""), texts[r.doc_id]
 
 
+def test_a_log_with_very_many_addresses(spark):
+    """A made-up log; its search takes time in proportion to the matches."""
+    text = " ".join(f"user{i}@example.com from 10.0.{i % 256}.7 as job-{i:06}" for i in range(100_000))
+    row = personal_data.personal_spans(spark.createDataFrame([(1, text, 0, "")], DOCS), "doc_id", "text").selectExpr(
+        "size(known) n", "known[99999] address", "known[199999] ip").first()
+    assert row.n == 200_000
+    assert text[row.address.start: row.address.end] == "user99999@example.com" and row.ip.end == text.rindex(" as")
+
+
+def test_words_outside_known_spans(spark):
+    rng = random.Random(12)
+    for _ in range(3):
+        lists = []
+        for _ in range(60):
+            cuts = sorted(rng.sample(range(60), 2 * rng.randint(0, 12)))
+            spans = [(a, a + rng.randint(1, 9)) for a in rng.choices(range(60), k=rng.randint(0, 8))]
+            lists.append((list(zip(cuts[::2], cuts[1::2], strict=True)), spans))
+        kind = "array<struct<start:long,end:long>>"
+        found = spark.createDataFrame(lists, f"words {kind}, known {kind}")
+        for r in found.select("*", personal_data._outside(found.words, found.known).alias("free")).collect():
+            assert r.free == [w for w in r.words if not any(s.start < w.end and w.start < s.end for s in r.known)]
+
+
+def test_a_long_word_before_an_identifier_is_one_pattern(spark):
+    """Made-up numbers after long words that end alike: only one of the words leads to phone numbers."""
+    end = "x" * 60
+    texts = [f"a{end} +1 555 0010{i}" for i in range(8)] + [f"a{end} 0555/123456", f"b{end} 0555/654321"]
+    docs = spark.createDataFrame([(i, t, 0, "") for i, t in enumerate(texts)], DOCS)
+    found = {r.doc_id: len(r.found) for r in personal_data.personal_spans(docs, "doc_id", "text").collect()}
+    assert found == dict.fromkeys(range(10), 0) | {8: 1}
+
+
 def test_patterns_discover_other_identifiers(spark):
     """After "call me", phone numbers are known; a number in another format is found, and a plain word is not."""
     texts = [f"please call me +1 555 00{i} 4{i}3" for i in range(10, 30)] + ["please call me 0555/123456", "room 12345678 is free"]
