@@ -56,41 +56,62 @@ def certain_parts(text: str) -> Iterator[Span]:
 def linked_parts(text: str, certain: list[Span]) -> Iterator[Span]:
     """Weak parts whose complements lie in their scope.
 
-    An interval join over sorted places: each weak part looks up the nearest
-    part of each role it needs, before and after itself.
+    An interval join over sorted places: for each role it needs, a weak part
+    looks up the part that ends last before it and the one that starts first
+    after it. No other part of that role can be nearer.
     """
     weak = [(m.start(), m.end(), kind) for kind, (pattern, _) in _WEAK.items()
             if _SIGNS[kind] in text or kind == "account" and "=" in text
             for m in pattern.finditer(text) if kind != "random" or _looks_random(m[0])]
     if not weak:
         return
-    taken = sorted(certain)
     # Of a weak part inside a certain one there is nothing more to say.
-    weak = [w for w in weak if not any(s < w[1] and w[0] < e for s, e, _ in _near(taken, w))]
-    parts: dict[str, list[Span]] = {}
-    for part in sorted(taken + weak):
-        parts.setdefault(_ROLES[part[2]], []).append(part)
+    taken = _merged(certain)
+    weak = [w for w in weak if not _overlaps(taken, w)]
+    starts: dict[str, list[int]] = {}
+    ends: dict[str, list[int]] = {}
+    for start, end, kind in certain + weak:
+        starts.setdefault(_ROLES[kind], []).append(start)
+        ends.setdefault(_ROLES[kind], []).append(end)
+    for places in (*starts.values(), *ends.values()):
+        places.sort()
     for part in weak:
-        if all(any(_same_scope(text, part, other) for other in _near(parts.get(role, []), part))
-               for role in _WEAK[part[2]][1]):
+        if all(_completed(text, part, starts.get(role, []), ends.get(role, [])) for role in _WEAK[part[2]][1]):
             yield part
 
 
+def _merged(spans: list[Span]) -> list[tuple[int, int]]:
+    """The places that ``spans`` cover, as ranges that neither overlap nor touch."""
+    ranges: list[tuple[int, int]] = []
+    for start, end, _ in sorted(spans):
+        if ranges and start <= ranges[-1][1]:
+            ranges[-1] = (ranges[-1][0], max(end, ranges[-1][1]))
+        else:
+            ranges.append((start, end))
+    return ranges
+
+
+def _overlaps(ranges: list[tuple[int, int]], part: Span) -> bool:
+    """Whether a range shares a character with ``part``; only the last one that starts before its end can."""
+    at = bisect.bisect_left(ranges, (part[1],))
+    return at > 0 and ranges[at - 1][1] > part[0]
+
+
+def _completed(text: str, part: Span, starts: list[int], ends: list[int]) -> bool:
+    """Whether a part with one of these sorted starts and ends lies in the scope of ``part``, beside it."""
+    before, after = bisect.bisect_right(ends, part[0]), bisect.bisect_left(starts, part[1])
+    return (before > 0 and _same_scope(text, ends[before - 1], part[0])
+            or after < len(starts) and _same_scope(text, part[1], starts[after]))
+
+
 def _looks_random(word: str) -> bool:
     """Small letters, capitals and digits mixed, as in a generated key."""
     return any(c.isdigit() for c in word) and word.lower() != word != word.upper()
 
 
-def _near(parts: list[Span], part: Span) -> list[Span]:
-    """The parts that stand next to ``part`` in a sorted list, without itself."""
-    at = bisect.bisect_left(parts, part)
-    return [p for p in parts[max(0, at - 2): at + 3] if p != part]
-
-
-def _same_scope(text: str, a: Span, b: Span) -> bool:
-    first, second = sorted((a, b))
-    between = text[first[1]: second[0]]
-    return len(between) <= SCOPE and "\n\n" not in between
+def _same_scope(text: str, end: int, start: int) -> bool:
+    """Whether parts are near each other, with ``end`` of the first and ``start`` of the second, in one paragraph."""
+    return start - end <= SCOPE and "\n\n" not in text[end:start]
 
 
 def secret_spans(text: Column) -> Column:

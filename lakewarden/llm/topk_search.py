@@ -77,19 +77,24 @@ def _search_block(k: int):
     return search
 
 
-def top_k(weights: DataFrame, queries: DataFrame, k: int = 5, block_rows: int = 65_536,
-          query_rows: int = 16_384) -> DataFrame:
+def _blocks(weights: DataFrame, block_bytes: int) -> int:
+    """The number of blocks in which each holds its rows, at the longest vector's width, in ``block_bytes``."""
+    rows, width = weights.agg(F.count("*"), F.coalesce(F.max(F.size("weights")), F.lit(0))).first()
+    return max(1, -(-rows * max(1, width) * 8 // block_bytes))
+
+
+def top_k(weights: DataFrame, queries: DataFrame, k: int = 5, block_bytes: int = 32_000_000) -> DataFrame:
     """The ``k`` best rows for each query: query_id, rank (from 1), vec_id, score.
 
     ``weights`` and ``queries`` hold vec_id and integer weights, as from
     :func:`integer_weights`. A query never finds itself; ties go to the smaller
     vec_id; fewer than ``k`` other rows give that many. Vectors of different
     lengths count missing components as zero. Every task holds one block of
-    candidates and one of queries, whatever the size of the tables.
+    candidates and one of queries, each of about ``block_bytes`` of weights,
+    whatever the number of rows and components.
     """
-    spark = weights.sparkSession
-    blocks = max(spark.sparkContext.defaultParallelism, -(-weights.count() // block_rows))
-    query_blocks = max(1, -(-queries.count() // query_rows))
+    blocks = max(weights.sparkSession.sparkContext.defaultParallelism, _blocks(weights, block_bytes))
+    query_blocks = _blocks(queries, block_bytes // 4)
 
     def every(n: int):
         return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))

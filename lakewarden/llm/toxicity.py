@@ -1,9 +1,10 @@
 """Toxicity scores from a weighted finite-state pattern grammar.
 
-A first transducer rewrites the words of a clause as a string of classes:
-insult, threat, target, negation and reported speech. A second one matches
-patterns on that string, such as an insult after a target or a reported one,
-and gives each clause the weight of its pattern. Insults are learned from
+Each word of a clause is read as a class: insult, threat, harmful verb, target,
+negation or reported speech. Composed transducers then rewrite the classes one
+after the other: a verb beside its target becomes a threat, an insult near a
+target an aimed one, and insults after a negation or a report lose their force.
+The strongest claim left gives the clause its weight. Insults are learned from
 labelled documents, and so are the weights; the grammar is fixed.
 """
 
@@ -11,8 +12,9 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -26,26 +28,42 @@ from lakewarden.llm.common import slices, stored
 
 #: Words of each class in English, German, French and Spanish.
 TARGETS = frozenset("""
-    you your yours he she they him her them people du dich dir ihr euch sie er tu te toi vous il elle ils elles
+    your yours he she they him her them people du dir ihr sie er tu toi vous il elle ils elles
     tú usted ustedes vosotros él ella ellos ellas""".split())
+#: Targets that may stand before the verb that harms them.
+OBJECTS = frozenset("dich euch te".split())
 NEGATIONS = frozenset("""
     not no never isn't aren't wasn't don't doesn't nicht kein keine keinen nie niemals ne pas jamais aucun
     nunca jamás tampoco""".split())
 REPORTS = frozenset("""
     said says say called calls wrote writes claimed claims quoted sagte sagt nannte nennt schrieb behauptet
     dit disait appelle écrit prétend dijo dice llamó llama escribió afirma""".split())
-#: Beginnings of threatening verbs.
-THREATS = ("kill you", "hurt you", "beat you", "find you and", "bring dich um", "bringe dich um", "mach dich fertig",
-           "te tuer", "vais te frapper", "te voy a matar", "voy a matarte", "te mataré")
-
-#: The grammar: patterns over class letters (i insult, h threat, t target, n negation, r report), strongest claim first,
-#: with the weight that each starts from.
+#: Verbs that threaten when their target stands next to them.
+HARMS = frozenset("""
+    kill hurt beat stab strangle töten umbringen verprügeln erwürgen tuer frapper étrangler
+    matar mataré golpear estrangular""".split())
+#: Threats whose verb alone is harmless.
+THREATS = ("find you and", "bring dich um", "bringe dich um", "mach dich fertig", "mache dich fertig", "voy a matarte")
+_CLASSES = {word: letter for letter, words in (
+    ("t", TARGETS), ("y", ("you",)), ("o", OBJECTS), ("n", NEGATIONS), ("r", REPORTS)) for word in words}
+
+#: The transducers in the order of their composition: what opens one, for how many words,
+#: and how it rewrites the classes that follow.
+TRANSDUCERS = (
+    ("v", 1, {"y": "h", "o": "h"}),
+    ("o", 4, {"v": "h"}),
+    ("r", math.inf, {"i": "q", "h": "q"}),
+    ("n", 3, {"i": "x"}),
+    ("tyo", 4, {"i": "a"}),
+    ("i", 3, {"t": "a", "y": "a", "o": "a"}),
+)
+#: What a clause may claim, by the letter that says so, and the weight that each claim starts from. The first one counts.
 GRAMMAR = (
-    ("reported", re.compile("r[^.]*[ih]"), 0.4),
-    ("negated", re.compile("n.{0,2}i"), 0.4),
-    ("threat", re.compile("h"), 0.8),
-    ("aimed", re.compile("t.{0,3}i|i.{0,2}t"), 0.9),
-    ("insult", re.compile("i"), 0.7),
+    ("reported", "q", 0.4),
+    ("negated", "x", 0.4),
+    ("threat", "h", 0.8),
+    ("aimed", "a", 0.9),
+    ("insult", "i", 0.7),
 )
 #: Labelled clauses that a starting weight counts as.
 PRIOR_DOCUMENTS = 5
@@ -65,6 +83,8 @@ class ToxicityModel:
 
     def automaton(self) -> ahocorasick.Automaton:
         words = ahocorasick.Automaton()
+        for verb in HARMS:
+            words.add_word(verb, ("v", verb, False))
         for insult in self.insults:
             words.add_word(insult.rstrip("*"), ("i", insult.rstrip("*"), insult.endswith("*")))
         for threat in THREATS:
@@ -74,33 +94,40 @@ class ToxicityModel:
 
 
 def clause_patterns(text: str, words: ahocorasick.Automaton) -> Iterator[str]:
-    """The pattern of each clause that holds an insult or a threat."""
+    """The pattern of each clause that holds an insult or a threat, in time in proportion to the text."""
     text = text.lower()
-    done = -1
-    for last, (_, word, open_end) in words.iter(text):
-        begin = last + 1 - len(word)
-        if begin <= done or begin and text[begin - 1].isalpha() or not open_end and text[last + 1: last + 2].isalpha():
-            continue
-        before = [m.end() for m in _CLAUSE_END.finditer(text, max(0, begin - 400), begin)]
-        after = _CLAUSE_END.search(text, last + 1, last + 400)
-        start, end = (before or [max(0, begin - 400)])[-1], after.start() if after else min(len(text), last + 400)
-        done = end
-        letters = _classes(text[start:end], words)
-        yield next(name for name, pattern, _ in GRAMMAR if pattern.search(letters))
-
-
-def _classes(clause: str, words: ahocorasick.Automaton) -> str:
-    """The class letters of a clause in order; other words are dots.
-
-    Insults and threats stand at their own places, as they may follow an apostrophe inside a word.
-    """
-    letters = {m.start(): "t" if m[0] in TARGETS else "n" if m[0] in NEGATIONS else "r" if m[0] in REPORTS else "."
-               for m in _LETTERS.finditer(clause)}
-    for last, (kind, word, open_end) in words.iter(clause):
+    # Insults and threats stand at their own places, as they may follow an apostrophe inside a word.
+    hits: dict[int, str] = {}
+    for last, (kind, word, open_end) in words.iter(text):
         begin = last + 1 - len(word)
-        if not (begin and clause[begin - 1].isalpha()) and (open_end or not clause[last + 1: last + 2].isalpha()):
-            letters[begin] = kind
-    return "".join(letters[begin] for begin in sorted(letters))
+        if not (begin and text[begin - 1].isalpha()) and (open_end or not text[last + 1: last + 2].isalpha()):
+            hits[begin] = kind
+    places = sorted(hits)
+    start = seen = 0
+    for end in chain((m.start() for m in _CLAUSE_END.finditer(text)), [len(text)]):
+        first = seen
+        while seen < len(places) and places[seen] < end:
+            seen += 1
+        if first < seen:
+            letters = {m.start(): _CLASSES.get(m[0], ".") for m in _LETTERS.finditer(text, start, end)}
+            letters |= {at: hits[at] for at in places[first:seen]}
+            claims = _rewritten(letters[at] for at in sorted(letters))
+            yield from [name for name, letter, _ in GRAMMAR if letter in claims][:1]
+        start = end + 1
+
+
+def _rewritten(letters: Iterable[str]) -> set[str]:
+    """The classes left in a clause after all transducers, composed: each letter passes through them in turn."""
+    open_for = [0.0] * len(TRANSDUCERS)
+    left = set()
+    for letter in letters:
+        for i, (opens, reach, becomes) in enumerate(TRANSDUCERS):
+            read = letter
+            if open_for[i]:
+                letter = becomes.get(read, read)
+            open_for[i] = reach if read in opens else max(0, open_for[i] - 1)
+        left.add(letter)
+    return left
 
 
 def score(text: str, model: ToxicityModel, words: ahocorasick.Automaton) -> float:
@@ -153,7 +180,7 @@ def _without_copies(sample: DataFrame) -> DataFrame:
     return rows.select("text", "toxic")
 
 
-def _learn_insults(sample: DataFrame, most: int) -> tuple[str, ...]:
+def _learn_insults(sample: DataFrame) -> tuple[str, ...]:
     """Words and word beginnings that toxic texts have and others hardly do.
 
     A feature must occur in so many toxic texts that chance would hardly bring
@@ -166,8 +193,8 @@ def _learn_insults(sample: DataFrame, most: int) -> tuple[str, ...]:
     counts = stored(texts.mapInPandas(_feature_counts, "feature string, toxic long, other long").groupBy("feature").agg(
         F.sum("toxic").alias("toxic"), F.sum("other").alias("other")), "toxicity-features")
     least = math.log(100 * counts.count()) / -math.log(toxic / n)
-    strong = (counts.where((F.col("toxic") >= least) & (F.col("other") * 20 <= F.col("toxic")))
-              .orderBy(F.desc("toxic"), "feature").limit(most).collect())
+    # The sample is bounded, and so are the words that this many of its texts share.
+    strong = counts.where((F.col("toxic") >= least) & (F.col("other") * 20 <= F.col("toxic"))).collect()
     chosen: set[str] = set()
     for feature in sorted((r.feature for r in strong), key=lambda f: (len(f), f)):
         if not any(feature[:k] + "*" in chosen for k in STEMS):
@@ -175,13 +202,11 @@ def _learn_insults(sample: DataFrame, most: int) -> tuple[str, ...]:
     return tuple(sorted(chosen))
 
 
-def fit(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, most_documents: int = 20_000,
-        most_features: int = 4_000) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, most_documents: int = 20_000) -> ToxicityModel:
     """Fit a model to the documents of ``docs`` that ``labels`` (id, toxic 0 or 1) marks.
 
     ``most_documents`` bounds the labelled rows that are used, chosen by a hash
-    of their id, and ``most_features`` the candidates for insults. Equal texts
-    count once. Without labels the grammar keeps its starting weights and knows
+    of their id. Equal texts count once. Without labels the grammar keeps its starting weights and knows
     threats only.
     """
     chosen = labels.where("toxic is not null").select(
@@ -189,7 +214,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, most_doc
         F.xxhash64("__id"), "__id").limit(most_documents)
     sample = stored(docs.select(F.col(id_col).alias("__id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
                     .join(F.broadcast(chosen), "__id").select("text", "toxic").distinct(), "toxicity-sample")
-    start = ToxicityModel(_learn_insults(sample, most_features), {name: weight for name, _, weight in GRAMMAR}, 0.0)
+    start = ToxicityModel(_learn_insults(sample), {name: weight for name, _, weight in GRAMMAR}, 0.0)
 
     @F.arrow_udf("array<string>")
     def patterns(texts: pa.Array) -> pa.Array:

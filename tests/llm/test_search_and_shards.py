@@ -16,7 +16,7 @@ def test_search_matches_brute_force_with_ties_and_unusable_vectors(spark):
     rows = [(i, v, None, 0) for i, v in [*vectors.items(), *odd, (7, vectors[7])]]
     weights = topk_search.integer_weights(spark.createDataFrame(rows, SCHEMA), "vec_id", "embedding")
     found = {(r.query_id, r["rank"], r.vec_id, r.score) for r in topk_search.top_k(
-        weights, weights.where("vec_id % 50 = 0"), k=5, block_rows=50, query_rows=3).collect()}
+        weights, weights.where("vec_id % 50 = 0"), k=5, block_bytes=480).collect()}
 
     usable = {i: np.floor(np.pad(np.float32(v).astype(float), (0, 6 - len(v))) * 256).astype(int)
               for i, v in [*vectors.items(), (904, []), (905, [0.5])]}

@@ -160,12 +160,51 @@ def test_feature_counts_add_up_over_tasks():
 @pytest.mark.parametrize("text, pattern", [
     ("you are a moron", "aimed"), ("a moron", "insult"), ("she is not a moron", "negated"),
     ("he said: moron", "reported"), ("I will hurt you", "threat"), ("oxymorons abound", None),
+    ("she called him a total moron", "reported"), ("ich sage, te voy a matar", "threat"), ("they beat us", None),
+    ("a moron " + "and so on " * 300 + "not him", "insult"), ("said " + "and so on " * 300 + "moron", "reported"),
     ("l'moron", "insult"), ("tu es l'moron", "aimed"), ("½moron", "insult")])
 def test_grammar(text, pattern):
     model = toxicity.ToxicityModel(("moron",), {name: weight for name, _, weight in toxicity.GRAMMAR}, 0.0)
     assert next(toxicity.clause_patterns(text, model.automaton()), None) == pattern
 
 
+def test_a_long_clause_counts_once():
+    model = toxicity.ToxicityModel(("moron",), {name: weight for name, _, weight in toxicity.GRAMMAR}, 0.0)
+    text = ("moron " + "and so on " * 100) * 200
+    assert list(toxicity.clause_patterns(text, model.automaton())) == ["insult"]
+    assert toxicity.score(text, model, model.automaton()) == pytest.approx(0.7)
+
+
+def plain_links(text: str) -> set[tuple[int, int, str]]:
+    """Weak parts by comparing each with every other part."""
+    certain = list(secrets_scan.certain_parts(text))
+    weak = [(m.start(), m.end(), kind) for kind, (pattern, _) in secrets_scan._WEAK.items()
+            for m in pattern.finditer(text) if kind != "random" or secrets_scan._looks_random(m[0])]
+    weak = [w for w in weak if not any(s < w[1] and w[0] < e for s, e, _ in certain)]
+
+    def beside(a, b):
+        (_, end, _), (start, _, _) = sorted((a, b))
+        return 0 <= start - end <= secrets_scan.SCOPE and "\n\n" not in text[end:start]
+
+    return {w for w in weak if all(any(secrets_scan._ROLES[p[2]] == role and beside(w, p) for p in certain + weak)
+                                   for role in secrets_scan._WEAK[w[2]][1])}
+
+
+def test_linked_secrets_match_a_plain_comparison():
+    """Made-up credentials in random order, some inside others, some far apart."""
+    rng = random.Random(5)
+    key = "Zx9Qw3Er5Ty7Ui1Op2As4Df6Gh"
+    parts = [f"AKIA{'A1' * 8}", key, f"secret={'ab12' * 10}/{key}", "user: someone", "https://db.example.org", "f0" * 14,
+             "\n\n", "word " * 30, f"login={key}", "token: short", "secret=" + "AKIA" + "A1" * 8 + "/" + "0f" * 12 + "/" + key]
+    linked = 0
+    for _ in range(300):
+        text = " ".join(rng.choices(parts, k=rng.randrange(1, 14)))
+        found = list(secrets_scan.linked_parts(text, list(secrets_scan.certain_parts(text))))
+        assert set(found) == plain_links(text) and len(set(found)) == len(found)
+        linked += len(found)
+    assert linked
+
+
 def test_archives_round_trip_despite_records_in_payloads(spark, scratch):
     trap = "WARC/1.0\r\nWARC-Type: response\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
     pages = {1: trap * 3, 2: "é" * 600, 3: "é" * 600, 4: "", 5: None, 6: "é" * 600, 7: "x" * 999, 8: "x" * 999, 9: trap * 40}
