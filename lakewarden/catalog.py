@@ -60,6 +60,9 @@ BATCH_JOBS = {
     "unknown_shops": defects.unknown_shops,
     "defect_summary": defects.defect_summary,
     "payment_retries": defects.payment_retries,
+    "flash_sales": defects.flash_sales,
+    "fulfilment_times": orders.fulfilment_times,
+    "feed_type_drift": feed.feed_type_drift,
     "underpriced_lines": defects.underpriced_lines,
     "quarantine_reprocess": orders.quarantine_reprocess,
     "category_sales_daily": orders.category_sales_daily,

@@ -13,7 +13,7 @@ from lakewarden.functions.envelope import ORDER_ITEMS, ORDERS, PRODUCTS
 from lakewarden.operators import decode as dec
 from lakewarden.operators import detect as det
 from lakewarden.operators import enrich as enr
-from lakewarden.operators import ledger
+from lakewarden.operators import ledger, sales
 from lakewarden.plans import feed as fp
 from lakewarden.operators.changes import apply_changes
 from lakewarden.plans.orders import current_state
@@ -66,6 +66,15 @@ def order_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return det.windowed_counts(burst_input(spark, data_dir), "created_at", BURST_WIDTH, BURST_MIN_ORDERS)
 
 
+def flash_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of time with at least ten orders in any ten seconds, and what they brought."""
+    timed = _non_delete_orders(spark, data_dir).filter(F.col("created_at").isNotNull())
+    # The orders are read for the sales and again for what carries over between them.
+    orders = cut_lineage(det.first_change(timed, "order_id", ["created_at", "customer_id"]))
+    return sales.flash_sales(orders, fp.current_order_items(spark, data_dir), stock_balances(spark, data_dir),
+                             least=BURST_MIN_ORDERS)
+
+
 def unpaid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current orders with no payment created within 30 minutes after the order."""
     return det.unpaid_orders(fp.current_orders(spark, data_dir), fp.current_payments(spark, data_dir),
@@ -166,6 +175,6 @@ def underpriced_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     products = dec.decode_topic(feed, PRODUCTS, include_meta=True)
     versions = (products.filter(~F.col("op").eqNullSafe(F.lit("d")) & F.col("product_id").isNotNull()
                                 & F.col("price").isNotNull() & F.col("source_ts_ms").isNotNull())
-                .select("product_id", "price", F.col("source_ts_ms").alias("version_ts_ms"))
-                .distinct())
+                .groupBy("product_id", F.col("source_ts_ms").alias("version_ts_ms"))
+                .agg(F.max_by("price", "kafka_offset").alias("price")))
     return det.underpriced_lines(lines.withColumnRenamed("source_ts_ms", "line_ts_ms"), versions)

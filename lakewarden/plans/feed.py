@@ -7,6 +7,8 @@ lazy DataFrame.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +18,10 @@ from lakewarden.functions.envelope import (
 from lakewarden.operators import decode as dec
 from lakewarden.operators.changes import apply_changes
 from lakewarden.operators.consolidate import lateness_kind, score_changes
+from lakewarden.operators.profile import field_types
 from lakewarden.functions.columns import micros_between
 from lakewarden.session import cut_lineage, run_folder
-from lakewarden.sources.feed import read_feed
+from lakewarden.sources.feed import FEED_TABLE, LEGACY_FEED_TABLE, read_feed
 from lakewarden.sources.sinks import materialize
 
 #: Changes further than this from their arrival are diverted from the stream.
@@ -189,3 +192,10 @@ def feed_to_current_tables(spark: SparkSession, data_dir: str, out_dir: str | No
         kinds = kinds.unionByName(dec.kinds_among(messages, spec.topic))
     materialize(letters, f"{out_dir}/dead_letters")
     return contributions_of_kinds(kinds.dropDuplicates(list(dec.MESSAGE_KEY)), live_key_counts(written))
+
+
+def feed_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields and JSON types that both schemas' feeds carry, and whether decoding would read such a value as NULL."""
+    return reduce(DataFrame.unionByName, [
+        field_types(read_feed(spark, data_dir, table=table)).select(F.lit(table).alias("feed"), "*")
+        for table in (FEED_TABLE, LEGACY_FEED_TABLE)])

@@ -25,6 +25,7 @@ from lakewarden.operators.rules import (
     REASON, Rule, basic_rules, failed_rules, first_failure, full_rules, outcome_counts as count_reasons,
     preview, reason_counts_wide, split,
 )
+from lakewarden.operators.quantiles import exact_quantiles
 from lakewarden.plans import feed as fp
 from lakewarden.session import cut_lineage, run_folder
 from lakewarden.sources.feed import read_categories, read_feed, read_inventory
@@ -256,3 +257,29 @@ def category_sales_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     names = read_categories(spark, data_dir).select("category_id", F.col("name").alias("category_name"))
     return daily.join(names, "category_id", "left").select(
         "day", "category_id", "category_name", "orders", "units", "clean_revenue", "quarantined_revenue")
+
+
+def fulfilment_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shop, how many orders were shipped and delivered, and how long that took at the median and the 95th percentile.
+
+    Orders whose first change shows them as shipped already are left out, as
+    their shipping time is unknown. Later setbacks and repeated statuses change
+    no time.
+    """
+    changes = fp.decoded_orders(spark, data_dir).filter(
+        ~F.col("op").eqNullSafe(F.lit("d")) & F.col("order_id").isNotNull())
+    taken = F.struct(F.col("kafka_offset").alias("at"), (F.unix_micros("updated_at") - F.unix_micros("created_at")).alias("us"))
+    orders = cut_lineage(
+        changes.groupBy("order_id").agg(
+            F.min(F.struct("kafka_offset", "status_score"))["status_score"].alias("first_score"),
+            F.max(F.struct("kafka_offset", "shop_id"))["shop_id"].alias("shop_id"),
+            F.min(F.when(F.col("status_score") >= 2, taken)).alias("ship"),
+            F.min(F.when(F.col("status_score") == 3, taken)).alias("deliver"))
+        .filter("first_score < 2").select(F.struct("shop_id").alias("shop"), "ship", "deliver"))
+    out = orders.groupBy("shop").agg(F.count("*").alias("orders"), F.count("ship").alias("shipped"),
+                                     F.count("deliver").alias("delivered"))
+    for step in ("ship", "deliver"):
+        times = exact_quantiles(orders.select("shop", F.col(f"{step}.us").alias("us")), "shop", "us",
+                                {f"{step}_p50_us": 50, f"{step}_p95_us": 95})
+        out = out.join(times, "shop", "left")
+    return out.select("shop.shop_id", *[c for c in out.columns if c != "shop"])
