@@ -10,6 +10,8 @@ Everything runs on Spark's own functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,9 +30,10 @@ FORMATS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: Words with a digit; those long enough may be identifiers of an unknown format.
-_NUMBERED = r"(?:\G|(?<!\S))[^\s0-9]*+[0-9]\S*+"
-LEAST_LENGTH, LEAST_DIGITS = 6, 4
+#: Words of at least six characters, four of them digits, may be identifiers of an unknown format.
+_NUMBERED = r"(?<!\S)(?=\S{6})(?:[^\s0-9]*+[0-9]){4}\S*+"
+#: What every match contains, for formats that begin with common letters. It is found many times faster than the match.
+CORES = {"email": "@", "ip": r"\.[0-9]++\.[0-9]", "other": r"[0-9](?:[^\s0-9]*+[0-9]){3}"}
 SPANS = "array<struct<kind:string,start:bigint,end:bigint,value:string,pattern:string>>"
 
 
@@ -51,11 +54,14 @@ def _valid(kind: str, value: Column) -> Column:
         return F.when(F.length(digits).between(16, 19), _luhn(digits)).otherwise(False)
     if kind == "phone":
         return F.length(digits).between(8, 15)
-    if kind == "other":
-        return (F.length(value) >= LEAST_LENGTH) & (F.length(digits) >= LEAST_DIGITS)
     return F.lit(True)
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``; as a lambda's variable, ``value`` is computed once however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _running_sums(values: Column) -> Column:
     """The sum of each element and all before it, in steps that double their reach."""
     steps = F.transform(F.sequence(F.lit(0), F.ceil(F.log2(F.size(values) + 1)).cast("int")), lambda k: F.pow(F.lit(2), k).cast("int"))
@@ -73,18 +79,22 @@ def _spans(text: Column, kind: str, regex: str) -> Column:
 
     The pieces between matches and the matches themselves add up to the places.
     """
-    values, gaps = F.regexp_extract_all(text, F.lit(regex), 0), F.split(text, regex, -1)
+    none = F.from_json(F.lit("[]"), SPANS)
 
     def located(pairs: Column) -> Column:
         ends = _running_sums(F.transform(pairs, lambda p: (F.length(p["gap"]) + F.length(p["value"])).cast("long")))
-        return F.zip_with(pairs, ends, lambda p, end: F.struct(
-            F.lit(kind).alias("kind"), (end - F.length(p["value"])).alias("start"), end.alias("end"),
+        placed = F.zip_with(pairs, ends, lambda p, end: F.struct(p["value"].alias("value"), p["gap"].alias("gap"), end.alias("end")))
+        return F.transform(F.filter(placed, lambda p: _valid(kind, p["value"])), lambda p: F.struct(
+            F.lit(kind).alias("kind"), (p["end"] - F.length(p["value"])).alias("start"), p["end"].alias("end"),
             p["value"].alias("value"), _last_words(p["gap"]).alias("pattern")))
 
-    pairs = F.zip_with(F.slice(gaps, 1, F.size(values)), values, lambda g, v: F.struct(g.alias("gap"), v.alias("value")))
-    # As a lambda's variable, the pairs are made once.
-    found = F.get(F.transform(F.array(pairs), located), F.lit(0))
-    return F.when(F.size(values) > 0, F.filter(found, lambda s: _valid(kind, s["value"]))).otherwise(F.from_json(F.lit("[]"), SPANS))
+    def spans(values: Column) -> Column:
+        # The last piece follows no match.
+        pairs = F.zip_with(F.slice(F.split(text, regex, -1), 1, F.size(values)), values,
+                           lambda g, v: F.struct(g.alias("gap"), v.alias("value")))
+        return F.when(F.size(values) > 0, _once(pairs, located)).otherwise(none)
+
+    return F.when(text.rlike(CORES.get(kind, "")), _once(F.regexp_extract_all(text, F.lit(regex), 0), spans)).otherwise(none)
 
 
 def formatted(text: Column) -> Column:
@@ -112,10 +122,9 @@ def _outside(words: Column, known: Column) -> Column:
         asked = F.zip_with(m, _running_sums(F.transform(m, lambda x: x["adds"])), lambda x, n: F.struct(x["word"], x["at"], n.alias("n")))
         return F.transform(F.sort_array(F.filter(asked, lambda x: x["word"] >= 0)), lambda x: x["n"])
 
-    counts = F.get(F.transform(F.array(marks), counted), F.lit(0))
-    free = F.transform(F.array(counts), lambda c: F.filter(
+    free = _once(_once(marks, counted), lambda c: F.filter(
         words, lambda w, i: F.floor(F.get(c, 2 * i + 1) / F.lit(begun)) <= F.get(c, 2 * i) % F.lit(begun)))
-    return F.when((F.size(known) == 0) | (F.size(words) == 0), words).otherwise(F.get(free, F.lit(0)))
+    return F.when((F.size(known) == 0) | (F.size(words) == 0), words).otherwise(free)
 
 
 def trusted_patterns(spans: DataFrame, least_known: int = 5, trust: float = 0.8) -> tuple[DataFrame, DataFrame]:
