@@ -8,24 +8,17 @@ records that the writer made.
 
 from __future__ import annotations
 
-import gzip
-import re
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakewarden.llm.common import attach_groups, stored
 
-MAGIC = b"WARC/1.0\r\n"
+MAGIC = "WARC/1.0\r\n"
+BLANK_LINE = "\r\n\r\n"
 #: Payloads below this size are always written in full.
 REVISIT_BYTES = 1000
 #: A revisit of an equal payload, as the WARC standard names it.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
-RECORDS = ("record_id string, url string, record_type string, refers_to string, payload_digest string, "
-           "payload_bytes long, payload binary")
 
 
 def with_revisits(pages: DataFrame, id_col: str, payload_col: str, least_bytes: int = REVISIT_BYTES) -> DataFrame:
@@ -70,79 +63,97 @@ def write_archives(pages: DataFrame, id_col: str, url_col: str, payload_col: str
      .option("compression", "gzip").option("maxRecordsPerFile", file_records).text(path))
 
 
-def reachable(offsets: np.ndarray, successors: np.ndarray, start: int = 0) -> np.ndarray:
-    """A mask of the ``offsets`` that lie on the chain from ``start``, by pointer jumping.
+def archive_pieces(spark: SparkSession, path: str) -> DataFrame:
+    """(file, block, piece, value): archives cut at every line that could begin a record, stored once.
+
+    Each value is what follows such a line. Spark streams the files, so a task
+    holds one piece at a time however large an archive is.
+    """
+    return stored(spark.read.option("lineSep", MAGIC).text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("piece"), "value"), "archive-pieces")
+
+
+def _header() -> Column:
+    return F.substring_index("value", BLANK_LINE, 1)
+
+
+def _field(name: str, value: str = r"[^\r\n]*") -> Column:
+    """A field of the record's header, or null where it is missing or empty."""
+    return F.nullif(F.trim(F.regexp_extract(_header(), rf"(?im)^{name}: *({value})", 1)), F.lit(""))
+
+
+def _block_bytes() -> Column:
+    return _field("Content-Length", r"[0-9]{1,18}(?=\s*$)").cast("long")
+
+
+def nested_pieces(pieces: DataFrame) -> DataFrame:
+    """(piece, record, place) of all pieces whose record was cut by lines inside its payload.
 
-    ``offsets`` rise; a successor that is no offset ends the chain.
+    ``record`` is the piece that the record begins with. Most candidates end
+    where the next one begins. The others are jumps: each leads past some
+    candidates to the next jump on its way. Pointer jumping from the start of
+    each file finds the jumps that the writer made; its rounds grow with the
+    logarithm of their number. A chain that breaks off raises ``ValueError``.
     """
-    n = len(offsets)
-    at = np.searchsorted(offsets, successors)
-    known = (at < n) & (np.append(offsets, -1)[np.minimum(at, n)] == successors)
-    jump = np.append(np.where(known, at, n), n)
-    reached = np.append(offsets == start, False)
-    for _ in range(max(1, n).bit_length() + 1):
-        reached[jump[np.flatnonzero(reached)]] = True
-        jump = jump[jump]
-    return reached[:n]
-
-
-def candidates(archive: bytes) -> tuple[np.ndarray, np.ndarray, list[tuple[bytes, int]]]:
-    """Each place that looks like a record's start, with its successor, and its header and block start."""
-    offsets, successors, records = [], [], []
-    for m in re.finditer(re.escape(MAGIC), archive):
-        end = archive.find(b"\r\n\r\n", m.end())
-        header = archive[m.end(): end] if end >= 0 else b""
-        size = re.search(rb"^Content-Length: *([0-9]{1,18})\r?$", header, re.MULTILINE | re.IGNORECASE)
-        after = end + 4 + int(size[1]) if size else -1
-        offsets.append(m.start())
-        successors.append(after + 4 if size and archive[after: after + 4] == b"\r\n\r\n" else -1)
-        records.append((header, end + 4))
-    return np.array(offsets, np.int64), np.array(successors, np.int64), records
-
-
-def _records(archive: bytes, path: str) -> Iterator[dict]:
-    offsets, successors, records = candidates(archive)
-    on_chain = np.flatnonzero(reachable(offsets, successors))
-    if len(archive) and (not len(on_chain) or successors[on_chain[-1]] != len(archive)):
-        raise ValueError(f"{path}: the chain of records breaks off before the end of the file")
-    for i in on_chain.tolist():
-        header, begin = records[i]
-        fields = {k.strip().lower(): v.strip() for k, v in (
-            line.split(":", 1) for line in header.decode("utf-8", "replace").split("\r\n") if ":" in line)}
-        block = archive[begin: successors[i] - 4]
-        http, _, payload = block.partition(b"\r\n\r\n")
-        size = re.search(rb"Content-Length: *([0-9]+)", http)
-        yield {
-            "record_id": fields.get("warc-record-id", "").strip("<>"), "url": fields.get("warc-target-uri"),
-            "record_type": fields.get("warc-type"), "refers_to": fields.get("warc-refers-to", "").strip("<>") or None,
-            "payload_digest": fields.get("warc-payload-digest", "").removeprefix("sha1:"),
-            "payload_bytes": int(size[1]) if size else len(payload),
-            "payload": None if fields.get("warc-type") == "revisit" else payload,
-        }
+    size, header = F.octet_length("value").cast("long"), F.octet_length(_header())
+    narrow = pieces.select(
+        "file", "block", "piece", size.alias("size"), F.col("value").endswith(BLANK_LINE).alias("closed"),
+        F.when(header < size, header + _block_bytes() + 2 * len(BLANK_LINE)).alias("needs"))
+    so_far = Window.partitionBy("file").orderBy("block", "piece").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Nothing stands before the first record.
+    fits = F.when(F.col("end") == F.col("size") + len(MAGIC), F.col("size") == 0).otherwise(
+        F.col("closed") & F.col("needs").eqNullSafe(F.col("size")))
+    placed = stored(
+        narrow.withColumn("end", F.sum(F.col("size") + len(MAGIC)).over(so_far)).withColumn("jumps", ~fits)
+        .withColumn("turn", F.sum(F.col("jumps").cast("long")).over(so_far))
+        .select("file", "piece", "end", "closed", "jumps", "turn", (F.col("end") - F.col("size") + F.col("needs")).alias("target")),
+        "archive-places")
+
+    ends = placed.where("closed").select("file", F.col("end").alias("target"), (F.col("turn") + 1).alias("next"))
+    jumps = stored(placed.where("jumps").select("file", "turn", "piece", "target").join(ends, ["file", "target"], "left"),
+                   "archive-jumps")
+    reached = jumps.where("turn = 1").select("file", "turn")
+    steps = jumps.where("next is not null").select("file", "turn", "next")
+    while not steps.isEmpty():
+        further = reached.join(steps, ["file", "turn"]).select("file", F.col("next").alias("turn"))
+        reached = stored(reached.unionByName(further).distinct(), "archive-reached")
+        after = steps.select("file", F.col("turn").alias("next"), F.col("next").alias("second"))
+        steps = stored(steps.join(after, ["file", "next"]).select("file", "turn", F.col("second").alias("next")), "archive-steps")
+
+    broken = jumps.where("next is null").join(reached, ["file", "turn"], "left_semi").select("file").first()
+    if broken:
+        raise ValueError(f"{broken.file}: the chain of records breaks off before the end of the file")
+    made = jumps.join(reached.withColumn("made", F.lit(True)), ["file", "turn"], "left")
+    latest = F.last(F.when(F.col("made"), F.struct("piece", "target")), ignorenulls=True).over(
+        Window.partitionBy("file").orderBy("turn"))
+    owners = stored(made.select("file", "turn", latest.alias("owner")), "archive-owners")
+    return stored(placed.join(owners, ["file", "turn"]).where(F.col("end") <= F.col("owner.target")).select(
+        "piece", F.col("owner.piece").alias("record"), F.col("end").alias("place")), "archive-nested")
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The records of all archives below ``path``; an archive whose chain is broken fails the job.
+    """The records of all archives below ``path``, compressed or not.
 
-    Each task holds one archive, so archives should stay well below its memory.
+    Missing fields are null, as is the payload of a revisit. An archive whose
+    chain of records is broken raises ``ValueError``.
     """
-    schema = pa.schema([("record_id", pa.string()), ("url", pa.string()), ("record_type", pa.string()),
-                        ("refers_to", pa.string()), ("payload_digest", pa.string()), ("payload_bytes", pa.int64()),
-                        ("payload", pa.binary())])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, content in zip(batch.column(0), batch.column(1), strict=True):
-                archive = content.as_py()
-                archive = gzip.decompress(archive) if archive[:2] == b"\x1f\x8b" else archive
-                rows, size = [], 0
-                for record in _records(archive, name.as_py()):
-                    rows.append(record)
-                    size += len(record["payload"] or b"")
-                    if size > 4_000_000:
-                        yield pa.RecordBatch.from_pylist(rows, schema)
-                        rows, size = [], 0
-                yield pa.RecordBatch.from_pylist(rows, schema)
-
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(run, RECORDS)
+    pieces = archive_pieces(spark, path)
+    nested = nested_pieces(pieces)
+    whole = pieces.where("value != ''").join(nested, "piece", "left_anti").select("value")
+    parts = F.array_sort(F.collect_list(F.struct("place", "value")))
+    joined = pieces.join(nested, "piece").groupBy("record").agg(
+        F.array_join(F.transform(parts, lambda p: p["value"]), MAGIC).alias("value")).select("value")
+
+    http = F.substring_index("value", BLANK_LINE, 2)
+    begin = F.octet_length(http) + len(BLANK_LINE)
+    end = F.octet_length(_header()) + len(BLANK_LINE) + _block_bytes()
+    payload = F.substring(F.col("value").cast("binary"), begin + 1, F.greatest(F.lit(0), end - begin).cast("int"))
+    stated = F.nullif(F.regexp_extract(http, r"(?is)\r\n\r\n.*?Content-Length: *([0-9]+)", 1), F.lit("")).cast("long")
+    kind = _field("WARC-Type")
+    return whole.unionByName(joined).select(
+        F.regexp_replace(_field("WARC-Record-ID"), "[<>]", "").alias("record_id"), _field("WARC-Target-URI").alias("url"),
+        kind.alias("record_type"), F.regexp_replace(_field("WARC-Refers-To"), "[<>]", "").alias("refers_to"),
+        F.regexp_replace(_field("WARC-Payload-Digest"), "^sha1:", "").alias("payload_digest"),
+        F.coalesce(stated, F.octet_length(payload).cast("long")).alias("payload_bytes"),
+        F.when(~kind.eqNullSafe(F.lit("revisit")), payload).alias("payload"))

@@ -1,9 +1,9 @@
 """Personal data, secrets, toxicity and web archives on made-up texts and pages."""
 
+import gzip
 import random
 import re
 
-import numpy as np
 import pandas as pd
 import pytest
 
@@ -222,7 +222,36 @@ def test_archives_round_trip_despite_records_in_payloads(spark, scratch):
             assert (r.record_type, r.refers_to, bytes(r.payload)) == ("response", None, payload)
 
 
-def test_pointer_jumping_keeps_the_chain_only():
-    offsets = np.array([0, 5, 9, 20, 31])
-    assert web_archive.reachable(offsets, np.array([9, 7, 20, 40, 0])).tolist() == [True, False, True, True, False]
-    assert web_archive.reachable(np.array([], int), np.array([], int)).tolist() == []
+def test_archives_are_read_by_their_chain_of_records(spark, scratch):
+    """Made-up archives of random records whose payloads hold starts of records, true in form or not."""
+    rng = random.Random(9)
+
+    def record(name: int, block: bytes) -> bytes:
+        return (b"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:%d>\r\nContent-Length: %d\r\n\r\n" % (name, len(block))
+                + block + b"\r\n\r\n")
+
+    bits = [b"WARC/1.0\r\n", b"\r\n\r\n", b"text \xff\xc3", record(-1, b"abc"), b"WARC/1.0\r\nContent-Length: 90\r\n\r\n", b"WARC/1.0 "]
+    expected = {}
+    for file in range(6):
+        content = b""
+        for name in range(file * 100, file * 100 + 40):
+            body = b"".join(rng.choices(bits, k=rng.choice([0, 0, 1, 5])))
+            expected[f"urn:{name}"] = body
+            content += record(name, b"HTTP/1.1 200 OK\r\n\r\n" + body)
+        with (gzip.open if file % 2 else open)(f"{scratch}/{file}.warc{'.gz' if file % 2 else ''}", "wb") as out:
+            out.write(content)
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        read = web_archive.read_archives(spark, scratch).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    assert len(read) == len(expected) and {r.record_id: bytes(r.payload) for r in read} == expected
+
+
+@pytest.mark.parametrize("content", [b"WARC/1.0\r\nContent-Length: 9\r\n\r\nabc\r\n\r\n", b"no archive"])
+def test_a_broken_archive_is_refused(spark, scratch, content):
+    with open(f"{scratch}/broken.warc", "wb") as out:
+        out.write(content)
+    with pytest.raises(ValueError, match="breaks off"):
+        web_archive.read_archives(spark, scratch)
