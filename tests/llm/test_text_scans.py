@@ -6,6 +6,7 @@ import re
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from lakewarden.llm import personal_data, secrets_scan, toxicity, web_archive
 
@@ -205,6 +206,25 @@ def test_linked_secrets_match_a_plain_comparison():
     assert linked
 
 
+def test_possible_identifiers_are_words_with_enough_digits(spark):
+    rng = random.Random(3)
+    texts = ["".join(rng.choices("ab12é9-@. \n", k=rng.randrange(60))) for _ in range(400)]
+    words = personal_data._spans(F.col("text"), "other", personal_data._NUMBERED)
+    found = 0
+    for r in spark.createDataFrame([(t,) for t in texts], "text string").select("text", words.alias("words")).collect():
+        expected = [(m.start(), m.end(), m[0]) for m in re.finditer(r"[^ \n]+", r.text)
+                    if len(m[0]) >= 6 and len(re.findall("[0-9]", m[0])) >= 4]
+        assert [(w.start, w.end, w.value) for w in r.words] == expected, r.text
+        found += len(expected)
+    assert found
+
+
+def test_an_empty_table_gives_archives_without_records(spark, scratch):
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    web_archive.write_archives(pages, "page_id", "url", "html", f"{scratch}/archives")
+    assert web_archive.read_archives(spark, f"{scratch}/archives").collect() == []
+
+
 def test_archives_round_trip_despite_records_in_payloads(spark, scratch):
     trap = "WARC/1.0\r\nWARC-Type: response\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
     pages = {1: trap * 3, 2: "é" * 600, 3: "é" * 600, 4: "", 5: None, 6: "é" * 600, 7: "x" * 999, 8: "x" * 999, 9: trap * 40}
