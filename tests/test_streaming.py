@@ -4,10 +4,12 @@ import datetime as dt
 import json
 import os
 
+from pyspark.sql import functions as F
 
 from lakewarden.functions.envelope import ORDERS
 from lakewarden.operators.consolidate import consolidate
 from lakewarden.sources.feed import FEED_SCHEMA
+from lakewarden.sources.replay import release_slice, stage_slices
 from lakewarden.streaming.detectors import first_changes, order_changes, settled_first_changes
 from lakewarden.streaming.landing import BronzeLanding, FeedMerge
 
@@ -59,6 +61,17 @@ def test_bronze_landing_writes_a_replayed_batch_once(spark, scratch):
     assert landed.select("arrival_date").distinct().first()[0] == dt.date(2024, 1, 1)
 
 
+def test_a_replay_deals_messages_out_by_position(spark, scratch):
+    """Dealing them out in turn, as copies of one message would show, sorts whole messages first."""
+    feed = spark.createDataFrame([envelope(n, "PENDING") for n in range(1, 9) for _ in range(4)], FEED_SCHEMA)
+    staging, stream = os.path.join(scratch, "staged"), os.path.join(scratch, "stream")
+    assert stage_slices(spark, feed, staging, dt.timedelta(days=1)) == {0: 32}
+    release_slice(spark, staging, stream, 0, 3)
+    files = spark.read.parquet(stream).select("kafka_offset", F.input_file_name().alias("file"))
+    assert files.count() == 32
+    assert files.distinct().count() == 8
+
+
 def test_merge_keeps_the_newest_change_when_an_older_one_arrives_late(spark, scratch):
     merge = FeedMerge(spark, scratch)
     merge.merge_batch(spark.createDataFrame([envelope(5, "SHIPPED", "u")], FEED_SCHEMA), 0)
