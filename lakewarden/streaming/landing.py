@@ -16,6 +16,9 @@ neither loses nor repeats anything:
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -45,32 +48,38 @@ class BronzeLanding:
         self.spark, self.table, self.checkpoint = spark, table.rstrip("/"), checkpoint
 
     def land_batch(self, batch: DataFrame, batch_id: int) -> None:
-        rows = (batch.dropDuplicates(list(dec.MESSAGE_KEY))
-                .withColumn("arrival_date", utc_date("arrived_at"))
-                .select(*BRONZE_COLUMNS)).persist()
-        try:
-            landed = _read_or_none(self.spark, self.table)
-            if landed is not None:
-                # Only the touched (topic, day) partitions, and within them only offsets in the
-                # batch's range per topic, can hold a copy; Parquet statistics skip the rest.
-                touched = (rows.groupBy("topic", "arrival_date")
-                           .agg(F.min("kafka_offset").alias("lo"), F.max("kafka_offset").alias("hi"))
-                           .collect())
-                if touched:
-                    cond = None
-                    for r in touched:
-                        c = ((F.col("topic") == F.lit(r["topic"]))
-                             & (F.col("arrival_date") == F.lit(r["arrival_date"]))
-                             & F.col("kafka_offset").between(F.lit(r["lo"]), F.lit(r["hi"])))
-                        cond = c if cond is None else cond | c
-                    keys = landed.filter(cond).select("topic", "arrival_date", "kafka_partition",
-                                                      "kafka_offset")
-                    rows = rows.join(keys, ["topic", "arrival_date", "kafka_partition", "kafka_offset"],
-                                     "left_anti").select(*BRONZE_COLUMNS)
-            (rows.sortWithinPartitions("topic", "arrival_date", "kafka_partition", "kafka_offset")
-             .write.mode("append").partitionBy("topic", "arrival_date").parquet(self.table))
-        finally:
-            rows.unpersist()
+        (self.unlanded(batch).sortWithinPartitions("topic", "arrival_date", "kafka_partition", "kafka_offset")
+         .write.mode("append").partitionBy("topic", "arrival_date").parquet(self.table))
+
+    def unlanded(self, batch: DataFrame) -> DataFrame:
+        """The batch's messages that the table lacks, one row for each.
+
+        Only messages whose position may occur again are shuffled. All others
+        are written by the task that reads them.
+        """
+        rows = batch.withColumn("arrival_date", utc_date("arrived_at")).select(*BRONZE_COLUMNS)
+        landed = self._landed_near(rows)
+        once, doubtful = dec.split_repeated(rows, landed)
+        new = doubtful.dropDuplicates(list(dec.MESSAGE_KEY))
+        if landed is not None:
+            new = new.join(landed, ["topic", "arrival_date", "kafka_partition", "kafka_offset"], "left_anti")
+        return once.unionByName(new.select(*BRONZE_COLUMNS))
+
+    def _landed_near(self, rows: DataFrame) -> DataFrame | None:
+        """Positions in the table that can hold a copy of a message in ``rows``; None without a table.
+
+        Only the touched (topic, day) partitions can, and within them only offsets in the
+        batch's range per topic; Parquet statistics skip the rest.
+        """
+        table = _read_or_none(self.spark, self.table)
+        if table is None:
+            return None
+        touched = (rows.groupBy("topic", "arrival_date")
+                   .agg(F.min("kafka_offset").alias("lo"), F.max("kafka_offset").alias("hi")).collect())
+        inside = [(F.col("topic") == F.lit(r["topic"])) & (F.col("arrival_date") == F.lit(r["arrival_date"]))
+                  & F.col("kafka_offset").between(F.lit(r["lo"]), F.lit(r["hi"])) for r in touched]
+        return table.filter(reduce(or_, inside, F.lit(False))).select(
+            "topic", "arrival_date", "kafka_partition", "kafka_offset")
 
     def start(self, source: DataFrame, available_now: bool = True):
         writer = (source.writeStream.foreachBatch(self.land_batch)

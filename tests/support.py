@@ -76,3 +76,8 @@ def assert_same_rows(df, sql: str, data_dir: str) -> None:
         raise AssertionError(
             f"{len(a)} vs {len(b)} rows; only in Spark: {sorted(sa - sb, key=repr)[:5]}; "
             f"only in SQL: {sorted(sb - sa, key=repr)[:5]}")
+
+
+def plan_text(df) -> str:
+    """The physical plan of a DataFrame."""
+    return df._jdf.queryExecution().executedPlan().toString()

@@ -12,6 +12,7 @@ from lakewarden.sources.feed import FEED_SCHEMA
 from lakewarden.sources.replay import release_slice, stage_slices
 from lakewarden.streaming.detectors import first_changes, order_changes, settled_first_changes
 from lakewarden.streaming.landing import BronzeLanding, FeedMerge
+from support import plan_text
 
 
 def at(h, m, s=0):
@@ -61,6 +62,17 @@ def test_bronze_landing_writes_a_replayed_batch_once(spark, scratch):
     assert landed.select("arrival_date").distinct().first()[0] == dt.date(2024, 1, 1)
 
 
+def test_bronze_landing_shuffles_only_messages_that_may_be_copies(spark, scratch):
+    batch = spark.createDataFrame([envelope(1, "PENDING"), envelope(1, "PENDING"), envelope(2, "SHIPPED")], FEED_SCHEMA)
+    landing = BronzeLanding(spark, os.path.join(scratch, "bronze"), os.path.join(scratch, "ckpt"))
+    landing.land_batch(batch, 0)
+    again = batch.unionByName(spark.createDataFrame([envelope(3, "DELIVERED")], FEED_SCHEMA))
+    new = landing.unlanded(again)
+    assert [r.kafka_offset for r in new.collect()] == [3]
+    once = plan_text(new).split("Union")[1].split("LeftSemi")[0]
+    assert "LeftAnti" in once and "Exchange hashpartitioning" not in once.split("LeftAnti")[1].split("HashAggregate")[0]
+
+
 def test_a_replay_deals_messages_out_by_position(spark, scratch):
     """Dealing them out in turn, as copies of one message would show, sorts whole messages first."""
     feed = spark.createDataFrame([envelope(n, "PENDING") for n in range(1, 9) for _ in range(4)], FEED_SCHEMA)
