@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakewarden.functions.envelope import envelope_schema
-from lakewarden.operators.decode import MESSAGE_KEY, parse_envelope
+from lakewarden.operators.decode import MESSAGE_KEY, parse_envelope, split_repeated
 
 #: Row images with any fields, each value with the type that was sent.
 ANY_ROW = T.MapType(T.StringType(), T.VariantType())
@@ -28,14 +28,15 @@ def sent_as(field: Column) -> Column:
 def field_types(feed: DataFrame) -> DataFrame:
     """Per topic, field and JSON type: messages, their first and last arrival, and whether decoding reads the value.
 
-    Each message counts once. Copies are dropped after parsing, when only the
-    names and types of the fields are left to move.
+    Each message counts once. Only messages that may have copies are shuffled;
+    all others are parsed and counted where they are read.
     """
-    parsed = parse_envelope(feed, envelope_schema(ANY_ROW)).filter("decodable")
+    once, doubtful = split_repeated(feed)
+    distinct = once.unionByName(doubtful.dropDuplicates(list(MESSAGE_KEY)))
+    parsed = parse_envelope(distinct, envelope_schema(ANY_ROW)).filter("decodable")
     fields = F.transform(F.map_entries(F.coalesce("env.after", "env.before")),
                          lambda e: F.struct(e["key"].alias("field"), json_type(e["value"]).alias("json_type")))
-    return (parsed.select(*MESSAGE_KEY, "arrived_at", F.array_distinct(fields).alias("fields"))
-            .dropDuplicates(list(MESSAGE_KEY)).select("topic", "arrived_at", F.inline("fields"))
+    return (parsed.select("topic", "arrived_at", F.inline(F.array_distinct(fields)))
             .groupBy("topic", "field", "json_type")
             .agg(F.count("*").alias("messages"), F.min("arrived_at").alias("first_arrived_at"),
                  F.max("arrived_at").alias("last_arrived_at"))

@@ -3,16 +3,14 @@
 import pytest
 
 from lakewarden.catalog import BATCH_JOBS
-from support import lake
+from lakewarden.operators.profile import field_types
+from lakewarden.sources.feed import read_feed
+from support import lake, plan_text
 
 PLAN_JOBS = ["consolidated_orders", "enriched_orders", "double_submits", "status_regressions",
              "stock_balances", "late_arrivals", "unpaid_orders", "order_bursts", "current_orders"]
 
 
-def plan_text(df):
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.mark.parametrize("name", PLAN_JOBS)
 def test_plan_shape(spark, name):
     df = BATCH_JOBS[name](spark, lake("sf0.001"))
@@ -26,3 +24,9 @@ def test_plan_shape(spark, name):
 def test_topic_filter_is_pushed_to_the_scan(spark):
     df = BATCH_JOBS["current_payments"](spark, lake("sf0.001"))
     assert "EqualTo(topic,cdc.public.payments)" in plan_text(df)
+
+
+def test_field_types_are_counted_where_messages_are_read(spark):
+    """Positions matter only below the union of single messages and possible copies."""
+    above, *below = plan_text(field_types(read_feed(spark, lake("sf0.001")))).split("Union")
+    assert below and "kafka_offset" not in above
