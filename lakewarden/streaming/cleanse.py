@@ -35,7 +35,7 @@ from lakewarden.functions.columns import utc_date
 from lakewarden.functions.envelope import ORDERS
 from lakewarden.operators import decode as dec
 from lakewarden.operators.consolidate import (
-    ORDER_MEASURES, WATERMARK, WINDOW, consolidate, consolidation_input, lateness_kind, score_changes,
+    ORDER_MEASURES, WATERMARK, WINDOW, consolidate, holds_order, lateness_kind, score_changes,
 )
 from lakewarden.operators.rules import REASON, basic_rules, first_failure
 from lakewarden.streaming.commits import CommitLog
@@ -133,10 +133,7 @@ class OrderStreamCleanse:
         last = self.sort_log.last()
         if last is not None and last.trigger >= trigger:
             return  # written before a restart, and perhaps read since
-        decoded = score_changes(dec.decode_messages(batch, ORDERS))
-        taken = consolidation_input(decoded.filter("decodable")).withColumn("kind", late_kind(self.delay_us))
-        letters = decoded.filter(F.col("letter").isNotNull()).withColumn("kind", F.lit(None).cast("string"))
-        rows = taken.unionByName(letters).withColumn("letter", F.col("letter.value_text")).persist()
+        rows = self.sortable(batch).persist()
         try:
             seen = rows.filter(F.col("letter").isNull() & F.col("kind").isNull()).agg(F.max("created_at")).first()[0]
             now = max((t for t in (seen, last and last.newest) if t is not None), default=None)
@@ -151,6 +148,13 @@ class OrderStreamCleanse:
             rows.unpersist()
         self.sort_log.commit(trigger, now)
 
+    def sortable(self, messages: DataFrame) -> DataFrame:
+        """Changes to consolidate, with their late ``kind``, and dead letters. One pass parses each message once."""
+        decoded = score_changes(dec.decode_messages(messages, ORDERS))
+        return (decoded.filter(F.col("decodable") & holds_order() | F.col("letter").isNotNull())
+                .withColumn("kind", F.when(F.col("decodable"), late_kind(self.delay_us)))
+                .withColumn("letter", F.col("letter.value_text")))
+
     def _sorted_stream(self, *routes: str) -> DataFrame:
         """Sorted changes as a stream. A trigger repeated after a stop replaces its files, and the new ones come again."""
         return (self.spark.readStream.schema(SORTED_SCHEMA).option("ignoreMissingFiles", "true").parquet(self.sorted)

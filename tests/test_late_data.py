@@ -10,6 +10,7 @@ from lakewarden.operators.consolidate import consolidate, consolidation_input, s
 from lakewarden.operators.decode import decode_topic
 from lakewarden.sources.feed import FEED_SCHEMA, read_changes
 from lakewarden.streaming.cleanse import DOUBTFUL, LATE, OUTPUT_COLUMNS, OrderStreamCleanse, tag_basic
+from support import plan_text
 
 
 def at(h, m):
@@ -116,3 +117,13 @@ def test_a_repeated_fold_merges_with_the_same_versions(spark, scratch, monkeypat
     assert rows(job.versions().filter("pass > 0")) == rows(job._routed().filter("pass > 0").drop("outcome", "window_date"))
     assert rows(job._routed().filter("pass > 0")) == first
     assert job.current_view().first().rejection_reason is None
+
+
+def test_a_trigger_parses_each_message_once(spark, scratch):
+    # Made up for the test, with one message broken on purpose.
+    feed = [change(1, 1, at(12, 0), at(12, 1)), change(2, 1, at(12, 0), at(12, 30), "DELIVERED"),
+            (ORDERS.topic, 0, 3, "{}", b"{broken", at(12, 2)), (ORDERS.topic, 0, 4, "{}", None, at(12, 3))]
+    sortable = OrderStreamCleanse(spark, scratch).sortable(spark.createDataFrame(feed, FEED_SCHEMA))
+    assert [(r.kafka_offset, r.kind, r.letter) for r in sortable.orderBy("kafka_offset").collect()] == [
+        (1, None, None), (2, "LATE", None), (3, None, "{broken")]
+    assert plan_text(sortable).count("from_json") == 1
