@@ -74,12 +74,23 @@ def tag_basic(groups: DataFrame) -> DataFrame:
     return groups.withColumn(REASON, first_failure(basic_rules()))
 
 
-def merged_versions(versions: DataFrame) -> DataFrame:
-    """One row for each group: the maxima and minima over all its versions."""
-    return (versions.groupBy("order_id", "shop_id", "is_swapped", "window_start", "window_end")
-            .agg(*[F.max(c).alias(c) for c in ("final_status_score", "cust_id", "created_at")],
-                 F.min("first_arrived_at").alias("first_arrived_at"))
-            .select(*OUTPUT_COLUMNS))
+def change_versions(changes: DataFrame, width: str = WINDOW) -> DataFrame:
+    """Each change as a version of its group."""
+    return (changes.withColumn("window", F.window("created_at", width))
+            .select("order_id", "shop_id", "is_swapped", F.col("window.start").alias("window_start"),
+                    F.col("window.end").alias("window_end"), *[F.col(c).alias(name) for name, _, c in ORDER_MEASURES]))
+
+
+def merged_versions(versions: DataFrame, kept: Column | None = None) -> DataFrame:
+    """One row for each group: the maxima and minima over all its versions.
+
+    With ``kept``, only groups with a version for which it is true.
+    """
+    groups = (versions.groupBy("order_id", "shop_id", "is_swapped", "window_start", "window_end")
+              .agg(*[F.max(c).alias(c) for c in ("final_status_score", "cust_id", "created_at")],
+                   F.min("first_arrived_at").alias("first_arrived_at"),
+                   F.max(F.lit(True) if kept is None else kept).alias("kept")))
+    return groups.filter("kept").select(*OUTPUT_COLUMNS)
 
 
 class OrderStreamCleanse:
@@ -207,19 +218,19 @@ class OrderStreamCleanse:
             self.fold_input.commit(batch_id, -1 if streamed is None else streamed.trigger)
             noted = self.fold_input.last()
         for pass_no, route in ((DOUBTFUL, "doubtful"), (LATE, "late")):
-            groups = consolidate(changes.filter(F.col("route") == route), width=self.width).select(*OUTPUT_COLUMNS)
-            known = self.versions_to_fold(groups, batch_id, pass_no, noted.through)
-            self.write_routed(tag_basic(merged_versions(known.unionByName(groups))), batch_id, pass_no)
+            new = change_versions(changes.filter(F.col("route") == route), self.width)
+            known = self.versions_to_fold(new, batch_id, pass_no, noted.through)
+            # One grouping merges them and tells which groups have a late change: no join, and changes move once.
+            versions = known.withColumn("new", F.lit(False)).unionByName(new.withColumn("new", F.lit(True)))
+            self.write_routed(tag_basic(merged_versions(versions, F.col("new"))), batch_id, pass_no)
         self.fold_log.commit(batch_id)
 
     def versions_to_fold(self, groups: DataFrame, batch_id: int, pass_no: int, through: int) -> DataFrame:
-        """What the tables held for ``groups`` when the fold began, and its own earlier passes."""
+        """What the tables held for the days of ``groups`` when the fold began, and its own earlier passes."""
         days = [str(r[0]) for r in groups.select(utc_date("window_start")).distinct().collect()]  # one row for each day
         earlier = (F.col("batch_id") < batch_id) | (F.col("batch_id") == batch_id) & (F.col("pass") < pass_no)
-        known = self._routed(days).filter((F.col("pass") <= pass_no) & F.when(
+        return self._routed(days).filter((F.col("pass") <= pass_no) & F.when(
             F.col("pass") == STREAMED, F.col("batch_id") <= through).otherwise(earlier)).select(*OUTPUT_COLUMNS)
-        touched = groups.select(*GROUP_KEYS)
-        return known.join(touched, [known[k].eqNullSafe(touched[k]) for k in GROUP_KEYS], "left_semi")
 
     # --- running ---------------------------------------------------------------------------
 

@@ -127,3 +127,18 @@ def test_a_trigger_parses_each_message_once(spark, scratch):
     assert [(r.kafka_offset, r.kind, r.letter) for r in sortable.orderBy("kafka_offset").collect()] == [
         (1, None, None), (2, "LATE", None), (3, None, "{broken")]
     assert plan_text(sortable).count("from_json") == 1
+
+
+def test_a_fold_moves_changes_once(spark, scratch, monkeypatch):
+    """Each pass merges changes and known versions in one grouping, and leaves groups without a late change alone."""
+    job, written = OrderStreamCleanse(spark, scratch, state_partitions=2), []
+    job._create_tables()
+    on_time = [change(1, 1, at(12, 0), at(12, 1)), change(2, 2, at(12, 0), at(12, 1))]
+    changes = score_changes(decode_topic(spark.createDataFrame(on_time, FEED_SCHEMA), ORDERS))
+    job.route_batch(consolidate(changes).select(*OUTPUT_COLUMNS), 0)
+    job.sort_batch(spark.createDataFrame([change(3, 1, at(12, 0), at(12, 30), "SHIPPED")], FEED_SCHEMA), 0)
+    write = job.write_routed
+    monkeypatch.setattr(job, "write_routed", lambda rows, *a: (written.append(plan_text(rows)), write(rows, *a))[1])
+    job.fold_batch(job.late_changes(), 0)
+    assert [(r.order_id, r.final_status_score) for r in job.versions().filter("pass > 0").collect()] == [(1, 2)]
+    assert all("Join" not in plan and plan.count("Exchange hashpartitioning") == 1 for plan in written) and len(written) == 2
